@@ -1,0 +1,628 @@
+"""Reference SQL (DuckDB dialect) for the reports, written independently of the Spark plans.
+
+Each constant is one self-contained query over views named like the raw
+tables (shop_orders, customers, order_items, ...).  The shared CTE prelude
+restates the definitions (review de-duplication, order aggregates, person
+population, nearest-rank thresholds) in plain SQL; the tests run both
+versions on the same tables and compare the results.
+"""
+
+PRELUDE = """
+WITH
+reviews AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT r.*, ROW_NUMBER() OVER (PARTITION BY review_id ORDER BY
+      review_creation_date ASC NULLS FIRST, order_id ASC NULLS FIRST, review_score ASC NULLS FIRST,
+      review_comment_title ASC NULLS FIRST, review_comment_message ASC NULLS FIRST,
+      review_answer_timestamp ASC NULLS FIRST) AS rn
+    FROM order_reviews r) WHERE rn = 1),
+lines AS (
+  SELECT i.*, p.product_category_name AS category
+  FROM order_items i LEFT JOIN products p ON i.product_id = p.product_id),
+cat_spend AS (
+  SELECT order_id, category, SUM(price) AS spend FROM lines WHERE category IS NOT NULL
+  GROUP BY order_id, category),
+main_cat AS (
+  SELECT order_id, category AS main_category FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY spend DESC NULLS LAST, category) rn
+    FROM cat_spend) WHERE rn = 1),
+item_agg AS (
+  SELECT l.order_id, COUNT(*) AS item_count, COUNT(DISTINCT product_id) AS distinct_product_count,
+         COUNT(DISTINCT seller_id) AS seller_count, COUNT(DISTINCT category) AS product_category_count,
+         SUM(price) AS goods_amount, SUM(freight_value) AS freight_amount,
+         SUM(price) + SUM(freight_value) AS item_amount, ANY_VALUE(m.main_category) AS main_category
+  FROM lines l LEFT JOIN main_cat m ON l.order_id = m.order_id GROUP BY l.order_id),
+type_value AS (
+  SELECT order_id, payment_type, SUM(payment_value) AS v FROM order_payments
+  GROUP BY order_id, payment_type),
+main_type AS (
+  SELECT order_id, payment_type AS main_payment_type FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id
+                                 ORDER BY v DESC NULLS LAST, payment_type ASC NULLS FIRST) rn
+    FROM type_value) WHERE rn = 1),
+payment_agg AS (
+  SELECT p.order_id, SUM(payment_value) AS payment_amount, COUNT(*) AS payment_record_count,
+         COUNT(DISTINCT payment_type) AS payment_type_count,
+         ANY_VALUE(m.main_payment_type) AS main_payment_type,
+         MAX(payment_installments) AS max_installments
+  FROM order_payments p LEFT JOIN main_type m ON p.order_id = m.order_id GROUP BY p.order_id),
+last_answer AS (
+  SELECT order_id, date_diff('day', CAST(review_creation_date AS DATE),
+                             CAST(review_answer_timestamp AS DATE)) AS review_response_days
+  FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id
+                                     ORDER BY review_answer_timestamp DESC, review_id) rn
+        FROM reviews WHERE review_answer_timestamp IS NOT NULL AND review_creation_date IS NOT NULL)
+  WHERE rn = 1),
+review_agg AS (
+  SELECT r.order_id, COUNT(*) AS review_count, MAX(review_score) AS review_score,
+         MAX(CASE WHEN (review_comment_title IS NOT NULL AND length(replace(review_comment_title, ' ', '')) > 0)
+                    OR (review_comment_message IS NOT NULL AND length(replace(review_comment_message, ' ', '')) > 0)
+                  THEN 1 ELSE 0 END) AS has_review_comment,
+         ANY_VALUE(a.review_response_days) AS review_response_days
+  FROM reviews r LEFT JOIN last_answer a ON r.order_id = a.order_id GROUP BY r.order_id),
+dates AS (
+  SELECT MAX(CAST(order_purchase_timestamp AS DATE)) AS last_purchase_date,
+         MAX(CAST(order_purchase_timestamp AS DATE)) + 1 AS analysis_date,
+         CAST(date_trunc('month', MAX(CAST(order_purchase_timestamp AS DATE)) + 1 - INTERVAL 1 MONTH) AS DATE)
+           AS last_full_month
+  FROM shop_orders WHERE order_status = 'delivered'),
+person_orders AS (
+  SELECT o.*, c.customer_unique_id, c.customer_state,
+         CAST(o.order_purchase_timestamp AS DATE) AS purchase_date
+  FROM shop_orders o JOIN customers c ON o.customer_id = c.customer_id
+  WHERE o.order_status = 'delivered'),
+base AS (
+  SELECT po.customer_unique_id,
+         MIN(purchase_date) AS first_purchase_date, MAX(purchase_date) AS last_purchase_date,
+         date_diff('day', MIN(purchase_date), MAX(purchase_date)) AS customer_tenure_days,
+         date_diff('day', MAX(purchase_date), ANY_VALUE(d.analysis_date)) AS recency_days,
+         COUNT(*) AS order_count,
+         CASE WHEN COUNT(*) >= 2 THEN 1 ELSE 0 END AS repeat_purchase_flag,
+         SUM(ia.goods_amount) AS total_goods_amount, SUM(ia.freight_amount) AS total_freight_amount,
+         SUM(pa.payment_amount) AS total_payment,
+         ROUND(SUM(pa.payment_amount) / COUNT(*), 2) AS average_order_value,
+         ROUND(AVG(ia.item_count), 2) AS average_item_count
+  FROM person_orders po CROSS JOIN dates d
+  LEFT JOIN item_agg ia ON po.order_id = ia.order_id
+  LEFT JOIN payment_agg pa ON po.order_id = pa.order_id
+  GROUP BY po.customer_unique_id),
+ranked AS (
+  SELECT *, COUNT(*) OVER () AS n,
+         ROW_NUMBER() OVER (ORDER BY recency_days ASC NULLS FIRST) AS r_pos,
+         ROW_NUMBER() OVER (ORDER BY total_payment ASC NULLS FIRST) AS m_pos,
+         ROW_NUMBER() OVER (ORDER BY average_order_value ASC NULLS FIRST) AS a_pos
+  FROM base),
+thresholds AS (
+  SELECT ANY_VALUE(n) AS customer_count,
+         MAX(CASE WHEN r_pos = CEIL(0.2 * n) THEN recency_days END) AS r_p20,
+         MAX(CASE WHEN r_pos = CEIL(0.4 * n) THEN recency_days END) AS r_p40,
+         MAX(CASE WHEN r_pos = CEIL(0.6 * n) THEN recency_days END) AS r_p60,
+         MAX(CASE WHEN r_pos = CEIL(0.8 * n) THEN recency_days END) AS r_p80,
+         MAX(CASE WHEN m_pos = CEIL(0.2 * n) THEN total_payment END) AS m_p20,
+         MAX(CASE WHEN m_pos = CEIL(0.4 * n) THEN total_payment END) AS m_p40,
+         MAX(CASE WHEN m_pos = CEIL(0.6 * n) THEN total_payment END) AS m_p60,
+         MAX(CASE WHEN m_pos = CEIL(0.8 * n) THEN total_payment END) AS m_p80,
+         MAX(CASE WHEN a_pos = CEIL(0.2 * n) THEN average_order_value END) AS aov_p20,
+         MAX(CASE WHEN a_pos = CEIL(0.8 * n) THEN average_order_value END) AS aov_p80
+  FROM ranked),
+person_cat AS (
+  SELECT po.customer_unique_id, p.product_category_name, SUM(i.price) AS spend
+  FROM person_orders po JOIN order_items i ON po.order_id = i.order_id
+  JOIN products p ON i.product_id = p.product_id
+  WHERE p.product_category_name IS NOT NULL
+  GROUP BY po.customer_unique_id, p.product_category_name),
+fav_cat AS (
+  SELECT customer_unique_id, product_category_name AS favorite_category, spend AS favorite_spend,
+         spend / NULLIF(total, 0) AS share
+  FROM (SELECT *, SUM(spend) OVER (PARTITION BY customer_unique_id) AS total,
+               ROW_NUMBER() OVER (PARTITION BY customer_unique_id
+                                  ORDER BY spend DESC NULLS LAST, product_category_name) rn
+        FROM person_cat) WHERE rn = 1),
+person_pay AS (
+  SELECT po.customer_unique_id, p.payment_type, SUM(p.payment_value) AS v,
+         MAX(CASE WHEN p.payment_installments > 1 THEN 1 ELSE 0 END) AS inst
+  FROM person_orders po JOIN order_payments p ON po.order_id = p.order_id
+  GROUP BY po.customer_unique_id, p.payment_type),
+fav_pay AS (
+  SELECT customer_unique_id, payment_type AS favorite_payment_type, any_installments
+  FROM (SELECT *, MAX(inst) OVER (PARTITION BY customer_unique_id) AS any_installments,
+               ROW_NUMBER() OVER (PARTITION BY customer_unique_id
+                                  ORDER BY v DESC NULLS LAST, payment_type ASC NULLS FIRST) rn
+        FROM person_pay) WHERE rn = 1),
+exp_orders AS (
+  SELECT po.order_id, po.customer_unique_id, po.customer_state, po.purchase_date,
+         date_diff('day', CAST(order_purchase_timestamp AS DATE), CAST(order_delivered_customer_date AS DATE)) AS delivery_days,
+         date_diff('day', CAST(order_estimated_delivery_date AS DATE), CAST(order_delivered_customer_date AS DATE)) AS delay_days,
+         CASE WHEN order_delivered_customer_date IS NULL OR order_estimated_delivery_date IS NULL THEN NULL
+              WHEN order_delivered_customer_date > order_estimated_delivery_date THEN 1 ELSE 0 END AS is_delayed,
+         ra.review_score,
+         CASE WHEN ra.review_score IS NULL THEN NULL WHEN ra.review_score <= 2 THEN 1 ELSE 0 END AS is_low_score
+  FROM person_orders po LEFT JOIN review_agg ra ON po.order_id = ra.order_id),
+latest AS (
+  SELECT customer_unique_id, customer_state AS latest_state FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_unique_id
+                                 ORDER BY purchase_date DESC NULLS LAST, order_id DESC) rn
+    FROM exp_orders) WHERE rn = 1),
+experience AS (
+  SELECT e.customer_unique_id,
+         ROUND(AVG(delivery_days), 2) AS average_delivery_days,
+         SUM(is_delayed) AS delayed_order_count,
+         ROUND(SUM(is_delayed) / NULLIF(COUNT(is_delayed), 0), 4) AS delayed_order_rate,
+         ROUND(AVG(delay_days), 2) AS average_delay_days,
+         ROUND(AVG(review_score), 2) AS average_review_score,
+         SUM(is_low_score) AS low_score_order_count,
+         ROUND(SUM(is_low_score) / NULLIF(COUNT(is_low_score), 0), 4) AS low_score_rate,
+         ANY_VALUE(l.latest_state) AS latest_state
+  FROM exp_orders e LEFT JOIN latest l ON e.customer_unique_id = l.customer_unique_id
+  GROUP BY e.customer_unique_id),
+segments AS (
+  SELECT b.*, fc.favorite_category, fc.share, fp.any_installments, x.delayed_order_count,
+         x.delayed_order_rate, x.average_review_score,
+         CASE WHEN b.total_payment >= t.m_p80 THEN 'high_value'
+              WHEN b.total_payment >= t.m_p20 THEN 'mid_value' ELSE 'low_value' END AS value_segment,
+         CASE WHEN b.recency_days <= 30 AND b.order_count = 1 THEN 'new_customer'
+              WHEN b.recency_days <= 90 THEN 'active_customer'
+              WHEN b.recency_days <= 180 THEN 'at_risk' ELSE 'churned' END AS lifecycle_stage,
+         CASE WHEN b.average_order_value >= t.aov_p80 THEN 'high_aov'
+              WHEN fp.any_installments = 1 THEN 'installment_user'
+              WHEN fc.share >= 0.7 THEN 'category_focused'
+              WHEN b.average_order_value <= t.aov_p20 THEN 'price_sensitive'
+              WHEN b.order_count >= 2 THEN 'repeat_buyer' ELSE 'one_time_buyer' END AS behavior_segment,
+         CASE WHEN x.delayed_order_count >= 1 AND x.average_review_score <= 2 THEN 'service_recovery_needed'
+              WHEN x.average_review_score <= 2 THEN 'low_satisfaction'
+              WHEN x.delayed_order_rate >= 0.5 AND x.delayed_order_count >= 2 THEN 'frequent_delay'
+              WHEN x.delayed_order_count >= 1 THEN 'delivery_delayed' ELSE 'delivery_normal' END
+           AS experience_segment,
+         CAST(100 * CASE WHEN b.recency_days <= t.r_p20 THEN 5 WHEN b.recency_days <= t.r_p40 THEN 4
+                         WHEN b.recency_days <= t.r_p60 THEN 3 WHEN b.recency_days <= t.r_p80 THEN 2 ELSE 1 END
+            + 10 * CASE WHEN b.order_count = 1 THEN 1 WHEN b.order_count = 2 THEN 2
+                        WHEN b.order_count BETWEEN 3 AND 4 THEN 3 WHEN b.order_count BETWEEN 5 AND 9 THEN 4 ELSE 5 END
+            + CASE WHEN b.total_payment <= t.m_p20 THEN 1 WHEN b.total_payment <= t.m_p40 THEN 2
+                   WHEN b.total_payment <= t.m_p60 THEN 3 WHEN b.total_payment <= t.m_p80 THEN 4 ELSE 5 END
+           AS INTEGER) AS rfm_score
+  FROM base b CROSS JOIN thresholds t
+  LEFT JOIN fav_cat fc ON b.customer_unique_id = fc.customer_unique_id
+  LEFT JOIN fav_pay fp ON b.customer_unique_id = fp.customer_unique_id
+  LEFT JOIN experience x ON b.customer_unique_id = x.customer_unique_id),
+final_segments AS (
+  SELECT *, CASE
+      WHEN experience_segment = 'service_recovery_needed' THEN 'fulfillment_damaged'
+      WHEN value_segment = 'high_value' AND lifecycle_stage IN ('new_customer', 'active_customer') THEN 'high_value_active'
+      WHEN value_segment = 'high_value' AND lifecycle_stage = 'at_risk' THEN 'high_value_at_risk'
+      WHEN value_segment = 'high_value' AND lifecycle_stage = 'churned' THEN 'high_value_churned'
+      WHEN order_count >= 2 AND recency_days <= 180 THEN 'repeat_growth'
+      WHEN order_count = 1 AND recency_days <= 180 THEN 'one_time_not_repeated'
+      WHEN value_segment = 'low_value' AND lifecycle_stage = 'churned' THEN 'low_value_silent'
+      ELSE 'others' END AS final_segment
+  FROM segments),
+sample AS (
+  SELECT o.order_id, c.customer_unique_id, c.customer_state, ia.main_category,
+         date_diff('day', CAST(o.order_purchase_timestamp AS DATE), CAST(o.order_delivered_customer_date AS DATE)) AS delivery_days,
+         date_diff('day', CAST(o.order_estimated_delivery_date AS DATE), CAST(o.order_delivered_customer_date AS DATE)) AS delay_days,
+         CASE WHEN o.order_delivered_customer_date > o.order_estimated_delivery_date THEN 1 ELSE 0 END AS is_delayed,
+         ra.review_score,
+         CASE WHEN ra.review_score <= 2 THEN 1 ELSE 0 END AS is_low_score,
+         ia.item_amount,
+         CASE WHEN s.value_segment = 'high_value' THEN 1 ELSE 0 END AS is_high_value_customer
+  FROM shop_orders o JOIN review_agg ra ON o.order_id = ra.order_id
+  LEFT JOIN customers c ON o.customer_id = c.customer_id
+  LEFT JOIN item_agg ia ON o.order_id = ia.order_id
+  LEFT JOIN segments s ON c.customer_unique_id = s.customer_unique_id
+  WHERE o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL
+    AND o.order_estimated_delivery_date IS NOT NULL AND ra.review_score IS NOT NULL),
+sample_b AS (
+  SELECT *, CASE WHEN is_delayed = 0 THEN 'on_time' WHEN delay_days <= 3 THEN 'delay_1_3'
+                 WHEN delay_days <= 7 THEN 'delay_4_7' WHEN delay_days <= 14 THEN 'delay_8_14'
+                 ELSE 'delay_15_plus' END AS delay_bucket
+  FROM sample),
+cohort_persons AS (
+  SELECT customer_unique_id, CAST(date_trunc('month', MIN(purchase_date)) AS DATE) AS cohort_month
+  FROM person_orders GROUP BY customer_unique_id),
+cohort_sizes AS (
+  SELECT cohort_month, COUNT(*) AS cohort_size FROM cohort_persons GROUP BY cohort_month),
+activity AS (
+  SELECT DISTINCT po.customer_unique_id, CAST(date_trunc('month', po.purchase_date) AS DATE) AS activity_month
+  FROM person_orders po),
+grid AS (
+  SELECT s.cohort_month, s.cohort_size, g.k AS month_index
+  FROM cohort_sizes s CROSS JOIN dates d
+  CROSS JOIN range(0, 31) g(k)
+  WHERE s.cohort_month <= d.last_full_month
+    AND g.k <= (year(d.last_full_month) - year(s.cohort_month)) * 12
+               + month(d.last_full_month) - month(s.cohort_month)),
+retained AS (
+  SELECT cp.cohort_month,
+         (year(a.activity_month) - year(cp.cohort_month)) * 12 + month(a.activity_month) - month(cp.cohort_month) AS month_index,
+         COUNT(*) AS retained_customers
+  FROM activity a JOIN cohort_persons cp ON a.customer_unique_id = cp.customer_unique_id
+  GROUP BY 1, 2),
+cohort AS (
+  SELECT g.cohort_month, CAST(g.cohort_month + to_months(CAST(g.month_index AS INTEGER)) AS DATE) AS activity_month,
+         CAST(g.month_index AS INTEGER) AS month_index, g.cohort_size,
+         COALESCE(r.retained_customers, 0) AS retained_customers,
+         ROUND(COALESCE(r.retained_customers, 0) / g.cohort_size, 4) AS retention_rate
+  FROM grid g LEFT JOIN retained r ON g.cohort_month = r.cohort_month AND g.month_index = r.month_index),
+firsts AS (
+  SELECT customer_unique_id, order_id AS first_order_id, order_purchase_timestamp AS first_purchase_datetime,
+         purchase_date AS first_purchase_date
+  FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_unique_id
+                                     ORDER BY order_purchase_timestamp ASC NULLS LAST, order_id) rn
+        FROM person_orders) WHERE rn = 1),
+seconds AS (
+  SELECT f.customer_unique_id, MIN(po.order_purchase_timestamp) AS second_purchase_datetime
+  FROM firsts f JOIN person_orders po ON f.customer_unique_id = po.customer_unique_id
+   AND po.purchase_date > f.first_purchase_date
+  GROUP BY f.customer_unique_id),
+first_sample AS (
+  SELECT f.*, s.second_purchase_datetime, d.analysis_date,
+         date_diff('day', f.first_purchase_date, CAST(s.second_purchase_datetime AS DATE)) AS gap
+  FROM firsts f LEFT JOIN seconds s ON f.customer_unique_id = s.customer_unique_id CROSS JOIN dates d)
+"""
+
+
+def _q(body: str) -> str:
+    return PRELUDE + body
+
+
+ORDER_ITEM_AGG_SQL = _q("""
+SELECT order_id, item_count, distinct_product_count, seller_count, product_category_count,
+       goods_amount, freight_amount, item_amount, main_category FROM item_agg""")
+
+ORDER_PAYMENT_AGG_SQL = _q("""
+SELECT order_id, payment_amount, payment_record_count, payment_type_count, main_payment_type,
+       max_installments FROM payment_agg""")
+
+ORDER_REVIEW_AGG_SQL = _q("""
+SELECT order_id, review_count, review_score, has_review_comment, review_response_days FROM review_agg""")
+
+REVIEW_DEDUP_LOAD_SQL = _q("SELECT * FROM reviews")
+
+ANALYSIS_DATE_SQL = _q("SELECT last_purchase_date, analysis_date, last_full_month FROM dates")
+
+ORDER_DELIVERY_METRICS_SQL = _q("""
+SELECT o.order_id, c.customer_unique_id, c.customer_state, o.order_status,
+       CAST(o.order_purchase_timestamp AS DATE) AS purchase_date,
+       strftime(o.order_purchase_timestamp, '%Y-%m') AS purchase_month,
+       date_diff('day', CAST(o.order_purchase_timestamp AS DATE), CAST(o.order_delivered_customer_date AS DATE)) AS delivery_days,
+       date_diff('day', CAST(o.order_purchase_timestamp AS DATE), CAST(o.order_estimated_delivery_date AS DATE)) AS estimated_delivery_days,
+       date_diff('day', CAST(o.order_estimated_delivery_date AS DATE), CAST(o.order_delivered_customer_date AS DATE)) AS delay_days,
+       CASE WHEN o.order_delivered_customer_date IS NULL OR o.order_estimated_delivery_date IS NULL THEN NULL
+            WHEN o.order_delivered_customer_date > o.order_estimated_delivery_date THEN 1 ELSE 0 END AS is_delayed,
+       ra.review_score,
+       CASE WHEN ra.review_score IS NULL THEN NULL WHEN ra.review_score <= 2 THEN 1 ELSE 0 END AS is_low_score
+FROM shop_orders o LEFT JOIN customers c ON o.customer_id = c.customer_id
+LEFT JOIN review_agg ra ON o.order_id = ra.order_id""")
+
+ORDER_STATUS_COUNTS_SQL = _q("""
+SELECT order_status, COUNT(*) AS order_count,
+       CAST(ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, order_status ASC NULLS FIRST) AS INTEGER) AS rank
+FROM shop_orders GROUP BY order_status""")
+
+MONTHLY_DELIVERED_REVENUE_SQL = _q("""
+SELECT strftime(o.order_purchase_timestamp, '%Y-%m') AS purchase_month, COUNT(*) AS delivered_orders,
+       SUM(pa.payment_amount) AS revenue
+FROM shop_orders o LEFT JOIN payment_agg pa ON o.order_id = pa.order_id
+WHERE o.order_status = 'delivered' GROUP BY 1""")
+
+CUSTOMER_BASE_FEATURES_SQL = _q("SELECT * FROM base")
+
+CUSTOMER_FAVORITE_CATEGORY_SQL = _q("""
+SELECT customer_unique_id, favorite_category, favorite_spend, ROUND(share, 4) AS top_category_share
+FROM fav_cat""")
+
+CUSTOMER_FAVORITE_PAYMENT_TYPE_SQL = _q("""
+SELECT customer_unique_id, favorite_payment_type, any_installments FROM fav_pay""")
+
+CUSTOMER_EXPERIENCE_PROFILE_SQL = _q("SELECT * FROM experience")
+
+QUANTILE_THRESHOLDS_SQL = _q("SELECT * FROM thresholds")
+
+RFM_SCORES_SQL = _q("""
+SELECT customer_unique_id, rfm_score // 100 AS r_score, (rfm_score // 10) % 10 AS f_score,
+       rfm_score % 10 AS m_score, rfm_score FROM segments""")
+
+VALUE_LIFECYCLE_SEGMENTS_SQL = _q("""
+SELECT customer_unique_id, value_segment, lifecycle_stage FROM segments""")
+
+BEHAVIOR_SEGMENT_SQL = _q("SELECT customer_unique_id, behavior_segment FROM segments")
+
+EXPERIENCE_SEGMENT_SQL = _q("SELECT customer_unique_id, experience_segment FROM segments")
+
+CUSTOMER_SEGMENTS_SQL = _q("""
+SELECT customer_unique_id, value_segment, lifecycle_stage, behavior_segment, experience_segment,
+       rfm_score, final_segment FROM final_segments""")
+
+SEGMENT_DISTRIBUTION_SQL = _q("""
+SELECT dimension, label, COUNT(*) AS customer_count,
+       ROUND(100.0 * COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY dimension), 2) AS share_pct
+FROM (UNPIVOT (SELECT value_segment, lifecycle_stage, behavior_segment, experience_segment,
+                      final_segment FROM final_segments)
+      ON value_segment, lifecycle_stage, behavior_segment, experience_segment, final_segment
+      INTO NAME dimension VALUE label)
+GROUP BY dimension, label""")
+
+SEGMENT_SUMMARY_SQL = _q("""
+SELECT final_segment, value_segment, lifecycle_stage, COUNT(*) AS customer_count,
+       SUM(total_payment) AS total_payment, ROUND(AVG(average_order_value), 2) AS avg_aov
+FROM final_segments GROUP BY 1, 2, 3""")
+
+ONE_TIME_VS_REPEAT_SQL = _q("""
+SELECT CASE WHEN b.order_count >= 2 THEN 'repeat' ELSE 'one_time' END AS buyer_type, COUNT(*) AS customers,
+       ROUND(AVG(b.total_payment), 2) AS avg_total_payment, ROUND(AVG(b.average_order_value), 2) AS avg_order_value,
+       ROUND(AVG(x.average_review_score), 2) AS avg_review_score,
+       ROUND(AVG(x.average_delivery_days), 2) AS avg_delivery_days
+FROM base b LEFT JOIN experience x ON b.customer_unique_id = x.customer_unique_id GROUP BY 1""")
+
+COHORT_RETENTION_SQL = _q("SELECT * FROM cohort")
+
+MATURE_RETENTION_SQL = _q("""
+SELECT month_index, COUNT(*) AS mature_cohorts,
+       CASE WHEN month_index = 1 THEN ROUND(100.0 * SUM(retained_customers) / SUM(cohort_size), 2)
+            ELSE ROUND(100.0 * AVG(retention_rate), 2) END AS retention_pct,
+       CASE WHEN month_index = 1 THEN 'weighted_customer_rate' ELSE 'simple_cohort_average' END
+         AS aggregation_method,
+       MIN(cohort_month) AS earliest_cohort, MAX(cohort_month) AS latest_cohort
+FROM cohort WHERE month_index BETWEEN 1 AND 3 GROUP BY month_index""")
+
+M1_TREND_SQL = _q("""
+SELECT strftime(cohort_month, '%Y-%m') AS cohort_month, cohort_size,
+       ROUND(100 * retention_rate, 2) AS m1_pct
+FROM cohort WHERE month_index = 1 AND cohort_size >= 100""")
+
+DELIVERY_SAMPLE_SQL = _q("""
+SELECT order_id, customer_unique_id, customer_state, main_category, delivery_days, delay_days,
+       is_delayed, delay_bucket, review_score, is_low_score, item_amount, is_high_value_customer
+FROM sample_b""")
+
+DELIVERY_CORE_COMPARISON_SQL = _q("""
+SELECT COUNT(*) FILTER (WHERE is_delayed = 0) AS on_time_orders,
+       COUNT(*) FILTER (WHERE is_delayed = 1) AS delayed_orders,
+       ROUND(100.0 * COUNT(*) FILTER (WHERE is_delayed = 1) / COUNT(*), 2) AS delay_rate_pct,
+       ROUND(AVG(review_score) FILTER (WHERE is_delayed = 0), 2) AS on_time_avg_score,
+       ROUND(AVG(review_score) FILTER (WHERE is_delayed = 1), 2) AS delayed_avg_score,
+       ROUND(AVG(review_score) FILTER (WHERE is_delayed = 0) - AVG(review_score) FILTER (WHERE is_delayed = 1), 2) AS score_diff,
+       ROUND(100.0 * (AVG(review_score) FILTER (WHERE is_delayed = 0) - AVG(review_score) FILTER (WHERE is_delayed = 1))
+             / AVG(review_score) FILTER (WHERE is_delayed = 0), 2) AS score_drop_pct,
+       ROUND(100.0 * COUNT(*) FILTER (WHERE is_delayed = 0 AND is_low_score = 1) / COUNT(*) FILTER (WHERE is_delayed = 0), 2) AS on_time_low_score_pct,
+       ROUND(100.0 * COUNT(*) FILTER (WHERE is_delayed = 1 AND is_low_score = 1) / COUNT(*) FILTER (WHERE is_delayed = 1), 2) AS delayed_low_score_pct
+FROM sample_b""")
+
+DELIVERY_BY_BUCKET_SQL = _q("""
+SELECT delay_bucket,
+       CAST(list_position(['on_time', 'delay_1_3', 'delay_4_7', 'delay_8_14', 'delay_15_plus'], delay_bucket) AS INTEGER) AS bucket_rank,
+       COUNT(*) AS order_count, ROUND(AVG(review_score), 2) AS avg_score,
+       ROUND(100.0 * SUM(is_low_score) / COUNT(*), 2) AS low_score_pct
+FROM sample_b GROUP BY delay_bucket""")
+
+DELIVERY_BY_STATE_SQL = _q("""
+SELECT customer_state, COUNT(*) AS order_count, SUM(is_delayed) AS delayed_orders,
+       ROUND(100.0 * SUM(is_delayed) / COUNT(*), 2) AS delay_rate_pct, ROUND(AVG(review_score), 2) AS avg_score
+FROM sample_b GROUP BY customer_state HAVING COUNT(*) >= 100""")
+
+DELIVERY_BY_CATEGORY_SQL = _q("""
+SELECT main_category, COUNT(*) AS order_count, SUM(is_delayed) AS delayed_orders,
+       ROUND(100.0 * SUM(is_delayed) / COUNT(*), 2) AS delay_rate_pct, ROUND(AVG(review_score), 2) AS avg_score
+FROM sample_b WHERE main_category IS NOT NULL GROUP BY main_category HAVING COUNT(*) >= 100""")
+
+DELIVERY_CONTINGENCY_SQL = _q("""
+SELECT is_delayed, COUNT(*) FILTER (WHERE is_low_score = 1) AS low_score_orders,
+       COUNT(*) FILTER (WHERE is_low_score = 0) AS normal_score_orders, COUNT(*) AS total
+FROM sample_b GROUP BY is_delayed""")
+
+DELIVERY_HIGH_VALUE_COMPARISON_SQL = _q("""
+SELECT is_high_value_customer, is_delayed, COUNT(*) AS order_count, ROUND(AVG(review_score), 2) AS avg_score
+FROM sample_b GROUP BY 1, 2""")
+
+DELIVERY_TWO_GRAIN_SQL = _q("""
+SELECT 'delay_bucket' AS grain, delay_bucket AS dim_value, COUNT(*) AS orders,
+       ROUND(100.0 * SUM(is_delayed) / COUNT(*), 2) AS delay_rate_pct, ROUND(AVG(review_score), 2) AS avg_score
+FROM sample_b GROUP BY delay_bucket
+UNION ALL
+SELECT 'state', customer_state, COUNT(*), ROUND(100.0 * SUM(is_delayed) / COUNT(*), 2), ROUND(AVG(review_score), 2)
+FROM sample_b GROUP BY customer_state""")
+
+CATEGORY_PERFORMANCE_SQL = _q("""
+SELECT ia.main_category, COUNT(*) AS delivered_orders, SUM(pa.payment_amount) AS revenue,
+       ROUND(AVG(ra.review_score), 2) AS avg_score,
+       ROUND(100.0 * SUM(CASE WHEN o.order_delivered_customer_date > o.order_estimated_delivery_date THEN 1 ELSE 0 END)
+             FILTER (WHERE o.order_delivered_customer_date IS NOT NULL AND o.order_estimated_delivery_date IS NOT NULL)
+             / NULLIF(COUNT(*) FILTER (WHERE o.order_delivered_customer_date IS NOT NULL
+                                        AND o.order_estimated_delivery_date IS NOT NULL), 0), 2) AS delay_rate_pct
+FROM shop_orders o JOIN item_agg ia ON o.order_id = ia.order_id
+LEFT JOIN payment_agg pa ON o.order_id = pa.order_id LEFT JOIN review_agg ra ON o.order_id = ra.order_id
+WHERE o.order_status = 'delivered' AND ia.main_category IS NOT NULL GROUP BY ia.main_category""")
+
+CAMPAIGN_TARGETS_SQL = _q("""
+SELECT customer_unique_id, reason_code,
+       CASE WHEN reason_code = 'VIP_ENGAGE' THEN 'medium_high' WHEN reason_code = 'CATEGORY_PROMO' THEN 'medium'
+            ELSE 'high' END AS campaign_priority, order_count, total_payment, average_order_value, recency_days
+FROM (SELECT *, CASE
+        WHEN experience_segment = 'service_recovery_needed' THEN 'SERVICE_RECOVERY'
+        WHEN value_segment = 'high_value' AND lifecycle_stage = 'churned' THEN 'WINBACK_HIGH_VALUE'
+        WHEN order_count = 1 AND recency_days BETWEEN 14 AND 180 THEN 'SECOND_PURCHASE'
+        WHEN value_segment = 'high_value' AND lifecycle_stage = 'at_risk' THEN 'RETAIN_AT_RISK'
+        WHEN value_segment = 'high_value' AND lifecycle_stage IN ('new_customer', 'active_customer') THEN 'VIP_ENGAGE'
+        WHEN behavior_segment = 'category_focused' THEN 'CATEGORY_PROMO' END AS reason_code
+      FROM final_segments) WHERE reason_code IS NOT NULL""")
+
+FIRST_ORDER_SAMPLE_SQL = _q("""
+SELECT f.customer_unique_id, f.first_order_id, f.first_purchase_datetime, f.second_purchase_datetime,
+       CASE WHEN f.gap BETWEEN 1 AND 90 THEN f.gap END AS days_to_second_purchase,
+       CASE WHEN f.gap BETWEEN 1 AND 90 THEN 1 ELSE 0 END AS repeat_90d,
+       c.customer_state, ia.main_category, pa.payment_amount, ia.item_amount,
+       CASE WHEN o.order_delivered_customer_date IS NULL OR o.order_estimated_delivery_date IS NULL THEN NULL
+            WHEN o.order_delivered_customer_date > o.order_estimated_delivery_date THEN 1 ELSE 0 END AS is_delayed,
+       ra.review_score
+FROM first_sample f JOIN shop_orders o ON f.first_order_id = o.order_id
+LEFT JOIN customers c ON o.customer_id = c.customer_id
+LEFT JOIN item_agg ia ON f.first_order_id = ia.order_id
+LEFT JOIN payment_agg pa ON f.first_order_id = pa.order_id
+LEFT JOIN review_agg ra ON f.first_order_id = ra.order_id
+WHERE date_diff('day', f.first_purchase_date, f.analysis_date) >= 90""")
+
+REPEAT_OVERVIEW_SQL = _q("""
+SELECT COUNT(*) AS mature_customers, SUM(r) AS repeat_customers, ROUND(100.0 * SUM(r) / COUNT(*), 4) AS repeat_rate_pct,
+       MEDIAN(CASE WHEN r = 1 THEN gap END) AS median_days_to_second, 90 AS window_days,
+       MAX(analysis_date) AS analysis_date, MAX(first_purchase_date) AS latest_first_purchase_date
+FROM (SELECT *, CASE WHEN gap BETWEEN 1 AND 90 THEN 1 ELSE 0 END AS r FROM first_sample
+      WHERE date_diff('day', first_purchase_date, analysis_date) >= 90)""")
+
+KAPLAN_MEIER_SECOND_PURCHASE_SQL = _q("""
+, obs AS (
+  SELECT CASE WHEN second_purchase_datetime IS NOT NULL THEN gap
+              ELSE date_diff('day', first_purchase_date, analysis_date) END AS time,
+         CASE WHEN second_purchase_datetime IS NOT NULL THEN 1 ELSE 0 END AS event
+  FROM first_sample),
+per AS (SELECT time, COUNT(*) AS n, SUM(event) AS events FROM obs GROUP BY time),
+risk AS (SELECT time, events, SUM(n) OVER (ORDER BY time DESC) AS at_risk FROM per)
+SELECT CAST(time AS INTEGER) AS t, at_risk, events,
+       EXP(SUM(LN(1 - events / at_risk)) OVER (ORDER BY time)) AS survival
+FROM risk WHERE events > 0""")
+
+DQ_KEY_UNIQUENESS_SQL = """
+SELECT 'A1' AS check_id, 'shop_orders' AS table_name, 'order_id' AS column_name, COUNT(*) AS total_rows,
+       COUNT(DISTINCT order_id) AS distinct_values, COUNT(*) - COUNT(DISTINCT order_id) AS anomaly_count,
+       ROUND(100.0 * (COUNT(*) - COUNT(DISTINCT order_id)) / COUNT(*), 2) AS anomaly_pct FROM shop_orders
+UNION ALL SELECT 'A2', 'products', 'product_id', COUNT(*), COUNT(DISTINCT product_id), COUNT(*) - COUNT(DISTINCT product_id),
+       ROUND(100.0 * (COUNT(*) - COUNT(DISTINCT product_id)) / COUNT(*), 2) FROM products
+UNION ALL SELECT 'A3', 'sellers', 'seller_id', COUNT(*), COUNT(DISTINCT seller_id), COUNT(*) - COUNT(DISTINCT seller_id),
+       ROUND(100.0 * (COUNT(*) - COUNT(DISTINCT seller_id)) / COUNT(*), 2) FROM sellers
+UNION ALL SELECT 'A4', 'customers', 'customer_id', COUNT(*), COUNT(DISTINCT customer_id), COUNT(*) - COUNT(DISTINCT customer_id),
+       ROUND(100.0 * (COUNT(*) - COUNT(DISTINCT customer_id)) / COUNT(*), 2) FROM customers
+UNION ALL SELECT 'A5', 'customers', 'customer_unique_id', COUNT(*), COUNT(DISTINCT customer_unique_id),
+       COUNT(*) - COUNT(DISTINCT customer_unique_id),
+       ROUND(100.0 * (COUNT(*) - COUNT(DISTINCT customer_unique_id)) / COUNT(*), 2) FROM customers
+UNION ALL SELECT 'A6', 'order_reviews', 'review_id', COUNT(*), COUNT(DISTINCT review_id), COUNT(*) - COUNT(DISTINCT review_id),
+       ROUND(100.0 * (COUNT(*) - COUNT(DISTINCT review_id)) / COUNT(*), 2) FROM order_reviews"""
+
+DQ_TIME_INVERSIONS_SQL = """
+SELECT check_id, population_rows, anomaly_count,
+       ROUND(100.0 * anomaly_count / NULLIF(population_rows, 0), 2) AS anomaly_pct FROM (
+SELECT 'D1' AS check_id, COUNT(*) AS population_rows,
+       COUNT(*) FILTER (WHERE order_purchase_timestamp > order_approved_at) AS anomaly_count
+FROM shop_orders WHERE order_status = 'delivered' AND order_approved_at IS NOT NULL
+UNION ALL SELECT 'D2', COUNT(*), COUNT(*) FILTER (WHERE order_approved_at > order_delivered_carrier_date)
+FROM shop_orders WHERE order_status = 'delivered' AND order_approved_at IS NOT NULL AND order_delivered_carrier_date IS NOT NULL
+UNION ALL SELECT 'D3', COUNT(*), COUNT(*) FILTER (WHERE order_delivered_carrier_date > order_delivered_customer_date)
+FROM shop_orders WHERE order_status = 'delivered' AND order_delivered_carrier_date IS NOT NULL AND order_delivered_customer_date IS NOT NULL
+UNION ALL SELECT 'D4', COUNT(*), COUNT(*) FILTER (WHERE order_delivered_customer_date < order_purchase_timestamp)
+FROM shop_orders WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL
+UNION ALL SELECT 'D5', COUNT(*), COUNT(*) FILTER (WHERE order_estimated_delivery_date < order_purchase_timestamp)
+FROM shop_orders WHERE order_estimated_delivery_date IS NOT NULL)"""
+
+DQ_ORPHANS_SQL = """
+SELECT check_id, total_rows, orphan_count, ROUND(100.0 * orphan_count / NULLIF(total_rows, 0), 2) AS orphan_pct FROM (
+SELECT 'F1' AS check_id, (SELECT COUNT(*) FROM shop_orders) AS total_rows,
+       (SELECT COUNT(*) FROM shop_orders o WHERE NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = o.customer_id)) AS orphan_count
+UNION ALL SELECT 'F2', (SELECT COUNT(*) FROM order_items),
+       (SELECT COUNT(*) FROM order_items i WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = i.order_id))
+UNION ALL SELECT 'F3', (SELECT COUNT(*) FROM order_payments),
+       (SELECT COUNT(*) FROM order_payments p WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = p.order_id))
+UNION ALL SELECT 'F4', (SELECT COUNT(*) FROM order_reviews),
+       (SELECT COUNT(*) FROM order_reviews r WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = r.order_id))
+UNION ALL SELECT 'F5', (SELECT COUNT(*) FROM order_items),
+       (SELECT COUNT(*) FROM order_items i WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = i.product_id))
+UNION ALL SELECT 'F6', (SELECT COUNT(*) FROM products),
+       (SELECT COUNT(*) FROM products p WHERE p.product_category_name IS NOT NULL AND NOT EXISTS
+          (SELECT 1 FROM category_translation t WHERE t.product_category_name = p.product_category_name)))"""
+
+DQ_MULTIPLICITY_HISTOGRAMS_SQL = """
+WITH g AS (
+  SELECT 'G1' AS check_id, cnt AS rows_per_order, COUNT(*) AS order_count
+  FROM (SELECT order_id, COUNT(*) AS cnt FROM order_items GROUP BY order_id) GROUP BY cnt
+  UNION ALL SELECT 'G2', cnt, COUNT(*) FROM (SELECT order_id, COUNT(*) AS cnt FROM order_payments GROUP BY order_id) GROUP BY cnt
+  UNION ALL SELECT 'G3', cnt, COUNT(*) FROM (SELECT order_id, COUNT(*) AS cnt FROM order_reviews GROUP BY order_id) GROUP BY cnt)
+SELECT check_id, rows_per_order, order_count,
+       ROUND(100.0 * order_count / SUM(order_count) OVER (PARTITION BY check_id), 2) AS share_pct FROM g"""
+
+DQ_VALUE_DISTRIBUTION_SQL = """
+WITH g AS (
+  SELECT 'C1' AS check_id, order_status AS value, COUNT(*) AS row_count FROM shop_orders GROUP BY order_status
+  UNION ALL SELECT 'C2', payment_type, COUNT(*) FROM order_payments GROUP BY payment_type
+  UNION ALL SELECT 'C3', CAST(review_score AS VARCHAR), COUNT(*) FROM order_reviews
+  WHERE review_score IS NOT NULL GROUP BY review_score)
+SELECT check_id, value, row_count,
+       ROUND(100.0 * row_count / SUM(row_count) OVER (PARTITION BY check_id), 2) AS share_pct FROM g"""
+
+GEOLOCATION_ZIP_CENTROIDS_SQL = """
+WITH g AS (SELECT DISTINCT * FROM geolocation WHERE geolocation_lat IS NOT NULL AND geolocation_lng IS NOT NULL),
+st AS (SELECT geolocation_zip_code_prefix AS z, geolocation_state AS s, COUNT(*) AS n FROM g
+       WHERE geolocation_state IS NOT NULL GROUP BY 1, 2),
+ci AS (SELECT geolocation_zip_code_prefix AS z, lower(trim(geolocation_city)) AS c, COUNT(*) AS n FROM g
+       WHERE geolocation_city IS NOT NULL GROUP BY 1, 2)
+SELECT geolocation_zip_code_prefix AS zip_code_prefix, COUNT(*) AS readings, AVG(geolocation_lat) AS lat,
+       AVG(geolocation_lng) AS lng,
+       (SELECT s FROM st WHERE st.z = g.geolocation_zip_code_prefix ORDER BY n DESC, s LIMIT 1) AS state,
+       (SELECT c FROM ci WHERE ci.z = g.geolocation_zip_code_prefix ORDER BY n DESC, c LIMIT 1) AS city
+FROM g GROUP BY geolocation_zip_code_prefix"""
+
+CATEGORY_NAME_TRANSLATION_SQL = """
+SELECT p.product_id, p.product_category_name, t.product_category_name_english AS category_english,
+       CASE WHEN t.product_category_name_english IS NOT NULL THEN 1 ELSE 0 END AS translated
+FROM products p LEFT JOIN category_translation t ON p.product_category_name = t.product_category_name"""
+
+ORDER_STATUS_STREAM_LATEST_SQL = "SELECT * FROM shop_orders"
+
+INCREMENTAL_ORDER_MART_MERGE_SQL = """
+SELECT o.order_id, c.customer_unique_id, o.order_status, CAST(o.order_purchase_timestamp AS DATE) AS purchase_date,
+       date_diff('day', CAST(o.order_purchase_timestamp AS DATE), CAST(o.order_delivered_customer_date AS DATE)) AS delivery_days,
+       date_diff('day', CAST(o.order_estimated_delivery_date AS DATE), CAST(o.order_delivered_customer_date AS DATE)) AS delay_days,
+       CASE WHEN o.order_delivered_customer_date IS NULL OR o.order_estimated_delivery_date IS NULL THEN NULL
+            WHEN o.order_delivered_customer_date > o.order_estimated_delivery_date THEN 1 ELSE 0 END AS is_delayed
+FROM shop_orders o LEFT JOIN customers c ON o.customer_id = c.customer_id"""
+
+REVIEW_STREAM_DAILY_SCORES_SQL = """
+SELECT CAST(review_creation_date AS DATE) AS review_date, COUNT(*) AS review_rows,
+       COUNT(review_score) AS scored_rows, ROUND(AVG(review_score), 4) AS avg_score,
+       COUNT(*) FILTER (WHERE review_score <= 2) AS low_score_rows
+FROM order_reviews WHERE review_creation_date IS NOT NULL GROUP BY 1"""
+
+# Report name -> reference SQL.
+REFERENCE_SQL = {
+    "order_item_agg": ORDER_ITEM_AGG_SQL,
+    "order_payment_agg": ORDER_PAYMENT_AGG_SQL,
+    "order_review_agg": ORDER_REVIEW_AGG_SQL,
+    "review_dedup_load": REVIEW_DEDUP_LOAD_SQL,
+    "analysis_date": ANALYSIS_DATE_SQL,
+    "order_delivery_metrics": ORDER_DELIVERY_METRICS_SQL,
+    "order_status_counts": ORDER_STATUS_COUNTS_SQL,
+    "monthly_delivered_revenue": MONTHLY_DELIVERED_REVENUE_SQL,
+    "customer_base_features": CUSTOMER_BASE_FEATURES_SQL,
+    "customer_favorite_category": CUSTOMER_FAVORITE_CATEGORY_SQL,
+    "customer_favorite_payment_type": CUSTOMER_FAVORITE_PAYMENT_TYPE_SQL,
+    "customer_experience_profile": CUSTOMER_EXPERIENCE_PROFILE_SQL,
+    "quantile_thresholds": QUANTILE_THRESHOLDS_SQL,
+    "rfm_scores": RFM_SCORES_SQL,
+    "value_lifecycle_segments": VALUE_LIFECYCLE_SEGMENTS_SQL,
+    "behavior_segment": BEHAVIOR_SEGMENT_SQL,
+    "experience_segment": EXPERIENCE_SEGMENT_SQL,
+    "customer_segments": CUSTOMER_SEGMENTS_SQL,
+    "segment_distribution": SEGMENT_DISTRIBUTION_SQL,
+    "segment_summary": SEGMENT_SUMMARY_SQL,
+    "one_time_vs_repeat": ONE_TIME_VS_REPEAT_SQL,
+    "cohort_retention": COHORT_RETENTION_SQL,
+    "mature_retention": MATURE_RETENTION_SQL,
+    "m1_trend": M1_TREND_SQL,
+    "delivery_sample": DELIVERY_SAMPLE_SQL,
+    "delivery_core_comparison": DELIVERY_CORE_COMPARISON_SQL,
+    "delivery_by_bucket": DELIVERY_BY_BUCKET_SQL,
+    "delivery_by_state": DELIVERY_BY_STATE_SQL,
+    "delivery_by_category": DELIVERY_BY_CATEGORY_SQL,
+    "delivery_contingency": DELIVERY_CONTINGENCY_SQL,
+    "delivery_high_value_comparison": DELIVERY_HIGH_VALUE_COMPARISON_SQL,
+    "delivery_two_grain": DELIVERY_TWO_GRAIN_SQL,
+    "category_performance": CATEGORY_PERFORMANCE_SQL,
+    "first_order_sample": FIRST_ORDER_SAMPLE_SQL,
+    "repeat_overview": REPEAT_OVERVIEW_SQL,
+    "kaplan_meier_second_purchase": KAPLAN_MEIER_SECOND_PURCHASE_SQL,
+    "dq_key_uniqueness": DQ_KEY_UNIQUENESS_SQL,
+    "dq_time_inversions": DQ_TIME_INVERSIONS_SQL,
+    "dq_orphans": DQ_ORPHANS_SQL,
+    "dq_multiplicity_histograms": DQ_MULTIPLICITY_HISTOGRAMS_SQL,
+    "dq_value_distribution": DQ_VALUE_DISTRIBUTION_SQL,
+    "geolocation_zip_centroids": GEOLOCATION_ZIP_CENTROIDS_SQL,
+    "category_name_translation": CATEGORY_NAME_TRANSLATION_SQL,
+    "order_status_stream_latest": ORDER_STATUS_STREAM_LATEST_SQL,
+    "incremental_order_mart_merge": INCREMENTAL_ORDER_MART_MERGE_SQL,
+    "review_stream_daily_scores": REVIEW_STREAM_DAILY_SCORES_SQL,
+}
