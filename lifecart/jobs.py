@@ -444,6 +444,13 @@ def kaplan_meier_second_purchase(spark: SparkSession, data_dir: str) -> DataFram
     return exp.kaplan_meier(rpt.first_orders(st.shop.person_orders, st.shop.dates))
 
 
+def log_rank_second_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does the time to a second purchase differ between the two hash arms?"""
+    st = _Study(spark, data_dir)
+    return exp.log_rank_test(spark, rpt.first_orders(st.shop.person_orders, st.shop.dates),
+                             _arms(st))
+
+
 # ---------------------------------------------------------------- campaigns
 def campaign_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the customer-level campaign list to the private folder after its checks."""

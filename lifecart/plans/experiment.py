@@ -1,6 +1,6 @@
 """Experiment design helpers: hash assignment, balance table, sample size, two-proportion
-test, Cochran-Mantel-Haenszel by enrolment week, and a Kaplan-Meier curve of the time to a
-second purchase.
+test, Cochran-Mantel-Haenszel by enrolment week, a Kaplan-Meier curve of the time to a
+second purchase and a log-rank test comparing that time between arms.
 
 Assignment is a pure function of the id (64-bit xxHash, seed 42), so it is
 stable across runs, partitions and clusters.  Tests reduce to a few sums on
@@ -110,13 +110,19 @@ def cmh_test(spark: SparkSession, conv: DataFrame) -> DataFrame:
                                  "p_value double")
 
 
-def kaplan_meier(firsts: DataFrame) -> DataFrame:
-    """Survival of 'no second purchase yet', censored at the analysis date."""
+def _survival_obs(firsts: DataFrame, *carry: str) -> DataFrame:
+    """Days from first purchase to the second (event) or to the analysis date (censored)."""
     gap = F.datediff(F.to_date("second_purchase_datetime"), F.col("first_purchase_date"))
-    obs = firsts.select(
+    return firsts.select(
+        *carry,
         F.when(F.col("second_purchase_datetime").isNotNull(), gap)
         .otherwise(F.datediff("analysis_date", "first_purchase_date")).alias("time"),
         F.when(F.col("second_purchase_datetime").isNotNull(), 1).otherwise(0).alias("event"))
+
+
+def kaplan_meier(firsts: DataFrame) -> DataFrame:
+    """Survival of 'no second purchase yet', censored at the analysis date."""
+    obs = _survival_obs(firsts)
     per = obs.groupBy("time").agg(F.count(F.lit(1)).alias("n"), F.sum("event").alias("events"))
     # the per-time table is bounded by the observation span in days
     later = Window.orderBy(F.col("time").desc()).rowsBetween(Window.unboundedPreceding, 0)
@@ -128,3 +134,41 @@ def kaplan_meier(firsts: DataFrame) -> DataFrame:
         F.col("events").cast("bigint"),
         F.when(F.sum(F.when(factor <= 0, 1).otherwise(0)).over(upto) > 0, F.lit(0.0))
         .otherwise(F.exp(F.sum(F.log(F.when(factor > 0, factor))).over(upto))).alias("survival"))
+
+
+def log_rank_test(spark: SparkSession, firsts: DataFrame, arms: DataFrame) -> DataFrame:
+    """Log-rank test of the time to a second purchase, treatment versus control.
+
+    Per distinct day: persons at risk and events in each arm (the per-day table
+    is bounded by the observation span); observed minus expected treatment
+    events and the hypergeometric variance are summed over event days.
+    """
+    obs = _survival_obs(firsts.join(arms.select("customer_unique_id", "arm"), "customer_unique_id"),
+                        "arm")
+    t = F.col("arm") == "treatment"
+    per = obs.groupBy("time").agg(
+        F.count_if(t).alias("n1"), F.count_if(~t).alias("n0"),
+        F.count_if(t & (F.col("event") == 1)).alias("d1"),
+        F.count_if(~t & (F.col("event") == 1)).alias("d0"))
+    later = Window.orderBy(F.col("time").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    risk = (per.withColumn("r1", F.sum("n1").over(later)).withColumn("r0", F.sum("n0").over(later))
+            .where(F.col("d1") + F.col("d0") > 0))
+    r1, r0 = F.col("r1").cast("double"), F.col("r0").cast("double")
+    d = (F.col("d1") + F.col("d0")).cast("double")
+    n = r1 + r0
+    var = F.when(n > 1, d * (r1 / n) * (r0 / n) * (n - d) / (n - 1)).otherwise(0.0)
+    r = risk.agg(F.sum("d1").alias("o1"), F.sum("d0").alias("o0"),
+                 F.sum(d * r1 / n).alias("e1"), F.sum(d * r0 / n).alias("e0"),
+                 F.sum(var).alias("var")).first()
+    sizes = arms.agg(F.count_if(F.col("arm") == "treatment").alias("n1"),
+                     F.count_if(F.col("arm") == "control").alias("n0"))
+    o1, o0 = int(r["o1"] or 0), int(r["o0"] or 0)
+    e1, e0, v = float(r["e1"] or 0.0), float(r["e0"] or 0.0), float(r["var"] or 0.0)
+    stat = (o1 - e1) ** 2 / v if v > 0 else None
+    p = chi2_1dof_sf(stat) if stat is not None else None
+    row = spark.createDataFrame(
+        [(o1, e1, o0, e0, stat, p)],
+        "events_treatment bigint, expected_treatment double, events_control bigint, "
+        "expected_control double, chi_square double, p_value double")
+    return sizes.select(F.col("n1").alias("persons_treatment"),
+                        F.col("n0").alias("persons_control")).crossJoin(row)

@@ -176,3 +176,41 @@ def test_kaplan_meier_matches_product_limit(spark):
         want.append((t, at_risk, events, s))
     assert [g[:3] for g in got] == [w[:3] for w in want]
     np.testing.assert_allclose([g[3] for g in got], [w[3] for w in want], rtol=1e-10)
+
+
+def test_log_rank_matches_direct_sum(spark):
+    rng = np.random.default_rng(9)
+    analysis = dt.date(2018, 9, 1)
+    firsts, arms, obs = [], [], []
+    for i in range(250):
+        arm = "treatment" if i % 2 else "control"
+        first = analysis - dt.timedelta(days=int(rng.integers(5, 300)))
+        rate = 0.5 if arm == "treatment" else 0.3
+        second = None
+        if rng.random() < rate:
+            gap = int(rng.integers(0, 60))
+            if first + dt.timedelta(days=gap) < analysis:
+                second = dt.datetime.combine(first, dt.time(8)) + dt.timedelta(days=gap)
+        time = (second.date() - first).days if second else (analysis - first).days
+        firsts.append((f"p{i}", first, second, analysis))
+        arms.append((f"p{i}", arm))
+        obs.append((arm, time, 1 if second else 0))
+    fdf = spark.createDataFrame(firsts, "customer_unique_id string, first_purchase_date date, "
+                                        "second_purchase_datetime timestamp, analysis_date date")
+    adf = spark.createDataFrame(arms, "customer_unique_id string, arm string")
+    got = exp.log_rank_test(spark, fdf, adf).first()
+
+    o1 = e1 = v = 0.0
+    for t in sorted({t for _, t, e in obs if e}):
+        r1 = sum(1 for a, u, _ in obs if a == "treatment" and u >= t)
+        r0 = sum(1 for a, u, _ in obs if a == "control" and u >= t)
+        d = sum(1 for _, u, e in obs if u == t and e)
+        n = r1 + r0
+        o1 += sum(1 for a, u, e in obs if a == "treatment" and u == t and e)
+        e1 += d * r1 / n
+        if n > 1:
+            v += d * (r1 / n) * (r0 / n) * (n - d) / (n - 1)
+    assert got["persons_treatment"] == 125 and got["persons_control"] == 125
+    assert got["events_treatment"] == o1
+    assert got["expected_treatment"] == pytest.approx(e1, rel=1e-12)
+    assert got["chi_square"] == pytest.approx((o1 - e1) ** 2 / v, rel=1e-12)
