@@ -3,10 +3,11 @@ standard errors.
 
 Each Newton step is one Spark job: every partition turns its rows into a
 dense design block with NumPy (``mapInPandas``), emits its partial
-X'WX, X'(y-mu) and log-likelihood as (index, value) rows, and a grouped sum
-with map-side combine reduces them.  Only k*k numbers (k = model terms)
-reach the driver, never the rows.  A final pass accumulates the sandwich
-"meat" sum (y-mu)^2 x x' for robust errors.
+X'WX, X'(y-mu), log-likelihood and the sandwich "meat" sum (y-mu)^2 x x' as
+(index, value) rows, and a grouped sum with map-side combine reduces them.
+Only 2*k*k + k numbers (k = model terms) reach the driver, never the rows.
+The pass at the final estimate yields the Hessian and meat for the standard
+errors and the label mean for the null model, so no extra pass is needed.
 
 Categorical predictors are coded as indicators that drop their
 alphabetically first level (rows with a null level get all zeros).  Their
@@ -80,25 +81,34 @@ def _levels(df: DataFrame, categorical: Sequence[str]) -> dict[str, list[str]]:
 
 def _design_block(pdf: pd.DataFrame, numeric: Sequence[str], coded: dict[str, list[str]]) -> np.ndarray:
     n = len(pdf)
-    cols = [np.ones(n)]
-    for c in numeric:
-        cols.append(pdf[c].to_numpy(dtype="float64"))
+    k = 1 + len(numeric) + sum(len(v) for v in coded.values())
+    x = np.zeros((n, k))
+    x[:, 0] = 1.0
+    for j, c in enumerate(numeric, start=1):
+        x[:, j] = pdf[c].to_numpy(dtype="float64")
+    offset = 1 + len(numeric)
+    rows = np.arange(n)
     for c, keep in coded.items():
-        vals = pdf[c].astype("object").to_numpy()
-        for level in keep:
-            cols.append((vals == level).astype("float64"))
-    return np.column_stack(cols) if cols else np.empty((n, 0))
+        # level -> column code (-1 for the dropped first level, unknown levels and nulls)
+        codes = pd.Categorical(pdf[c], categories=keep).codes
+        hit = codes >= 0
+        x[rows[hit], offset + codes[hit]] = 1.0
+        offset += len(keep)
+    return x
 
 
-def _accumulate(df: DataFrame, label: str, numeric, coded, beta: np.ndarray | None, mode: str):
-    """Sum per-partition statistics.  mode 'newton' -> H, g, loglik; 'meat' -> robust meat."""
+def _accumulate(df: DataFrame, label: str, numeric, coded, beta: np.ndarray):
+    """One pass at ``beta``: sum per-partition X'WX, X'(y-mu), log-likelihood, the robust
+    meat sum (y-mu)^2 x x', row count and label sum."""
     k = 1 + len(numeric) + sum(len(v) for v in coded.values())
 
     def partial(batches):
         h = np.zeros((k, k))
+        meat = np.zeros((k, k))
         g = np.zeros(k)
         ll = 0.0
         n = 0
+        y_sum = 0.0
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -106,25 +116,34 @@ def _accumulate(df: DataFrame, label: str, numeric, coded, beta: np.ndarray | No
             y = pdf[label].to_numpy(dtype="float64")
             eta = x @ beta
             mu = 1.0 / (1.0 + np.exp(-eta))
-            if mode == "newton":
-                w = mu * (1.0 - mu)
-                h += x.T @ (x * w[:, None])
-                g += x.T @ (y - mu)
-                ll += float(np.sum(y * eta - np.logaddexp(0.0, eta)))
-            else:
-                r = y - mu
-                h += x.T @ (x * (r * r)[:, None])
+            r = y - mu
+            h += x.T @ (x * (mu * (1.0 - mu))[:, None])
+            meat += x.T @ (x * (r * r)[:, None])
+            g += x.T @ r
+            ll += float(np.sum(y * eta - np.logaddexp(0.0, eta)))
             n += len(pdf)
-        idx = np.arange(k * k + k + 2)
-        vals = np.concatenate([h.ravel(), g, [ll, float(n)]])
-        yield pd.DataFrame({"i": idx.astype("int32"), "v": vals})
+            y_sum += float(y.sum())
+        vals = np.concatenate([h.ravel(), meat.ravel(), g, [ll, float(n), y_sum]])
+        yield pd.DataFrame({"i": np.arange(len(vals), dtype="int32"), "v": vals})
 
     sums = (df.mapInPandas(partial, "i int, v double").groupBy("i").agg(F.sum("v").alias("v"))
             .collect())
-    flat = np.zeros(k * k + k + 2)
+    flat = np.zeros(2 * k * k + k + 3)
     for r in sums:
         flat[r["i"]] = r["v"]
-    return flat[:k * k].reshape(k, k), flat[k * k:k * k + k], flat[-2], int(round(flat[-1]))
+    kk = k * k
+    return _Pass(flat[:kk].reshape(k, k), flat[kk:2 * kk].reshape(k, k), flat[2 * kk:2 * kk + k],
+                 float(flat[-3]), int(round(flat[-2])), float(flat[-1]))
+
+
+@dataclass
+class _Pass:
+    hessian: np.ndarray
+    meat: np.ndarray
+    gradient: np.ndarray
+    loglik: float
+    n: int
+    y_sum: float
 
 
 def fit_logistic(df: DataFrame, label: str, numeric: Sequence[str] = (),
@@ -147,26 +166,27 @@ def fit_logistic(df: DataFrame, label: str, numeric: Sequence[str] = (),
         it = 0
         ll_old = None
         for it in range(1, max_iter + 1):
-            h, g, ll, n = _accumulate(data, label, numeric, coded, beta, "newton")
-            step = np.linalg.lstsq(h, g, rcond=None)[0]
-            beta = beta + step
-            if ll_old is not None and abs(ll - ll_old) < tol * (abs(ll) + 1.0):
+            cur = _accumulate(data, label, numeric, coded, beta)
+            beta = beta + np.linalg.lstsq(cur.hessian, cur.gradient, rcond=None)[0]
+            if ll_old is not None and abs(cur.loglik - ll_old) < tol * (abs(cur.loglik) + 1.0):
                 converged = True
                 break
-            ll_old = ll
-        h, g, ll, n = _accumulate(data, label, numeric, coded, beta, "newton")
-        bread = np.linalg.pinv(h)
+            ll_old = cur.loglik
+        # final pass at the estimate: Hessian, meat and log-likelihood together
+        fin = _accumulate(data, label, numeric, coded, beta)
+        n = fin.n
+        bread = np.linalg.pinv(fin.hessian)
         if cov_type in ("HC0", "HC1"):
-            meat, _, _, _ = _accumulate(data, label, numeric, coded, beta, "meat")
-            cov = bread @ meat @ bread
+            cov = bread @ fin.meat @ bread
             if cov_type == "HC1" and n > k:
                 cov = cov * n / (n - k)
         else:
             cov = bread
         se = np.sqrt(np.clip(np.diag(cov), 0.0, None))
-        ybar = data.agg(F.avg(label)).first()[0] or 0.0
+        ybar = fin.y_sum / n if n else 0.0
         null_ll = (n * (ybar * math.log(ybar) + (1 - ybar) * math.log(1 - ybar))
                    if 0.0 < ybar < 1.0 else 0.0)
-        return LogitFit(terms, beta, se, int(n), float(ll), float(null_ll), it, converged, cov_type)
+        return LogitFit(terms, beta, se, int(n), fin.loglik, float(null_ll), it, converged,
+                        cov_type)
     finally:
         data.unpersist()

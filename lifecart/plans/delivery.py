@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -198,10 +199,15 @@ def logit_model(spark: SparkSession, sample: DataFrame) -> DataFrame:
 
 def statistics_summary(spark: SparkSession, sample: DataFrame) -> DataFrame:
     """Long metric table: core comparison, chi-square, rank-sum, logit and a conclusion."""
-    core = core_comparison(sample).first().asDict()
-    chi = chi_square_stats(sample)
-    mw = rank_sum_stats(sample)
-    fit = logit_fit(sample)
+    # four summaries read the sample: build it once
+    sample = sample.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        core = core_comparison(sample).first().asDict()
+        chi = chi_square_stats(sample)
+        mw = rank_sum_stats(sample)
+        fit = logit_fit(sample)
+    finally:
+        sample.unpersist()
     d = {r["term"]: r for r in fit.rows()}["is_delayed"]
     rows = [(k, core[k]) for k in ("on_time_orders", "delayed_orders", "delay_rate_pct",
                                    "on_time_avg_score", "delayed_avg_score", "score_diff",

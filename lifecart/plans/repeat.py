@@ -9,6 +9,7 @@ models use the distributed IRLS operator.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -174,16 +175,23 @@ def _varying(df: DataFrame, columns) -> list[str]:
 def driver_models(features: DataFrame, cov_type: str = "HC1"):
     """Fit the purchase-time model on all mature first orders and the experience model on
     those with known delivery and review; constant candidate terms are dropped first."""
-    data = features.withColumn("is_delayed", F.col("is_delayed_filled"))
-    purchase = _varying(data, list(PURCHASE_TERMS))
-    exp_sample = data.where((F.col("delivery_status_missing") == 0) & (F.col("review_missing") == 0))
-    experience = _varying(exp_sample, list(EXPERIENCE_TERMS))
-    return {
-        "purchase_time": (fit_logistic(data, "repeat_90d", purchase, list(CONTROLS), cov_type),
-                          purchase),
-        "first_order_experience": (fit_logistic(exp_sample, "repeat_90d", purchase + experience,
-                                                list(CONTROLS), cov_type), purchase + experience),
-    }
+    # the feature frame feeds four passes (two term checks, two model inputs): build it once
+    data = features.withColumn("is_delayed", F.col("is_delayed_filled")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        purchase = _varying(data, list(PURCHASE_TERMS))
+        exp_sample = data.where((F.col("delivery_status_missing") == 0)
+                                & (F.col("review_missing") == 0))
+        experience = _varying(exp_sample, list(EXPERIENCE_TERMS))
+        return {
+            "purchase_time": (fit_logistic(data, "repeat_90d", purchase, list(CONTROLS), cov_type),
+                              purchase),
+            "first_order_experience": (fit_logistic(exp_sample, "repeat_90d", purchase + experience,
+                                                    list(CONTROLS), cov_type),
+                                       purchase + experience),
+        }
+    finally:
+        data.unpersist()
 
 
 def driver_summary(spark: SparkSession, models) -> DataFrame:
