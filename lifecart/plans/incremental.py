@@ -1,12 +1,13 @@
 """Incremental upsert of order-grain delivery facts.
 
 The target is a parquet table stored as numbered versions
-(``<target>/v000001``, ...).  A merge computes the facts of the current
+(``<target>/v000001``, ...) with a commit log (``<target>/_commits``) that
+records each finished version.  A merge computes the facts of the current
 source, keeps target rows whose order_id is absent from the source (no
 deletes), replaces changed rows and inserts new ones, and writes the result
 as the next version.  Re-running on unchanged input finds no changed row and
 writes nothing, so the job is idempotent; a half-written version is never
-read because a version becomes current only once its success marker exists.
+read because a version becomes current only once its commit row exists.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifecart.functions.columns import day_diff, delayed_flag
+from lifecart.sources.tables import read_parquet_if_present
 
 FACT_COLUMNS = ("order_id", "customer_unique_id", "order_status", "purchase_date", "delivery_days",
                 "delay_days", "is_delayed")
@@ -33,29 +35,25 @@ def order_facts(orders: DataFrame, customers: DataFrame) -> DataFrame:
         .alias("is_delayed"))
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+def _commit_log(target: str) -> str:
+    return os.path.join(target, "_commits")
 
 
-def versions(spark: SparkSession, target: str) -> list[str]:
-    """Committed versions of a versioned table, oldest first."""
-    fs, p, jvm = _fs(spark, target)
-    if not fs.exists(p):
+def versions(spark: SparkSession, target: str) -> list[int]:
+    """Committed version numbers of a versioned table, oldest first."""
+    log = read_parquet_if_present(spark, _commit_log(target))
+    if log is None:
         return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                st.getPath().toString() + "/_SUCCESS")):
-            out.append(name)
-    return sorted(out)
+    return [r["version"] for r in log.select("version").distinct().orderBy("version").collect()]
+
+
+def _version_path(target: str, version: int) -> str:
+    return os.path.join(target, f"v{version:06d}")
 
 
 def current_version(spark: SparkSession, target: str) -> str | None:
     v = versions(spark, target)
-    return os.path.join(target, v[-1]) if v else None
+    return _version_path(target, v[-1]) if v else None
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame | None:
@@ -63,10 +61,19 @@ def read_current(spark: SparkSession, target: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
-def _next_version_path(spark: SparkSession, target: str, version: int | None = None) -> str:
+def commit_version(spark: SparkSession, df: DataFrame, target: str, version: int | None) -> str:
+    """Write ``df`` as a new version, then record it in the commit log.
+
+    A version is visible only once its commit row exists, so a write that
+    fails half-way is never read; re-writing the same version number (a
+    replayed stream batch) overwrites its folder and commits it again.
+    """
     v = versions(spark, target)
-    n = version if version is not None else (int(v[-1][1:]) + 1 if v else 1)
-    return os.path.join(target, f"v{n:06d}")
+    n = version if version is not None else (v[-1] + 1 if v else 1)
+    out = _version_path(target, n)
+    df.write.mode("overwrite").parquet(out)
+    spark.createDataFrame([(n,)], "version int").write.mode("append").parquet(_commit_log(target))
+    return out
 
 
 def changed_rows(source: DataFrame, target: DataFrame, key: str = "order_id") -> DataFrame:
@@ -88,16 +95,12 @@ def merge_into(spark: SparkSession, updates: DataFrame, target: str, key: str =
     """
     current = read_current(spark, target)
     if current is None:
-        out = _next_version_path(spark, target, version)
-        updates.write.mode("overwrite").parquet(out)
-        return out
+        return commit_version(spark, updates, target, version)
     delta = changed_rows(updates, current, key)
     if delta.limit(1).count() == 0:
         return None
     kept = current.join(delta.select(key), key, "left_anti")
-    out = _next_version_path(spark, target, version)
-    kept.unionByName(delta).write.mode("overwrite").parquet(out)
-    return out
+    return commit_version(spark, kept.unionByName(delta), target, version)
 
 
 def incremental_merge(spark: SparkSession, orders: DataFrame, customers: DataFrame,

@@ -60,13 +60,18 @@ def write_private(df: DataFrame, name: str) -> DataFrame:
 def write_public(df: DataFrame, name: str, order_by: list[str] | None = None) -> DataFrame:
     """Write an aggregate table as one ordered CSV file with header to the public folder.
 
-    Public tables are small aggregates (bounded by the number of groups), so a
-    single ordered file is cheap.  Refuses tables with identifier columns.
+    The aggregate is computed once: it is written as parquet under the
+    ``tables`` folder, the CSV is made from that copy, and the copy is returned
+    (typed, lineage cut).  Public tables are small aggregates (bounded by the
+    number of groups), so a single ordered CSV file is cheap.  Refuses tables
+    with identifier columns.
     """
     ids = id_columns(df)
     if ids:
         raise ValueError(f"public output {name!r} carries identifier columns {ids}")
-    path = output_path(df.sparkSession, "public", name)
-    ordered = df.orderBy(*order_by) if order_by else df
-    ordered.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
-    return df
+    spark = df.sparkSession
+    written = write_table(df, output_path(spark, "tables", name))
+    ordered = written.orderBy(*order_by) if order_by else written
+    ordered.coalesce(1).write.mode("overwrite").option("header", True).csv(
+        output_path(spark, "public", name))
+    return written

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,12 +26,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """Read a parquet path, or None when nothing is stored there (works for any store
+    Spark can read; only the footers are touched until an action runs)."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def _path_exists(spark: SparkSession, path: str) -> bool:
-    """Existence check through Hadoop's file system, so it works for any cluster store."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    return read_parquet_if_present(spark, path) is not None
 
 
 def _stored_schema(spark: SparkSession, path: str) -> StructType:

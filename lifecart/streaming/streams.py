@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifecart.plans.experiment import hash_bucket
-from lifecart.plans.incremental import merge_into, read_current
+from lifecart.plans.incremental import commit_version, merge_into, read_current
 from lifecart.sources.schemas import SCHEMAS
 
 
@@ -76,7 +76,7 @@ def review_daily_stream(spark: SparkSession, source: str, target: str, checkpoin
                   F.count_if(F.col("review_score") <= 2).alias("low_score_rows")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(target, f"v{batch_id + 1:06d}"))
+        commit_version(spark, batch, target, batch_id + 1)
 
     _run(daily.writeStream.outputMode("complete").foreachBatch(write), checkpoint,
          stop_after_batches=stop_after_batches)
