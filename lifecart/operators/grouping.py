@@ -1,5 +1,5 @@
-"""Grouping operators: winner per group, share of total, nearest-rank quantiles,
-multiplicity histograms, rare-value folding and dimension unpivot.
+"""Grouping operators: winner per group, share of total, multiplicity histograms,
+rare-value folding and dimension unpivot.
 
 All of them are expressed with built-in aggregates and windows so that
 Catalyst plans them: winners use ``row_number() == 1``, which Spark turns into
@@ -14,10 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Large negative sentinel that sorts below every real measure (ranks nulls first).
-_NULL_FIRST_SENTINEL = -9.0e17
-
-
 def winner_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep the first row of each key group under a total order (deterministic tie-breaks
     are the caller's duty: the last order column should make the order total)."""
@@ -43,22 +39,6 @@ def share_of_total(df: DataFrame, count_col: str, out: str = "share_pct", digits
     return joined.withColumn(out, pct(F.col(count_col), F.col("_total"), digits)).drop("_total")
 
 
-def nearest_rank(column: str, q: float, nulls_first: bool = True) -> Column:
-    """Aggregate: nearest-rank percentile of ``column`` (value at position ceil(q*n) of the
-    ascending order), via Spark's exact ``percentile_disc``.
-
-    With ``nulls_first`` the n rows include nulls, which sort before every
-    value; the result is null when that position holds a null.  Real measures
-    (days, money) lie above the sentinel.  Result is DOUBLE; cast back to the
-    measure's type.
-    """
-    v = f"CAST(`{column}` AS DOUBLE)"
-    if nulls_first:
-        v = f"coalesce({v}, CAST({_NULL_FIRST_SENTINEL!r} AS DOUBLE))"
-    p = F.expr(f"percentile_disc({float(q)!r}) WITHIN GROUP (ORDER BY {v})")
-    return F.when(p == F.lit(_NULL_FIRST_SENTINEL), F.lit(None).cast("double")).otherwise(p)
-
-
 def multiplicity_histogram(df: DataFrame, key: str) -> DataFrame:
     """(rows_per_key, key_count): how many keys occur exactly k times."""
     return (df.groupBy(key).agg(F.count(F.lit(1)).alias("rows_per_order"))

@@ -2,8 +2,9 @@
 
 The first order and the second purchase date are per-person aggregates (no
 per-person window, so a person with very many orders is pre-reduced on every
-partition).  Feature engineering is column arithmetic; medians and quartile
-edges are single global aggregates broadcast back as one row.  The driver
+partition).  Feature engineering is column arithmetic; quartile edges and the
+median gap come from exact histogram selection, and the global figures are
+broadcast back as one row.  The driver
 models use the distributed IRLS operator.
 """
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lifecart.functions.columns import exact_ratio, pct
 from lifecart.operators.glm import fit_logistic
+from lifecart.operators.quantiles import interpolated_percentiles
 from lifecart.operators.grouping import fold_rare, unpivot_dimensions, winner_per_group
 
 SAMPLE_COLUMNS = ("customer_unique_id", "first_order_id", "first_purchase_datetime",
@@ -81,9 +83,13 @@ def repeat_features(frame: DataFrame, min_category_persons: int = 500) -> DataFr
         "*", pay.alias("payment_filled"),
         F.log2(pay + 1).alias("log2_payment_amount"),
         share.alias("_freight_share"))
-    stats = base.agg(F.median("_freight_share").alias("_median_share"),
-                     F.percentile("payment_filled", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-                     .alias("_q"))
+    # payment quartiles by exact histogram selection over cents; the freight-share median
+    # is a ratio of amounts (not a fixed-scale number) and uses Spark's exact median
+    paid = frame.select(F.greatest(F.coalesce(F.col("payment_amount"), F.lit(0)), F.lit(0))
+                        .cast("decimal(20,2)").alias("paid"))
+    quartiles = interpolated_percentiles(paid, "paid", (0.25, 0.5, 0.75), 2)
+    stats = base.agg(F.median("_freight_share").alias("_median_share")).withColumn(
+        "_q", F.array(*[F.lit(x).cast("double") for x in quartiles]))
     b = base.crossJoin(F.broadcast(stats))
     pay_c = F.col("payment_filled")
     q = F.col("_q")
@@ -221,11 +227,13 @@ def odds_ratio_table(summary: DataFrame, model: str = "first_order_experience")
 
 
 def repeat_overview(frame: DataFrame, window_days: int = 90) -> DataFrame:
+    (median_gap,) = interpolated_percentiles(
+        frame.where(F.col("repeat_90d") == 1).select("days_to_second_purchase"),
+        "days_to_second_purchase", (0.5,))
     return frame.agg(
         F.count(F.lit(1)).alias("mature_customers"),
         F.sum("repeat_90d").cast("bigint").alias("repeat_customers"),
-        F.median(F.when(F.col("repeat_90d") == 1, F.col("days_to_second_purchase")))
-        .cast("double").alias("median_days_to_second"),
+        F.lit(median_gap).cast("double").alias("median_days_to_second"),
         F.max("analysis_date").alias("analysis_date"),
         F.max("first_purchase_date").alias("latest_first_purchase_date")).select(
         "mature_customers", F.coalesce("repeat_customers", F.lit(0)).alias("repeat_customers"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lifecart.functions.columns import mean_exact, pct
+from lifecart.operators.quantiles import interpolated_percentiles
 
 _DEC = "decimal(24,4)"
 
@@ -119,11 +120,12 @@ def one_time_vs_repeat(features: DataFrame) -> DataFrame:
 
 def payment_histogram(base: DataFrame, bins: int = 60) -> DataFrame:
     """60 equal-width bins of per-person total payment clipped at the interpolated p99."""
-    v = base.where(F.col("total_payment").isNotNull()).select(
-        F.col("total_payment").cast("double").alias("v"))
-    stats = v.agg(F.percentile("v", F.array(F.lit(0.2), F.lit(0.8), F.lit(0.99))).alias("p"),
-                  F.min("v").alias("lo")).select(
-        F.col("p")[0].alias("p20"), F.col("p")[1].alias("p80"), F.col("p")[2].alias("p99"), "lo")
+    paid = base.where(F.col("total_payment").isNotNull()).select("total_payment")
+    # exact interpolated percentiles by histogram selection; q = 0 is the minimum
+    p20, p80, p99, lo = interpolated_percentiles(paid, "total_payment", (0.2, 0.8, 0.99, 0.0), 2)
+    stats = base.sparkSession.createDataFrame([(p20, p80, p99, lo)],
+                                              "p20 double, p80 double, p99 double, lo double")
+    v = paid.select(F.col("total_payment").cast("double").alias("v"))
     width = (F.col("p99") - F.col("lo")) / bins
     clipped = v.crossJoin(F.broadcast(stats)).select(
         F.when(F.col("p99") <= F.col("lo"), F.lit(0)).otherwise(

@@ -1,9 +1,8 @@
 """RFM scores, value/lifecycle tiers, behaviour and experience labels, final segments.
 
-Thresholds are nearest-rank percentiles computed by one global aggregate
-(Spark's exact ``percentile_disc``; partial aggregation keeps a value->count
-map per partition, so memory follows the number of distinct values, not
-rows).  The resulting single row is broadcast to every task by a one-row
+Thresholds are exact nearest-rank percentiles found by histogram selection
+(see :mod:`lifecart.operators.quantiles`), so no task holds all values of a
+measure.  The resulting single row is broadcast to every task by a one-row
 cross join, so segmentation is a single narrow pass over the features.
 """
 
@@ -14,23 +13,36 @@ from pyspark.sql import functions as F
 
 from lifecart.functions.columns import (first_match, frequency_score, lifecycle_stage,
                                         monetary_score, recency_score, value_segment)
-from lifecart.operators.grouping import nearest_rank, share_of_total, unpivot_dimensions
+from lifecart.operators.grouping import share_of_total, unpivot_dimensions
+from lifecart.operators.quantiles import RankRequest, nearest_rank, values_at_ranks
 
 QUANTILES = (0.2, 0.4, 0.6, 0.8)
 
 
+THRESHOLD_SCHEMA = ("customer_count bigint, r_p20 int, r_p40 int, r_p60 int, r_p80 int, "
+                    "m_p20 decimal(20,2), m_p40 decimal(20,2), m_p60 decimal(20,2), "
+                    "m_p80 decimal(20,2), aov_p20 decimal(20,2), aov_p80 decimal(20,2)")
+
+
 def quantile_thresholds(base: DataFrame) -> DataFrame:
-    """One row of nearest-rank 20/40/60/80 percentiles (nulls first, n counts every person)."""
-    aggs = [F.count(F.lit(1)).alias("customer_count")]
+    """One row of nearest-rank 20/40/60/80 percentiles (nulls first, n counts every person).
+
+    The person count decides the ranks; the values at those ranks come from
+    exact histogram selection, so no task gathers all payment values.
+    """
+    n = base.count()
+    wanted = []
     for q in QUANTILES:
-        aggs.append(nearest_rank("recency_days", q).cast("int").alias(f"r_p{int(q * 100)}"))
+        wanted.append(RankRequest(f"r_p{int(q * 100)}", "recency_days", nearest_rank(q, n)))
     for q in QUANTILES:
-        aggs.append(nearest_rank("total_payment", q).cast("decimal(20,2)")
-                    .alias(f"m_p{int(q * 100)}"))
+        wanted.append(RankRequest(f"m_p{int(q * 100)}", "total_payment", nearest_rank(q, n), 2))
     for q in (0.2, 0.8):
-        aggs.append(nearest_rank("average_order_value", q).cast("decimal(20,2)")
-                    .alias(f"aov_p{int(q * 100)}"))
-    return base.agg(*aggs)
+        wanted.append(RankRequest(f"aov_p{int(q * 100)}", "average_order_value",
+                                  nearest_rank(q, n), 2))
+    count, values = values_at_ranks(base, wanted)
+    names = [w.name for w in wanted]
+    return base.sparkSession.createDataFrame([(count, *[values[k] for k in names])],
+                                             THRESHOLD_SCHEMA)
 
 
 def _with_thresholds(features: DataFrame, thresholds: DataFrame) -> DataFrame:
