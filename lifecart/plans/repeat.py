@@ -11,7 +11,7 @@ models use the distributed IRLS operator.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lifecart.functions.columns import exact_ratio, pct
@@ -36,10 +36,15 @@ def first_orders(person_orders: DataFrame, dates: DataFrame) -> DataFrame:
         "customer_unique_id", F.col("order_id").alias("first_order_id"),
         F.col("order_purchase_timestamp").alias("first_purchase_datetime"),
         F.col("purchase_date").alias("first_purchase_date"))
-    second = (po.join(first.select("customer_unique_id", "first_purchase_date"), "customer_unique_id")
-              .where(F.col("purchase_date") > F.col("first_purchase_date"))
+    # pre-aggregate to one row per (person, purchase day), so a person with a huge number of
+    # orders contributes at most one row per calendar day to the per-person step
+    daily = po.groupBy("customer_unique_id", "purchase_date").agg(
+        F.min("order_purchase_timestamp").alias("_day_first"))
+    second = (daily.withColumn("_first_date", F.min("purchase_date").over(
+                  Window.partitionBy("customer_unique_id")))
+              .where(F.col("purchase_date") > F.col("_first_date"))
               .groupBy("customer_unique_id")
-              .agg(F.min("order_purchase_timestamp").alias("second_purchase_datetime")))
+              .agg(F.min("_day_first").alias("second_purchase_datetime")))
     return (first.join(second, "customer_unique_id", "left")
             .crossJoin(F.broadcast(dates.select("analysis_date"))))
 
