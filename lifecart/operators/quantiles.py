@@ -116,6 +116,19 @@ def values_at_ranks(df: DataFrame, requests: Sequence[RankRequest],
         data.unpersist()
 
 
+def nearest_rank_values(df: DataFrame, specs: Sequence[tuple[str, str, float, int]],
+                        max_buckets: int = 4096) -> tuple[int, dict[str, object]]:
+    """Nearest-rank percentiles: for each (name, column, q, scale) the value at position
+    ceil(q * n) of the ascending order with nulls first, n counting every row."""
+    data, keys, stats = _prepare(df, [(c, s) for _, c, _, s in specs])
+    try:
+        n = int(stats["n"])
+        wanted = [RankRequest(name, c, nearest_rank(q, n), s) for name, c, q, s in specs]
+        return n, _select(data, keys, stats, wanted, max_buckets)
+    finally:
+        data.unpersist()
+
+
 def interpolated_percentiles(df: DataFrame, column: str, qs: Sequence[float], scale: int = 0,
                              max_buckets: int = 4096) -> list[float | None]:
     """Percentiles of the non-null values with linear interpolation between neighbouring

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lifecart.functions.columns import (first_match, frequency_score, lifecycle_stage,
                                         monetary_score, recency_score, value_segment)
 from lifecart.operators.grouping import share_of_total, unpivot_dimensions
-from lifecart.operators.quantiles import RankRequest, nearest_rank, values_at_ranks
+from lifecart.operators.quantiles import nearest_rank_values
 
 QUANTILES = (0.2, 0.4, 0.6, 0.8)
 
@@ -27,21 +27,14 @@ THRESHOLD_SCHEMA = ("customer_count bigint, r_p20 int, r_p40 int, r_p60 int, r_p
 def quantile_thresholds(base: DataFrame) -> DataFrame:
     """One row of nearest-rank 20/40/60/80 percentiles (nulls first, n counts every person).
 
-    The person count decides the ranks; the values at those ranks come from
-    exact histogram selection, so no task gathers all payment values.
+    The values at the ranks come from exact histogram selection, so no task
+    gathers all payment values.
     """
-    n = base.count()
-    wanted = []
-    for q in QUANTILES:
-        wanted.append(RankRequest(f"r_p{int(q * 100)}", "recency_days", nearest_rank(q, n)))
-    for q in QUANTILES:
-        wanted.append(RankRequest(f"m_p{int(q * 100)}", "total_payment", nearest_rank(q, n), 2))
-    for q in (0.2, 0.8):
-        wanted.append(RankRequest(f"aov_p{int(q * 100)}", "average_order_value",
-                                  nearest_rank(q, n), 2))
-    count, values = values_at_ranks(base, wanted)
-    names = [w.name for w in wanted]
-    return base.sparkSession.createDataFrame([(count, *[values[k] for k in names])],
+    specs = ([(f"r_p{int(q * 100)}", "recency_days", q, 0) for q in QUANTILES]
+             + [(f"m_p{int(q * 100)}", "total_payment", q, 2) for q in QUANTILES]
+             + [(f"aov_p{int(q * 100)}", "average_order_value", q, 2) for q in (0.2, 0.8)])
+    count, values = nearest_rank_values(base, specs)
+    return base.sparkSession.createDataFrame([(count, *[values[name] for name, *_ in specs])],
                                              THRESHOLD_SCHEMA)
 
 
