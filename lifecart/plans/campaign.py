@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lifecart.functions.columns import first_match, lookup, pct, position_in
 from lifecart.operators.grouping import winner_per_group
+from lifecart.plans.shop_sql import with_shop_views
 
 # Campaign reasons in priority order (first true rule wins).
 REASONS = ("SERVICE_RECOVERY", "WINBACK_HIGH_VALUE", "SECOND_PURCHASE", "RETAIN_AT_RISK",
@@ -100,3 +101,20 @@ def campaign_checks(targets: DataFrame, features: DataFrame) -> DataFrame:
     a = targets.agg(F.count(F.lit(1)).alias("rows"),
                     F.countDistinct("customer_unique_id").alias("persons"))
     return a.crossJoin(ghosts.agg(F.count(F.lit(1)).alias("ghosts")))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB-dialect statements over views named like the raw tables, written apart from
+# the Spark plans above; the tests run both on the same tables and compare.
+CAMPAIGN_TARGETS_SQL = with_shop_views("""
+SELECT customer_unique_id, reason_code,
+       CASE WHEN reason_code = 'VIP_ENGAGE' THEN 'medium_high' WHEN reason_code = 'CATEGORY_PROMO' THEN 'medium'
+            ELSE 'high' END AS campaign_priority, order_count, total_payment, average_order_value, recency_days
+FROM (SELECT *, CASE
+        WHEN experience_segment = 'service_recovery_needed' THEN 'SERVICE_RECOVERY'
+        WHEN value_segment = 'high_value' AND lifecycle_stage = 'churned' THEN 'WINBACK_HIGH_VALUE'
+        WHEN order_count = 1 AND recency_days BETWEEN 14 AND 180 THEN 'SECOND_PURCHASE'
+        WHEN value_segment = 'high_value' AND lifecycle_stage = 'at_risk' THEN 'RETAIN_AT_RISK'
+        WHEN value_segment = 'high_value' AND lifecycle_stage IN ('new_customer', 'active_customer') THEN 'VIP_ENGAGE'
+        WHEN behavior_segment = 'category_focused' THEN 'CATEGORY_PROMO' END AS reason_code
+      FROM final_segments) WHERE reason_code IS NOT NULL""")

@@ -41,3 +41,24 @@ def translate_categories(products: DataFrame, translation: DataFrame) -> DataFra
         t, "product_category_name", "left").select(
         "product_id", "product_category_name", "category_english",
         F.when(F.col("category_english").isNotNull(), 1).otherwise(0).alias("translated"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB-dialect statements over views named like the raw tables, written apart from
+# the Spark plans above; the tests run both on the same tables and compare.
+GEOLOCATION_ZIP_CENTROIDS_SQL = """
+WITH g AS (SELECT DISTINCT * FROM geolocation WHERE geolocation_lat IS NOT NULL AND geolocation_lng IS NOT NULL),
+st AS (SELECT geolocation_zip_code_prefix AS z, geolocation_state AS s, COUNT(*) AS n FROM g
+       WHERE geolocation_state IS NOT NULL GROUP BY 1, 2),
+ci AS (SELECT geolocation_zip_code_prefix AS z, lower(trim(geolocation_city)) AS c, COUNT(*) AS n FROM g
+       WHERE geolocation_city IS NOT NULL GROUP BY 1, 2)
+SELECT geolocation_zip_code_prefix AS zip_code_prefix, COUNT(*) AS readings, AVG(geolocation_lat) AS lat,
+       AVG(geolocation_lng) AS lng,
+       (SELECT s FROM st WHERE st.z = g.geolocation_zip_code_prefix ORDER BY n DESC, s LIMIT 1) AS state,
+       (SELECT c FROM ci WHERE ci.z = g.geolocation_zip_code_prefix ORDER BY n DESC, c LIMIT 1) AS city
+FROM g GROUP BY geolocation_zip_code_prefix"""
+
+CATEGORY_NAME_TRANSLATION_SQL = """
+SELECT p.product_id, p.product_category_name, t.product_category_name_english AS category_english,
+       CASE WHEN t.product_category_name_english IS NOT NULL THEN 1 ELSE 0 END AS translated
+FROM products p LEFT JOIN category_translation t ON p.product_category_name = t.product_category_name"""

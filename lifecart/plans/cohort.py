@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lifecart.functions.columns import exact_ratio, pct
+from lifecart.plans.shop_sql import with_shop_views
 
 
 def _months_between(later, earlier):
@@ -123,3 +124,23 @@ def cohort_reconciliation(cohort: DataFrame, person_orders: DataFrame, dates: Da
     return row.select(F.inline(checks)).select(
         "check_name", F.col("observed").cast("bigint"), F.col("expected").cast("bigint"),
         (F.col("observed") == F.col("expected")).alias("pass"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB-dialect statements over views named like the raw tables, written apart from
+# the Spark plans above; the tests run both on the same tables and compare.
+COHORT_RETENTION_SQL = with_shop_views("SELECT * FROM cohort")
+
+MATURE_RETENTION_SQL = with_shop_views("""
+SELECT month_index, COUNT(*) AS mature_cohorts,
+       CASE WHEN month_index = 1 THEN ROUND(100.0 * SUM(retained_customers) / SUM(cohort_size), 2)
+            ELSE ROUND(100.0 * AVG(retention_rate), 2) END AS retention_pct,
+       CASE WHEN month_index = 1 THEN 'weighted_customer_rate' ELSE 'simple_cohort_average' END
+         AS aggregation_method,
+       MIN(cohort_month) AS earliest_cohort, MAX(cohort_month) AS latest_cohort
+FROM cohort WHERE month_index BETWEEN 1 AND 3 GROUP BY month_index""")
+
+M1_TREND_SQL = with_shop_views("""
+SELECT strftime(cohort_month, '%Y-%m') AS cohort_month, cohort_size,
+       ROUND(100 * retention_rate, 2) AS m1_pct
+FROM cohort WHERE month_index = 1 AND cohort_size >= 100""")

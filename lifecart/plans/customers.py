@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lifecart.functions.columns import (day_diff, delayed_flag, exact_ratio, low_score_flag,
                                         mean_exact, money)
 from lifecart.operators.grouping import winner_per_group
+from lifecart.plans.shop_sql import with_shop_views
 
 
 def person_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -148,3 +149,18 @@ def customer_features(base: DataFrame, fav_cat: DataFrame, fav_pay: DataFrame,
                   "customer_unique_id", "left")
             .join(experience, "customer_unique_id", "left")
             .withColumnRenamed("latest_state", "customer_state"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB-dialect statements over views named like the raw tables, written apart from
+# the Spark plans above; the tests run both on the same tables and compare.
+CUSTOMER_BASE_FEATURES_SQL = with_shop_views("SELECT * FROM base")
+
+CUSTOMER_FAVORITE_CATEGORY_SQL = with_shop_views("""
+SELECT customer_unique_id, favorite_category, favorite_spend, ROUND(share, 4) AS top_category_share
+FROM fav_cat""")
+
+CUSTOMER_FAVORITE_PAYMENT_TYPE_SQL = with_shop_views("""
+SELECT customer_unique_id, favorite_payment_type, any_installments FROM fav_pay""")
+
+CUSTOMER_EXPERIENCE_PROFILE_SQL = with_shop_views("SELECT * FROM experience")

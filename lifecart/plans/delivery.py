@@ -18,6 +18,7 @@ from lifecart.functions.columns import (DELAY_BUCKETS, day_diff, delay_bucket, d
                                         low_score_flag, mean_exact, pct, position_in)
 from lifecart.functions.stats import chi_square_2x2, normal_two_sided_p
 from lifecart.operators.glm import Z_95, fit_logistic
+from lifecart.plans.shop_sql import with_shop_views
 
 
 def delivery_sample(orders: DataFrame, customers: DataFrame, item_agg: DataFrame,
@@ -251,3 +252,70 @@ def category_performance(order_mart: DataFrame) -> DataFrame:
         F.round(F.sum("payment_amount"), 2).cast("decimal(30,2)").alias("revenue"),
         mean_exact("review_score", 2).alias("avg_score"),
         pct(F.sum("is_delayed"), F.count("is_delayed")).alias("delay_rate_pct"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB-dialect statements over views named like the raw tables, written apart from
+# the Spark plans above; the tests run both on the same tables and compare.
+DELIVERY_SAMPLE_SQL = with_shop_views("""
+SELECT order_id, customer_unique_id, customer_state, main_category, delivery_days, delay_days,
+       is_delayed, delay_bucket, review_score, is_low_score, item_amount, is_high_value_customer
+FROM sample_b""")
+
+DELIVERY_CORE_COMPARISON_SQL = with_shop_views("""
+SELECT COUNT(*) FILTER (WHERE is_delayed = 0) AS on_time_orders,
+       COUNT(*) FILTER (WHERE is_delayed = 1) AS delayed_orders,
+       ROUND(100.0 * COUNT(*) FILTER (WHERE is_delayed = 1) / COUNT(*), 2) AS delay_rate_pct,
+       ROUND(AVG(review_score) FILTER (WHERE is_delayed = 0), 2) AS on_time_avg_score,
+       ROUND(AVG(review_score) FILTER (WHERE is_delayed = 1), 2) AS delayed_avg_score,
+       ROUND(AVG(review_score) FILTER (WHERE is_delayed = 0) - AVG(review_score) FILTER (WHERE is_delayed = 1), 2) AS score_diff,
+       ROUND(100.0 * (AVG(review_score) FILTER (WHERE is_delayed = 0) - AVG(review_score) FILTER (WHERE is_delayed = 1))
+             / AVG(review_score) FILTER (WHERE is_delayed = 0), 2) AS score_drop_pct,
+       ROUND(100.0 * COUNT(*) FILTER (WHERE is_delayed = 0 AND is_low_score = 1) / COUNT(*) FILTER (WHERE is_delayed = 0), 2) AS on_time_low_score_pct,
+       ROUND(100.0 * COUNT(*) FILTER (WHERE is_delayed = 1 AND is_low_score = 1) / COUNT(*) FILTER (WHERE is_delayed = 1), 2) AS delayed_low_score_pct
+FROM sample_b""")
+
+DELIVERY_BY_BUCKET_SQL = with_shop_views("""
+SELECT delay_bucket,
+       CAST(list_position(['on_time', 'delay_1_3', 'delay_4_7', 'delay_8_14', 'delay_15_plus'], delay_bucket) AS INTEGER) AS bucket_rank,
+       COUNT(*) AS order_count, ROUND(AVG(review_score), 2) AS avg_score,
+       ROUND(100.0 * SUM(is_low_score) / COUNT(*), 2) AS low_score_pct
+FROM sample_b GROUP BY delay_bucket""")
+
+DELIVERY_BY_STATE_SQL = with_shop_views("""
+SELECT customer_state, COUNT(*) AS order_count, SUM(is_delayed) AS delayed_orders,
+       ROUND(100.0 * SUM(is_delayed) / COUNT(*), 2) AS delay_rate_pct, ROUND(AVG(review_score), 2) AS avg_score
+FROM sample_b GROUP BY customer_state HAVING COUNT(*) >= 100""")
+
+DELIVERY_BY_CATEGORY_SQL = with_shop_views("""
+SELECT main_category, COUNT(*) AS order_count, SUM(is_delayed) AS delayed_orders,
+       ROUND(100.0 * SUM(is_delayed) / COUNT(*), 2) AS delay_rate_pct, ROUND(AVG(review_score), 2) AS avg_score
+FROM sample_b WHERE main_category IS NOT NULL GROUP BY main_category HAVING COUNT(*) >= 100""")
+
+DELIVERY_CONTINGENCY_SQL = with_shop_views("""
+SELECT is_delayed, COUNT(*) FILTER (WHERE is_low_score = 1) AS low_score_orders,
+       COUNT(*) FILTER (WHERE is_low_score = 0) AS normal_score_orders, COUNT(*) AS total
+FROM sample_b GROUP BY is_delayed""")
+
+DELIVERY_HIGH_VALUE_COMPARISON_SQL = with_shop_views("""
+SELECT is_high_value_customer, is_delayed, COUNT(*) AS order_count, ROUND(AVG(review_score), 2) AS avg_score
+FROM sample_b GROUP BY 1, 2""")
+
+DELIVERY_TWO_GRAIN_SQL = with_shop_views("""
+SELECT 'delay_bucket' AS grain, delay_bucket AS dim_value, COUNT(*) AS orders,
+       ROUND(100.0 * SUM(is_delayed) / COUNT(*), 2) AS delay_rate_pct, ROUND(AVG(review_score), 2) AS avg_score
+FROM sample_b GROUP BY delay_bucket
+UNION ALL
+SELECT 'state', customer_state, COUNT(*), ROUND(100.0 * SUM(is_delayed) / COUNT(*), 2), ROUND(AVG(review_score), 2)
+FROM sample_b GROUP BY customer_state""")
+
+CATEGORY_PERFORMANCE_SQL = with_shop_views("""
+SELECT ia.main_category, COUNT(*) AS delivered_orders, SUM(pa.payment_amount) AS revenue,
+       ROUND(AVG(ra.review_score), 2) AS avg_score,
+       ROUND(100.0 * SUM(CASE WHEN o.order_delivered_customer_date > o.order_estimated_delivery_date THEN 1 ELSE 0 END)
+             FILTER (WHERE o.order_delivered_customer_date IS NOT NULL AND o.order_estimated_delivery_date IS NOT NULL)
+             / NULLIF(COUNT(*) FILTER (WHERE o.order_delivered_customer_date IS NOT NULL
+                                        AND o.order_estimated_delivery_date IS NOT NULL), 0), 2) AS delay_rate_pct
+FROM shop_orders o JOIN item_agg ia ON o.order_id = ia.order_id
+LEFT JOIN payment_agg pa ON o.order_id = pa.order_id LEFT JOIN review_agg ra ON o.order_id = ra.order_id
+WHERE o.order_status = 'delivered' AND ia.main_category IS NOT NULL GROUP BY ia.main_category""")

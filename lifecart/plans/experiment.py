@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lifecart.functions.columns import exact_ratio, mean_exact, pct
 from lifecart.functions.stats import chi2_1dof_sf, normal_ppf, normal_two_sided_p
+from lifecart.plans.shop_sql import with_shop_views
 
 
 def hash_bucket(c, buckets: int = 100):
@@ -172,3 +173,19 @@ def log_rank_test(spark: SparkSession, firsts: DataFrame, arms: DataFrame) -> Da
         "expected_control double, chi_square double, p_value double")
     return sizes.select(F.col("n1").alias("persons_treatment"),
                         F.col("n0").alias("persons_control")).crossJoin(row)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB-dialect statements over views named like the raw tables, written apart from
+# the Spark plans above; the tests run both on the same tables and compare.
+KAPLAN_MEIER_SECOND_PURCHASE_SQL = with_shop_views("""
+, obs AS (
+  SELECT CASE WHEN second_purchase_datetime IS NOT NULL THEN gap
+              ELSE date_diff('day', first_purchase_date, analysis_date) END AS time,
+         CASE WHEN second_purchase_datetime IS NOT NULL THEN 1 ELSE 0 END AS event
+  FROM first_sample),
+per AS (SELECT time, COUNT(*) AS n, SUM(event) AS events FROM obs GROUP BY time),
+risk AS (SELECT time, events, SUM(n) OVER (ORDER BY time DESC) AS at_risk FROM per)
+SELECT CAST(time AS INTEGER) AS t, at_risk, events,
+       EXP(SUM(LN(1 - events / at_risk)) OVER (ORDER BY time)) AS survival
+FROM risk WHERE events > 0""")

@@ -108,3 +108,15 @@ def incremental_merge(spark: SparkSession, orders: DataFrame, customers: DataFra
     """Merge the current order facts into ``target`` and return the target's current rows."""
     merge_into(spark, order_facts(orders, customers), target)
     return read_current(spark, target)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB-dialect statements over views named like the raw tables, written apart from
+# the Spark plans above; the tests run both on the same tables and compare.
+INCREMENTAL_ORDER_MART_MERGE_SQL = """
+SELECT o.order_id, c.customer_unique_id, o.order_status, CAST(o.order_purchase_timestamp AS DATE) AS purchase_date,
+       date_diff('day', CAST(o.order_purchase_timestamp AS DATE), CAST(o.order_delivered_customer_date AS DATE)) AS delivery_days,
+       date_diff('day', CAST(o.order_estimated_delivery_date AS DATE), CAST(o.order_delivered_customer_date AS DATE)) AS delay_days,
+       CASE WHEN o.order_delivered_customer_date IS NULL OR o.order_estimated_delivery_date IS NULL THEN NULL
+            WHEN o.order_delivered_customer_date > o.order_estimated_delivery_date THEN 1 ELSE 0 END AS is_delayed
+FROM shop_orders o LEFT JOIN customers c ON o.customer_id = c.customer_id"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lifecart.functions.columns import day_diff, delayed_flag, has_text, low_score_flag, money
 from lifecart.operators.grouping import winner_per_group
+from lifecart.plans.shop_sql import with_shop_views
 
 # Column order that decides which raw row of a review_id survives de-duplication.
 REVIEW_ORDER_COLUMNS = ("review_creation_date", "order_id", "review_score", "review_comment_title",
@@ -184,3 +185,47 @@ def monthly_delivered_revenue(orders: DataFrame, payment_agg: DataFrame) -> Data
             .groupBy("purchase_month").agg(
                 F.count(F.lit(1)).alias("delivered_orders"),
                 F.round(F.sum("payment_amount"), 2).cast("decimal(30,2)").alias("revenue")))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB-dialect statements over views named like the raw tables, written apart from
+# the Spark plans above; the tests run both on the same tables and compare.
+ORDER_ITEM_AGG_SQL = with_shop_views("""
+SELECT order_id, item_count, distinct_product_count, seller_count, product_category_count,
+       goods_amount, freight_amount, item_amount, main_category FROM item_agg""")
+
+ORDER_PAYMENT_AGG_SQL = with_shop_views("""
+SELECT order_id, payment_amount, payment_record_count, payment_type_count, main_payment_type,
+       max_installments FROM payment_agg""")
+
+ORDER_REVIEW_AGG_SQL = with_shop_views("""
+SELECT order_id, review_count, review_score, has_review_comment, review_response_days FROM review_agg""")
+
+REVIEW_DEDUP_LOAD_SQL = with_shop_views("SELECT * FROM reviews")
+
+ANALYSIS_DATE_SQL = with_shop_views("SELECT last_purchase_date, analysis_date, last_full_month FROM dates")
+
+ORDER_DELIVERY_METRICS_SQL = with_shop_views("""
+SELECT o.order_id, c.customer_unique_id, c.customer_state, o.order_status,
+       CAST(o.order_purchase_timestamp AS DATE) AS purchase_date,
+       strftime(o.order_purchase_timestamp, '%Y-%m') AS purchase_month,
+       date_diff('day', CAST(o.order_purchase_timestamp AS DATE), CAST(o.order_delivered_customer_date AS DATE)) AS delivery_days,
+       date_diff('day', CAST(o.order_purchase_timestamp AS DATE), CAST(o.order_estimated_delivery_date AS DATE)) AS estimated_delivery_days,
+       date_diff('day', CAST(o.order_estimated_delivery_date AS DATE), CAST(o.order_delivered_customer_date AS DATE)) AS delay_days,
+       CASE WHEN o.order_delivered_customer_date IS NULL OR o.order_estimated_delivery_date IS NULL THEN NULL
+            WHEN o.order_delivered_customer_date > o.order_estimated_delivery_date THEN 1 ELSE 0 END AS is_delayed,
+       ra.review_score,
+       CASE WHEN ra.review_score IS NULL THEN NULL WHEN ra.review_score <= 2 THEN 1 ELSE 0 END AS is_low_score
+FROM shop_orders o LEFT JOIN customers c ON o.customer_id = c.customer_id
+LEFT JOIN review_agg ra ON o.order_id = ra.order_id""")
+
+ORDER_STATUS_COUNTS_SQL = with_shop_views("""
+SELECT order_status, COUNT(*) AS order_count,
+       CAST(ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, order_status ASC NULLS FIRST) AS INTEGER) AS rank
+FROM shop_orders GROUP BY order_status""")
+
+MONTHLY_DELIVERED_REVENUE_SQL = with_shop_views("""
+SELECT strftime(o.order_purchase_timestamp, '%Y-%m') AS purchase_month, COUNT(*) AS delivered_orders,
+       SUM(pa.payment_amount) AS revenue
+FROM shop_orders o LEFT JOIN payment_agg pa ON o.order_id = pa.order_id
+WHERE o.order_status = 'delivered' GROUP BY 1""")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lifecart.functions.columns import mean_exact, pct
 from lifecart.operators.quantiles import interpolated_percentiles
+from lifecart.plans.shop_sql import with_shop_views
 
 _DEC = "decimal(24,4)"
 
@@ -158,3 +159,19 @@ def approx_payment_quantiles(payments: DataFrame, qs=(0.25, 0.5, 0.75, 0.9, 0.99
     return g.select("payment_type", "n", F.posexplode("vals").alias("i", "value")).select(
         "payment_type", F.element_at(qarr, F.col("i") + 1).alias("q"),
         F.col("value").cast("double"), "n")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB-dialect statements over views named like the raw tables, written apart from
+# the Spark plans above; the tests run both on the same tables and compare.
+SEGMENT_SUMMARY_SQL = with_shop_views("""
+SELECT final_segment, value_segment, lifecycle_stage, COUNT(*) AS customer_count,
+       SUM(total_payment) AS total_payment, ROUND(AVG(average_order_value), 2) AS avg_aov
+FROM final_segments GROUP BY 1, 2, 3""")
+
+ONE_TIME_VS_REPEAT_SQL = with_shop_views("""
+SELECT CASE WHEN b.order_count >= 2 THEN 'repeat' ELSE 'one_time' END AS buyer_type, COUNT(*) AS customers,
+       ROUND(AVG(b.total_payment), 2) AS avg_total_payment, ROUND(AVG(b.average_order_value), 2) AS avg_order_value,
+       ROUND(AVG(x.average_review_score), 2) AS avg_review_score,
+       ROUND(AVG(x.average_delivery_days), 2) AS avg_delivery_days
+FROM base b LEFT JOIN experience x ON b.customer_unique_id = x.customer_unique_id GROUP BY 1""")

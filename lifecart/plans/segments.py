@@ -15,6 +15,7 @@ from lifecart.functions.columns import (first_match, frequency_score, lifecycle_
                                         monetary_score, recency_score, value_segment)
 from lifecart.operators.grouping import share_of_total, unpivot_dimensions
 from lifecart.operators.quantiles import nearest_rank_values
+from lifecart.plans.shop_sql import with_shop_views
 
 QUANTILES = (0.2, 0.4, 0.6, 0.8)
 
@@ -144,3 +145,33 @@ def segment_distribution(segments: DataFrame) -> DataFrame:
     long = unpivot_dimensions(segments, [(d, F.col(d)) for d in SEGMENT_DIMENSIONS], carry=[])
     counts = long.groupBy("dimension", "label").agg(F.count(F.lit(1)).alias("customer_count"))
     return share_of_total(counts, "customer_count", "share_pct", 2, partition=["dimension"])
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB-dialect statements over views named like the raw tables, written apart from
+# the Spark plans above; the tests run both on the same tables and compare.
+QUANTILE_THRESHOLDS_SQL = with_shop_views("SELECT * FROM thresholds")
+
+RFM_SCORES_SQL = with_shop_views("""
+SELECT customer_unique_id, rfm_score // 100 AS r_score, (rfm_score // 10) % 10 AS f_score,
+       rfm_score % 10 AS m_score, rfm_score FROM segments""")
+
+VALUE_LIFECYCLE_SEGMENTS_SQL = with_shop_views("""
+SELECT customer_unique_id, value_segment, lifecycle_stage FROM segments""")
+
+BEHAVIOR_SEGMENT_SQL = with_shop_views("SELECT customer_unique_id, behavior_segment FROM segments")
+
+EXPERIENCE_SEGMENT_SQL = with_shop_views("SELECT customer_unique_id, experience_segment FROM segments")
+
+CUSTOMER_SEGMENTS_SQL = with_shop_views("""
+SELECT customer_unique_id, value_segment, lifecycle_stage, behavior_segment, experience_segment,
+       rfm_score, final_segment FROM final_segments""")
+
+SEGMENT_DISTRIBUTION_SQL = with_shop_views("""
+SELECT dimension, label, COUNT(*) AS customer_count,
+       ROUND(100.0 * COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY dimension), 2) AS share_pct
+FROM (UNPIVOT (SELECT value_segment, lifecycle_stage, behavior_segment, experience_segment,
+                      final_segment FROM final_segments)
+      ON value_segment, lifecycle_stage, behavior_segment, experience_segment, final_segment
+      INTO NAME dimension VALUE label)
+GROUP BY dimension, label""")

@@ -118,3 +118,15 @@ def daily_enrolment(persons: DataFrame) -> DataFrame:
     return (persons.where(F.col("enrol_date").isNotNull())
             .groupBy("enrol_date", F.when(b < 50, "treatment").otherwise("control").alias("arm"))
             .agg(F.count(F.lit(1)).alias("enrolled")))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB-dialect statements over views named like the raw tables, written apart from
+# the Spark plans above; the tests run both on the same tables and compare.
+ORDER_STATUS_STREAM_LATEST_SQL = "SELECT * FROM shop_orders"
+
+REVIEW_STREAM_DAILY_SCORES_SQL = """
+SELECT CAST(review_creation_date AS DATE) AS review_date, COUNT(*) AS review_rows,
+       COUNT(review_score) AS scored_rows, ROUND(AVG(review_score), 4) AS avg_score,
+       COUNT(*) FILTER (WHERE review_score <= 2) AS low_score_rows
+FROM order_reviews WHERE review_creation_date IS NOT NULL GROUP BY 1"""
