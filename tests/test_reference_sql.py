@@ -3,6 +3,7 @@
 import pytest
 
 from lifecart import jobs
+from lifecart.plans import campaign
 from lifecart.plans import catalog
 from lifecart.plans import cohort
 from lifecart.plans import customers
@@ -52,6 +53,7 @@ REFERENCE_SQL = {
     "delivery_high_value_comparison": delivery.DELIVERY_HIGH_VALUE_COMPARISON_SQL,
     "delivery_two_grain": delivery.DELIVERY_TWO_GRAIN_SQL,
     "category_performance": delivery.CATEGORY_PERFORMANCE_SQL,
+    "campaign_targets": campaign.CAMPAIGN_TARGETS_SQL,
     "first_order_sample": repeat.FIRST_ORDER_SAMPLE_SQL,
     "repeat_overview": repeat.REPEAT_OVERVIEW_SQL,
     "kaplan_meier_second_purchase": experiment.KAPLAN_MEIER_SECOND_PURCHASE_SQL,
