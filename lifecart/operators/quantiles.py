@@ -155,3 +155,78 @@ def interpolated_percentiles(df: DataFrame, column: str, qs: Sequence[float], sc
         return out
     finally:
         data.unpersist()
+
+
+def _double_bucket(v, lo: float, width: float, max_buckets: int):
+    return F.least(F.floor((v - F.lit(lo)) / F.lit(width)), F.lit(max_buckets - 1)).cast("bigint")
+
+
+def double_percentiles(df: DataFrame, column: str, qs: Sequence[float],
+                       max_buckets: int = 4096) -> list[float | None]:
+    """Interpolated percentiles (Spark's ``percentile`` rule) of a double column's non-null
+    values, exact for any doubles.
+
+    Each pass buckets the current value range and also records every bucket's
+    smallest and largest value; the next pass keeps only the rows of the chosen
+    bucket (by repeating the earlier bucket tests, so rounding cannot move a row
+    between passes) and spreads them over that bucket's own [min, max].  A bucket
+    holding one distinct value ends the search; each pass shrinks the range by at
+    least ``max_buckets``.
+    """
+    data = df.select(F.col(column).cast("double").alias("_v")).where(
+        F.col("_v").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = data.agg(F.count(F.lit(1)).alias("m"), F.min("_v").alias("lo"),
+                         F.max("_v").alias("hi")).first()
+        m = int(stats["m"])
+        if m == 0:
+            return [None for _ in qs]
+        plan, ranks = [], {}
+        for i, q in enumerate(qs):
+            pos = float(q) * (m - 1)
+            lower, higher = math.floor(pos), math.ceil(pos)
+            ranks[f"{i}_lo"], ranks[f"{i}_hi"] = lower + 1, higher + 1
+            plan.append((pos, lower, higher))
+        found: dict[str, float] = {}
+        # pending: name -> (earlier bucket tests, range low, range high, rank left)
+        pending = {name: ([], float(stats["lo"]), float(stats["hi"]), r) for name, r in ranks.items()}
+        v = F.col("_v")
+        while pending:
+            for name in [k for k, (_, lo, hi, _) in pending.items() if lo == hi]:
+                found[name] = pending.pop(name)[1]
+            if not pending:
+                break
+            items = list(pending.items())
+            parts = []
+            for i, (_, (tests, lo, hi, _)) in enumerate(items):
+                keep = F.lit(True)
+                for plo, pw, pb in tests:
+                    keep = keep & (_double_bucket(v, plo, pw, max_buckets) == pb)
+                keep = keep & (v >= lo) & (v <= hi)
+                width = (hi - lo) / max_buckets
+                parts.append(F.when(keep, F.struct(
+                    F.lit(i).alias("item"),
+                    _double_bucket(v, lo, width, max_buckets).alias("bucket"), v.alias("v"))))
+            hist = (data.select(F.explode(F.array_compact(F.array(*parts))).alias("h"))
+                    .groupBy("h.item", "h.bucket")
+                    .agg(F.count(F.lit(1)).alias("rows"), F.min("h.v").alias("lo"),
+                         F.max("h.v").alias("hi"))
+                    .collect())
+            counts: dict[int, list] = {}
+            for row in hist:
+                counts.setdefault(row["item"], []).append(
+                    (row["bucket"], row["rows"], row["lo"], row["hi"]))
+            for i, (name, (tests, lo, hi, left)) in enumerate(items):
+                for bucket, rows, blo, bhi in sorted(counts.get(i, [])):
+                    if left <= rows:
+                        break
+                    left -= rows
+                width = (hi - lo) / max_buckets
+                pending[name] = (tests + [(lo, width, bucket)], float(blo), float(bhi), left)
+        out = []
+        for i, (pos, lower, higher) in enumerate(plan):
+            a, b = found[f"{i}_lo"], found[f"{i}_hi"]
+            out.append(a if lower == higher else (higher - pos) * a + (pos - lower) * b)
+        return out
+    finally:
+        data.unpersist()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lifecart.functions.columns import exact_ratio, pct
 from lifecart.operators.glm import fit_logistic
-from lifecart.operators.quantiles import interpolated_percentiles
+from lifecart.operators.quantiles import double_percentiles, interpolated_percentiles
 from lifecart.operators.grouping import fold_rare, unpivot_dimensions, winner_per_group
 from lifecart.plans.shop_sql import with_shop_views
 
@@ -89,14 +89,14 @@ def repeat_features(frame: DataFrame, min_category_persons: int = 500) -> DataFr
         "*", pay.alias("payment_filled"),
         F.log2(pay + 1).alias("log2_payment_amount"),
         share.alias("_freight_share"))
-    # payment quartiles by exact histogram selection over cents; the freight-share median
-    # is a ratio of amounts (not a fixed-scale number) and uses Spark's exact median
+    # payment quartiles (over cents) and the freight-share median (a ratio of doubles) by
+    # exact histogram selection, so no task gathers all values
     paid = frame.select(F.greatest(F.coalesce(F.col("payment_amount"), F.lit(0)), F.lit(0))
                         .cast("decimal(20,2)").alias("paid"))
     quartiles = interpolated_percentiles(paid, "paid", (0.25, 0.5, 0.75), 2)
-    stats = base.agg(F.median("_freight_share").alias("_median_share")).withColumn(
+    (median_share,) = double_percentiles(base.select("_freight_share"), "_freight_share", (0.5,))
+    b = base.withColumn("_median_share", F.lit(median_share).cast("double")).withColumn(
         "_q", F.array(*[F.lit(x).cast("double") for x in quartiles]))
-    b = base.crossJoin(F.broadcast(stats))
     pay_c = F.col("payment_filled")
     q = F.col("_q")
     review = F.col("review_score")

@@ -5,7 +5,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from lifecart.operators.quantiles import RankRequest, nearest_rank, values_at_ranks
+from lifecart.operators.quantiles import RankRequest, double_percentiles, nearest_rank, values_at_ranks
 
 
 def test_nearest_rank_is_exact():
@@ -44,3 +44,20 @@ def test_values_at_ranks_match_sorting(spark, max_buckets):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "d int")
     assert values_at_ranks(df, [RankRequest("x", "d", 1)]) == (0, {"x": None})
+
+
+@pytest.mark.parametrize("max_buckets", [2, 5, 4096])
+def test_double_percentiles_match_numpy(spark, max_buckets):
+    rng = np.random.default_rng(17)
+    vals = list(rng.random(400) / 7.0) + [0.1] * 150 + [1.0 / 3.0] * 3 + [0.0]
+    rows = [(float(x),) for x in vals] + [(None,)] * 20
+    df = spark.createDataFrame(rows, "s double").repartition(5)
+    qs = (0.0, 0.25, 0.5, 0.75, 0.9, 1.0)
+    got = double_percentiles(df, "s", qs, max_buckets=max_buckets)
+    srt = sorted(vals)
+    m = len(srt)
+    for q, g in zip(qs, got):
+        pos = q * (m - 1)
+        lo, hi = int(np.floor(pos)), int(np.ceil(pos))
+        want = srt[lo] if lo == hi else (hi - pos) * srt[lo] + (pos - lo) * srt[hi]
+        assert g == want, (q, g, want)
