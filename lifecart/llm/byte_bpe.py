@@ -103,7 +103,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_i
                 batch, ids, ends = whole.slice(at, 500), [], [0]
                 for body in batch.column(1):
                     words = WORD.findall(body.as_py() or "")
-                    for word in {*words} - known.keys() - rare.keys():
+                    for word in {*words}.difference(known).difference(rare):
                         rare[word] = coder.encode_ordinary(word)
                     found = [known.get(word) or rare[word] for word in words]
                     ids.append(np.fromiter(chain.from_iterable(found), np.int32))

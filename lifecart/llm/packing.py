@@ -49,7 +49,7 @@ class WordEncoder:
     def piece(self, piece: str) -> bytes:
         if piece not in self.pieces:
             letters = piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(self.letters)
-            self.pieces[piece] = np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
+            self.pieces[piece] = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(letters)])
         return self.pieces[piece]
 
     def encode(self, text: str) -> bytes:
@@ -58,9 +58,9 @@ class WordEncoder:
         if len(known) > self.limit:
             known.clear()
             self.pieces.clear()
-        for word in {*words} - known.keys():
-            plain = word if word.isascii() else unicodedata.normalize("NFC", word)
-            known[word] = b"".join(map(self.piece, WORD_PATTERN.findall("".join(map(str.lower, plain)))))
+        for word in {*words}.difference(known):
+            small = word.lower() if word.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", word)))
+            known[word] = self.piece(small) if small.isalpha() else b"".join(map(self.piece, WORD_PATTERN.findall(small)))
         return b"".join(map(known.__getitem__, words))
 
 
