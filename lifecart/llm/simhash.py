@@ -114,7 +114,7 @@ def local_groups(points: np.ndarray, reach: int, leaf: int = 1024, block: int =
 
 
 def group_near_duplicates(docs: DataFrame, shingle: int = 3, reach: int = 3, key: str = "doc_id",
-                          text: str = "text", sample: int = 100_000, shard: int = 8192) -> DataFrame:
+                          text: str = "text", sample: int = 100_000, shard: int = 32_768) -> DataFrame:
     """(key, fingerprint, component_id): each document's group of near-duplicates.
 
     ``fingerprint`` is 16 hex digits.  ``component_id`` is the smallest key that can be reached
