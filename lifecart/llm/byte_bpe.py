@@ -96,22 +96,22 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_i
     table, shared = context.broadcast(frequent), context.broadcast(ranks)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = dict(zip(table.value.column("word").to_pylist(), map(tuple, table.value.column("ids").to_pylist())))
-        coder, rare = encoding(shared.value), {}
+        coder, frequent = encoding(shared.value), table.value.column("ids").combine_chunks()
+        places = dict(zip(table.value.column("word").to_pylist(), range(len(frequent))))
+        known, ids = places.copy(), frequent
         for whole in batches:
-            for at in range(0, len(whole), 500):
-                batch, ids, ends = whole.slice(at, 500), [], [0]
-                for body in batch.column(1):
-                    words = WORD.findall(body.as_py() or "")
-                    for word in {*words}.difference(known).difference(rare):
-                        rare[word] = coder.encode_ordinary(word)
-                    found = [known.get(word) or rare[word] for word in words]
-                    ids.append(np.fromiter(chain.from_iterable(found), np.int32))
-                    ends.append(ends[-1] + len(ids[-1]))
-                    if len(rare) > table_words:
-                        rare.clear()
-                yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))],
-                                      names=[key, "ids"])
+            for at in range(0, len(whole), 1000):
+                batch = whole.slice(at, 1000)
+                words = [WORD.findall(body.as_py() or "") for body in batch.column(1)]
+                flat = list(chain.from_iterable(words))
+                if rare := {*flat}.difference(known):
+                    known.update(zip(rare, range(len(ids), len(ids) + len(rare))))
+                    ids = pa.concat_arrays([ids, pa.array([coder.encode_ordinary(word) for word in rare], ids.type)])
+                joined = ids.take(pa.array(np.fromiter(map(known.__getitem__, flat), np.int32, len(flat))))
+                ends = joined.offsets.to_numpy()[np.cumsum([0, *map(len, words)])]
+                yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), joined.values)], names=[key, "ids"])
+                if len(known) > 3 * table_words:
+                    known, ids = places.copy(), frequent
 
     return docs.select(key, text).mapInArrow(encode, f"`{key}` {docs.schema[key].dataType.simpleString()}, ids array<int>")
 
@@ -121,21 +121,22 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "id
 
     The table is the vocabulary, which does not grow with the data.  No ids give no bytes.
     """
-    size = max(ranks.values(), default=-1) + 1
-    names = [b""] * size
+    names = [b""] * (max(ranks.values(), default=-1) + 1)
     for token, rank in ranks.items():
         names[rank] = token
-    shared = encoded.sparkSession.sparkContext.broadcast(names)
+    shared = encoded.sparkSession.sparkContext.broadcast(pa.array(names, pa.binary()))
     place = encoded.columns.index(ids)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = shared.value.__getitem__
         for whole in batches:
-            for at in range(0, len(whole), 500):
-                batch = whole.slice(at, 500)
-                flat, ends = batch.column(place).flatten().to_pylist(), np.cumsum([0, *batch.column(place).value_lengths().fill_null(0).to_pylist()])
-                texts = [b"".join(map(token, flat[a:b])) for a, b in zip(ends, ends[1:])]
-                yield pa.record_batch([*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, into])
+            for at in range(0, len(whole), 1000):
+                batch = whole.slice(at, 1000)
+                lists = batch.column(place)
+                tokens = shared.value.take(lists.flatten())
+                starts = np.frombuffer(tokens.buffers()[1], np.int32, len(tokens) + 1, 4 * tokens.offset)
+                ends = starts[np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])]
+                texts = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(ends.tobytes()), tokens.buffers()[2]])
+                yield pa.record_batch([*batch.columns, texts], names=[*batch.schema.names, into])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(decode, f"{schema}, `{into}` binary")
