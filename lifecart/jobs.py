@@ -36,7 +36,7 @@ from lifecart.streaming import streams
 
 def _state_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     """Per-data-set folder for targets and stream checkpoints under the work folder."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return os.path.join(outputs.work_dir(spark), "state", tag, name)
 
 
@@ -302,7 +302,7 @@ def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_export(spark: SparkSession, data_dir: str) -> DataFrame:
     out = coh.cohort_export(_Study(spark, data_dir).cohort)
-    return outputs.write_public(out, "cohort_export", ["cohort_month", "month_index"])
+    return outputs.write_public(out, "cohort_export", rep.PUBLIC_ORDER["cohort_export"])
 
 
 def m1_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -365,12 +365,12 @@ def delivery_statistics_summary(spark: SparkSession, data_dir: str) -> DataFrame
 
 def delivery_two_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     out = dlv.two_grain(_Study(spark, data_dir).delivery_sample)
-    return outputs.write_public(out, "delivery_two_grain", ["grain", "dim_value"])
+    return outputs.write_public(out, "delivery_two_grain", rep.PUBLIC_ORDER["delivery_two_grain"])
 
 
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     out = dlv.category_performance(Shop(spark, data_dir).order_mart)
-    return outputs.write_public(out, "category_performance", ["main_category"])
+    return outputs.write_public(out, "category_performance", rep.PUBLIC_ORDER["category_performance"])
 
 
 # ---------------------------------------------------------------- repeat purchase
@@ -475,7 +475,7 @@ def campaign_sample_per_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     out = camp.campaign_summary(_Study(spark, data_dir).targets)
-    return outputs.write_public(out, "campaign_summary", ["reason_code", "campaign_priority"])
+    return outputs.write_public(out, "campaign_summary", rep.PUBLIC_ORDER["campaign_summary"])
 
 
 # ---------------------------------------------------------------- reconciliation
@@ -520,7 +520,7 @@ def public_export_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     report = val.public_export_guard(spark, pub)
     for name, df in pub.items():
         if not outputs.id_columns(df):
-            outputs.write_public(df, name)
+            outputs.write_public(df, name, rep.PUBLIC_ORDER[name])
     return report
 
 

@@ -172,6 +172,8 @@ def fit_logistic(df: DataFrame, label: str, numeric: Sequence[str] = (),
                 converged = True
                 break
             ll_old = cur.loglik
+        if not converged:
+            raise ArithmeticError(f"the fit of {label} did not converge in {max_iter} steps")
         # final pass at the estimate: Hessian, meat and log-likelihood together
         fin = _accumulate(data, label, numeric, coded, beta)
         n = fin.n

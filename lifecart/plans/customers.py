@@ -79,7 +79,7 @@ def favorite_category(spend: DataFrame) -> DataFrame:
         F.col("product_category_name").alias("favorite_category"),
         F.col("spend").cast("decimal(20,2)").alias("favorite_spend"),
         exact_ratio("spend", "_total", 4).alias("top_category_share"),
-        F.try_divide(F.col("spend").cast("double"), F.col("_total").cast("double"))
+        F.try_divide(F.col("spend").cast("decimal(18,2)"), F.col("_total").cast("decimal(18,2)"))
         .alias("_share_exact"))
 
 

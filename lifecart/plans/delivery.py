@@ -55,7 +55,7 @@ def core_comparison(sample: DataFrame) -> DataFrame:
         F.sum(F.when(late, F.col("review_score"))).alias("_s1"),
         F.count_if(on & (F.col("is_low_score") == 1)).alias("_l0"),
         F.count_if(late & (F.col("is_low_score") == 1)).alias("_l1"))
-    dec = "decimal(38,18)"
+    dec = "decimal(20,0)"
     m0 = F.try_divide(F.col("_s0").cast(dec), F.col("on_time_orders").cast(dec))
     m1 = F.try_divide(F.col("_s1").cast(dec), F.col("delayed_orders").cast(dec))
     return a.select(
@@ -155,7 +155,7 @@ def rank_sum_stats(sample: DataFrame, value: str = "review_score") -> dict:
     r = ranked.agg(
         F.sum(F.col("n0") * (F.col("below") + (F.col("t") + 1) / 2.0)).alias("r0"),
         F.sum("n0").alias("n0"), F.sum("n1").alias("n1"),
-        F.sum(F.col("t") * F.col("t") * F.col("t") - F.col("t")).alias("ties")).first()
+        F.sum(F.pow("t", F.lit(3)) - F.col("t")).alias("ties")).first()
     n0, n1 = int(r["n0"] or 0), int(r["n1"] or 0)
     if n0 == 0 or n1 == 0:
         return {"u_statistic": None, "p_value": None, "n_on_time": n0, "n_delayed": n1}

@@ -104,7 +104,7 @@ def cmh_test(spark: SparkSession, conv: DataFrame) -> DataFrame:
     if strata and r["den"]:
         odds = float(r["num"]) / float(r["den"])
     if strata and r["var"]:
-        stat = max(abs(float(r["dev"])) - 0.5, 0.0) ** 2 / float(r["var"])
+        stat = (abs(float(r["dev"])) - 0.5) ** 2 / float(r["var"])
         p = chi2_1dof_sf(stat)
     return spark.createDataFrame([(strata, odds, stat, p)],
                                  "strata bigint, common_odds_ratio double, cmh_statistic double, "

@@ -83,7 +83,7 @@ def refresh(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
         "customer_overview_metrics": rep.overview_metrics(shop.features, shop.segments, shop.orders),
     }
     for name, df in public.items():
-        outputs.write_public(df, name)
+        outputs.write_public(df, name, rep.PUBLIC_ORDER[name])
         report.append((len(report) + 1, "export", name, None, "ok"))
     stage("validation", "mart_grain_checks", val.mart_grain_checks(shop, targets))
     stage("validation", "cross_engine_reconciliation",

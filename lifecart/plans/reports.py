@@ -13,6 +13,17 @@ from lifecart.plans.shop_sql import with_shop_views
 _DEC = "decimal(24,4)"
 
 
+#: How each public table is ordered when it is written.
+PUBLIC_ORDER = {
+    "segment_dashboard": ["segment"],
+    "cohort_export": ["cohort_month", "month_index"],
+    "delivery_two_grain": ["grain", "dim_value"],
+    "category_performance": ["main_category"],
+    "campaign_summary": ["reason_code", "campaign_priority"],
+    "customer_overview_metrics": [],
+}
+
+
 def segment_summary(segments: DataFrame) -> DataFrame:
     return segments.groupBy("final_segment", "value_segment", "lifecycle_stage").agg(
         F.count(F.lit(1)).alias("customer_count"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,10 +36,15 @@ def work_dir(spark: SparkSession) -> str:
     return folder
 
 
-def output_path(spark: SparkSession, audience: str, name: str) -> str:
+def new_run() -> str:
+    """Name of a folder of its own for one write, so that runs never overwrite each other."""
+    return f"run-{uuid.uuid4().hex}"
+
+
+def output_path(spark: SparkSession, audience: str, name: str, run: str) -> str:
     if audience not in ("private", "public", "tables"):
         raise ValueError(f"unknown audience {audience!r}")
-    return os.path.join(work_dir(spark), "outputs", audience, name)
+    return os.path.join(work_dir(spark), "outputs", audience, name, run)
 
 
 def id_columns(df: DataFrame) -> list[str]:
@@ -54,7 +60,7 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 def write_private(df: DataFrame, name: str) -> DataFrame:
     """Write a customer- or order-grain table to the private folder."""
-    return write_table(df, output_path(df.sparkSession, "private", name))
+    return write_table(df, output_path(df.sparkSession, "private", name, new_run()))
 
 
 def write_public(df: DataFrame, name: str, order_by: list[str] | None = None) -> DataFrame:
@@ -69,9 +75,9 @@ def write_public(df: DataFrame, name: str, order_by: list[str] | None = None) ->
     ids = id_columns(df)
     if ids:
         raise ValueError(f"public output {name!r} carries identifier columns {ids}")
-    spark = df.sparkSession
-    written = write_table(df, output_path(spark, "tables", name))
+    spark, run = df.sparkSession, new_run()
+    written = write_table(df, output_path(spark, "tables", name, run))
     ordered = written.orderBy(*order_by) if order_by else written
     ordered.coalesce(1).write.mode("overwrite").option("header", True).csv(
-        output_path(spark, "public", name))
+        output_path(spark, "public", name, run))
     return written

@@ -52,12 +52,10 @@ def schema_contract_check(spark: SparkSession, data_dir: str,
     rows = []
     for name in tables or TABLE_NAMES:
         path = table_path(data_dir, name)
-        stored = {}
-        if _path_exists(spark, path):
-            try:
-                stored = {f.name: f.dataType for f in _stored_schema(spark, path).fields}
-            except Exception:  # unreadable file: every column reported as not found
-                stored = {}
+        try:
+            stored = {f.name: f.dataType for f in _stored_schema(spark, path).fields}
+        except Exception:  # missing or unreadable: every column reported as not found
+            stored = {}
         for field in SCHEMAS[name].fields:
             found = field.name in stored
             rows.append((name, field.name, field.dataType.simpleString(), found,
@@ -88,10 +86,10 @@ def load_raw_tables(spark: SparkSession, data_dir: str, target_dir: str,
             report.append((name, None, "failed"))
             continue
         path = table_path(data_dir, name)
-        if not _path_exists(spark, path):
-            report.append((name, None, "missing"))
-            continue
         try:
+            if not _path_exists(spark, path):
+                report.append((name, None, "missing"))
+                continue
             if not _declared_schema_ok(spark, path, name):
                 report.append((name, None, "failed"))
                 continue

@@ -51,15 +51,16 @@ def order_latest_stream(spark: SparkSession, source: str, target: str, checkpoin
     """Upsert every batch of order records into ``target`` keyed by order_id."""
     stream = _source(spark, source, "shop_orders", max_files)
     cols = stream.columns
+    arrival = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        # one record per order inside the batch (deterministic pick among duplicates)
-        latest = (batch.groupBy("order_id").agg(F.max(F.struct(*[c for c in cols if c != "order_id"]))
-                                                .alias("r"))
+        # the record that arrived last: by file time, file name and place in the file
+        latest = (batch.groupBy("order_id")
+                  .agg(F.max_by(F.struct(*[c for c in cols if c != "order_id"]), "_arrival").alias("r"))
                   .select("order_id", "r.*"))
         merge_into(spark, latest.select(*cols), target, "order_id", version=batch_id + 1)
 
-    _run(stream.writeStream.foreachBatch(upsert), checkpoint, stop_after_batches=stop_after_batches)
+    _run(stream.withColumn("_arrival", arrival).writeStream.foreachBatch(upsert), checkpoint, stop_after_batches=stop_after_batches)
     return read_current(spark, target)
 
 

@@ -37,8 +37,8 @@ def _key(row):
                  for v in row)
 
 
-def assert_same_rows(spark_rows, duck_rows, columns, tol: float = 0.0100001):
-    """Multiset equality; floats may differ by one unit of the rounded digit."""
+def assert_same_rows(spark_rows, duck_rows, columns, tol: float = 0.00005):
+    """Multiset equality; floats may differ by half a unit of the fourth decimal."""
     a = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=_key)
     b = sorted((tuple(_norm(v) for v in r) for r in duck_rows), key=_key)
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"

@@ -30,5 +30,5 @@ def test_refresh_public_files_carry_no_identifiers(spark, report):
     names = sorted(os.listdir(public))
     assert "campaign_summary" in names and "segment_dashboard" in names
     for name in names:
-        df = spark.read.option("header", True).csv(os.path.join(public, name))
+        df = spark.read.option("header", True).option("recursiveFileLookup", True).csv(os.path.join(public, name))
         assert not outputs.id_columns(df), name

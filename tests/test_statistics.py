@@ -146,7 +146,7 @@ def test_two_proportion_and_cmh_match_direct_formulas(spark):
     cmh = exp.cmh_test(spark, df).first()
     assert cmh["strata"] == used
     assert cmh["common_odds_ratio"] == pytest.approx(num / den, rel=1e-12)
-    assert cmh["cmh_statistic"] == pytest.approx(max(abs(dev) - 0.5, 0) ** 2 / var, rel=1e-12)
+    assert cmh["cmh_statistic"] == pytest.approx((abs(dev) - 0.5) ** 2 / var, rel=1e-12)
 
 
 def test_kaplan_meier_matches_product_limit(spark):
