@@ -40,7 +40,7 @@ def encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def count_words(docs: DataFrame, text: str, batch_words: int = 1_000_000) -> DataFrame:
+def count_words(docs: DataFrame, text: str, batch_words: int = 400_000) -> DataFrame:
     """(word, times) over all documents; each task adds up its own words before the shuffle."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
@@ -85,7 +85,7 @@ def encode_words(words: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text",
-                     table_words: int = 200_000) -> DataFrame:
+                     table_words: int = 100_000) -> DataFrame:
     """(key, ids): every document's token ids, without special tokens.
 
     ``table_words`` bounds the table of recurring words, which every task receives.  A null or
@@ -100,7 +100,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_i
         places = dict(zip(table.value.column("word").to_pylist(), range(len(frequent))))
         known, ids = places.copy(), frequent
         for whole in batches:
-            for at in range(0, len(whole), 1000):
+            for at in range(0, len(whole), 400):
                 batch = whole.slice(at, 1000)
                 words = [WORD.findall(body.as_py() or "") for body in batch.column(1)]
                 flat = list(chain.from_iterable(words))
@@ -110,7 +110,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_i
                 joined = ids.take(pa.array(np.fromiter(map(known.__getitem__, flat), np.int32, len(flat))))
                 ends = joined.offsets.to_numpy()[np.cumsum([0, *map(len, words)])]
                 yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), joined.values)], names=[key, "ids"])
-                if len(known) > 3 * table_words:
+                if len(known) > 2 * table_words:
                     known, ids = places.copy(), frequent
 
     return docs.select(key, text).mapInArrow(encode, f"`{key}` {docs.schema[key].dataType.simpleString()}, ids array<int>")
@@ -129,7 +129,7 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "id
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, len(whole), 1000):
+            for at in range(0, len(whole), 400):
                 batch = whole.slice(at, 1000)
                 lists = batch.column(place)
                 tokens = shared.value.take(lists.flatten())
