@@ -101,7 +101,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_i
         known, ids = places.copy(), frequent
         for whole in batches:
             for at in range(0, len(whole), 400):
-                batch = whole.slice(at, 1000)
+                batch = whole.slice(at, 400)
                 words = [WORD.findall(body.as_py() or "") for body in batch.column(1)]
                 flat = list(chain.from_iterable(words))
                 if rare := {*flat}.difference(known):
@@ -130,7 +130,7 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "id
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, len(whole), 400):
-                batch = whole.slice(at, 1000)
+                batch = whole.slice(at, 400)
                 lists = batch.column(place)
                 tokens = shared.value.take(lists.flatten())
                 starts = np.frombuffer(tokens.buffers()[1], np.int32, len(tokens) + 1, 4 * tokens.offset)

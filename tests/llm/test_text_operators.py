@@ -127,7 +127,9 @@ def test_byte_bpe_equals_the_library(spark, odd, tables, table_words):
     ranks = byte_bpe.read_ranks(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken").read_bytes().splitlines())
     docs, coder = odd.union(tables["documents"].selectExpr("doc_id + 1000", "text")), byte_bpe.encoding(ranks)
     decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks, table_words=table_words), ranks)
-    found = {r.doc_id: (r.ids, bytes(r.bytes)) for r in decoded.collect()}
+    rows = decoded.collect()
+    assert len(rows) == docs.count()
+    found = {r.doc_id: (r.ids, bytes(r.bytes)) for r in rows}
     for row in docs.collect():
         assert found[row.doc_id] == (coder.encode_ordinary(row.text or ""), (row.text or "").encode())
 
