@@ -27,6 +27,7 @@ from lifecart.plans import repeat as rpt
 from lifecart.plans import segments as seg
 from lifecart.plans import validation as val
 from lifecart.plans.customers import FEATURE_COLUMNS
+from lifecart.plans.sellers import seller_performance
 from lifecart.plans.shop import Shop
 from lifecart.sinks import outputs
 from lifecart.sources import tables as src
@@ -531,6 +532,12 @@ def cross_engine_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
                                            s.segments, st.cohort)
 
 
+# ---------------------------------------------------------------- sellers
+def seller_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Shop(spark, data_dir)
+    return seller_performance(s.orders, s.table("order_items"), s.review_agg, s.table("sellers"))
+
+
 # ---------------------------------------------------------------- catalogue
 def geolocation_zip_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.zip_centroids(Shop(spark, data_dir).table("geolocation"))
