@@ -8,6 +8,7 @@ rather than silently coerced.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,10 @@ from pyspark.sql.types import StructType
 from lifecart.sources.schemas import SCHEMAS, TABLE_NAMES
 
 
+#: Spark's conditions for a path that holds no table.
+NOTHING_THERE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
@@ -32,15 +37,11 @@ def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except AnalysisException as e:
-        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if e.getCondition() in NOTHING_THERE:
             return None
         raise
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    return read_parquet_if_present(spark, path) is not None
-
-
 def _stored_schema(spark: SparkSession, path: str) -> StructType:
     """Schema recorded in the parquet footers (metadata only, no data scan)."""
     return spark.read.parquet(path).schema
@@ -70,33 +71,31 @@ def _declared_schema_ok(spark: SparkSession, path: str, name: str) -> bool:
     return all(stored.get(f.name) == f.dataType for f in SCHEMAS[name].fields)
 
 
-def load_raw_tables(spark: SparkSession, data_dir: str, target_dir: str,
-                    tables: tuple[str, ...] | list[str] | None = None) -> DataFrame:
-    """Check, read and store each source table; report row counts per table.
+def store_tables(spark: SparkSession, read: Callable[[str], DataFrame], target_dir: str,
+                 tables: Iterable[str]) -> DataFrame:
+    """Write each table that ``read`` gives to ``target_dir/<name>``, replacing the earlier one.
 
-    Each requested table is checked for existence, read with its declared
-    schema and written to ``target_dir/<name>`` with a full overwrite.  The row
-    count comes from the written copy's metadata-only count.  A missing or
-    unreadable table is reported and does not stop the others.
+    One row per table: name, stored rows and status.  A table that isn't there is "missing", one
+    that can't be read or doesn't fit its declaration is "failed"; neither stops the others.
     """
-    requested = list(tables) if tables else list(TABLE_NAMES)
     report = []
-    for name in requested:
-        if name not in SCHEMAS:
-            report.append((name, None, "failed"))
-            continue
-        path = table_path(data_dir, name)
+    for name in tables:
         try:
-            if not _path_exists(spark, path):
-                report.append((name, None, "missing"))
-                continue
-            if not _declared_schema_ok(spark, path, name):
-                report.append((name, None, "failed"))
-                continue
-            out = os.path.join(target_dir, name)
-            read_table(spark, data_dir, name).write.mode("overwrite").parquet(out)
-            count = spark.read.parquet(out).count()
-            report.append((name, int(count), "ok"))
-        except Exception:  # isolate failures per table
-            report.append((name, None, "failed"))
+            stored = os.path.join(target_dir, name)
+            read(name).write.mode("overwrite").parquet(stored)
+            report.append((name, spark.read.parquet(stored).count(), "ok"))
+        except Exception as problem:
+            missing = isinstance(problem, AnalysisException) and problem.getCondition() in NOTHING_THERE
+            report.append((name, None, "missing" if missing else "failed"))
     return spark.createDataFrame(report, "table_name string, row_count bigint, status string")
+
+
+def load_raw_tables(spark: SparkSession, data_dir: str, target_dir: str,
+                    tables: tuple[str, ...] | list[str] | None = None) -> DataFrame:
+    """Store the raw tables whose files hold the declared types; see :func:`store_tables`."""
+    def read(name: str) -> DataFrame:
+        if not _declared_schema_ok(spark, table_path(data_dir, name), name):
+            raise TypeError(f"{name} is not stored with its declared types")
+        return read_table(spark, data_dir, name)
+
+    return store_tables(spark, read, target_dir, tables or TABLE_NAMES)
