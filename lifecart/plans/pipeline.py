@@ -87,8 +87,10 @@ def refresh(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
         report.append((len(report) + 1, "export", name, None, "ok"))
     stage("validation", "mart_grain_checks", val.mart_grain_checks(shop, targets))
     stage("validation", "cross_engine_reconciliation",
-          val.cross_engine_reconciliation(spark, shop.order_mart, shop.features, sample,
-                                          shop.segments, cohort))
+          val.headline_reconciliation(shop.order_mart, shop.features, sample, cohort, shop.orders,
+                                      shop.customers, shop.payments, shop.raw_reviews))
+    stage("validation", "mart_value_checks",
+          val.mart_value_checks(shop.features, cohort, sample, shop.delivery_metrics, targets))
     return _report(spark, report)
 
 

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifecart.functions.columns import mean_exact, pct
-
 
 def _checks(row: DataFrame, specs, observed_type: str = "bigint") -> DataFrame:
     """specs: (name, observed Column, expected Column, pass Column or None for equality)."""
@@ -115,77 +113,109 @@ def dashboard_reconciliation(dashboard: DataFrame, overview: DataFrame,
          F.abs(c("life") - 100) <= 0.05)], "double")
 
 
-# Eleven headline metrics, each written a second time in SQL over the same marts.
-CROSS_CHECK_SQL = {
-    "total_customers": "SELECT COUNT(DISTINCT customer_unique_id) FROM order_mart",
-    "valid_orders": "SELECT COUNT(*) FROM order_mart WHERE order_status = 'delivered'",
-    "one_time_buyer_pct": "SELECT ROUND(100 * SUM(CASE WHEN order_count = 1 THEN 1 ELSE 0 END) "
-                          "/ COUNT(*), 2) FROM customer_features",
-    "repeat_rate_pct": "SELECT ROUND(100 * SUM(CASE WHEN order_count >= 2 THEN 1 ELSE 0 END) "
-                       "/ COUNT(*), 2) FROM customer_features",
-    "total_payment": "SELECT ROUND(SUM(payment_amount), 2) FROM order_mart "
-                     "WHERE order_status = 'delivered'",
-    "average_order_value": "SELECT ROUND(AVG(payment_amount), 2) FROM order_mart "
-                           "WHERE order_status = 'delivered'",
-    "delay_rate_pct": "SELECT ROUND(100 * SUM(is_delayed) / COUNT(*), 2) FROM delivery_sample",
-    "on_time_avg_score": "SELECT ROUND(AVG(review_score), 2) FROM delivery_sample "
-                         "WHERE is_delayed = 0",
-    "delayed_avg_score": "SELECT ROUND(AVG(review_score), 2) FROM delivery_sample "
-                         "WHERE is_delayed = 1",
-    "high_value_churned": "SELECT COUNT(*) FROM customer_segments "
-                          "WHERE value_segment = 'high_value' AND lifecycle_stage = 'churned'",
-    "m1_retention_pct": "SELECT ROUND(100 * SUM(retained_customers) / SUM(cohort_size), 2) "
-                        "FROM cohort_retention WHERE month_index = 1",
-}
-
-CROSS_CHECK_TOLERANCE = {
-    "total_customers": 0.0, "valid_orders": 0.0, "one_time_buyer_pct": 0.01,
-    "repeat_rate_pct": 0.01, "total_payment": 0.05, "average_order_value": 0.01,
-    "delay_rate_pct": 0.01, "on_time_avg_score": 0.01, "delayed_avg_score": 0.01,
-    "high_value_churned": 0.0, "m1_retention_pct": 0.01,
-}
-
-
-def cross_engine_reconciliation(spark: SparkSession, mart: DataFrame, features: DataFrame,
-                                sample: DataFrame, segments: DataFrame,
-                                cohort: DataFrame) -> DataFrame:
-    """Compute each metric with the DataFrame API and again with Spark SQL over temp views."""
-    delivered = mart.where(F.col("order_status") == "delivered")
-    api = (mart.agg(F.countDistinct("customer_unique_id").alias("total_customers"))
-           .crossJoin(delivered.agg(
-               F.count(F.lit(1)).alias("valid_orders"),
-               F.round(F.sum("payment_amount"), 2).alias("total_payment"),
-               mean_exact("payment_amount", 2).alias("average_order_value")))
-           .crossJoin(features.agg(
-               pct(F.count_if(F.col("order_count") == 1), F.count(F.lit(1))).alias("one_time_buyer_pct"),
-               pct(F.count_if(F.col("order_count") >= 2), F.count(F.lit(1))).alias("repeat_rate_pct")))
-           .crossJoin(sample.agg(
-               pct(F.sum("is_delayed"), F.count(F.lit(1))).alias("delay_rate_pct"),
-               mean_exact(F.when(F.col("is_delayed") == 0, F.col("review_score")), 2)
-               .alias("on_time_avg_score"),
-               mean_exact(F.when(F.col("is_delayed") == 1, F.col("review_score")), 2)
-               .alias("delayed_avg_score")))
-           .crossJoin(segments.agg(F.count_if((F.col("value_segment") == "high_value")
-                                              & (F.col("lifecycle_stage") == "churned"))
-                                   .alias("high_value_churned")))
-           .crossJoin(cohort.where(F.col("month_index") == 1).agg(
-               pct(F.sum("retained_customers"), F.sum("cohort_size")).alias("m1_retention_pct"))))
-    api_row = api.first().asDict()
-    views = {"order_mart": mart, "customer_features": features, "delivery_sample": sample,
-             "customer_segments": segments, "cohort_retention": cohort}
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    sql_union = " UNION ALL ".join(
-        f"SELECT '{m}' AS metric, CAST(({q}) AS DOUBLE) AS sql_value" for m, q in CROSS_CHECK_SQL.items())
-    sql_df = spark.sql(sql_union)
-    api_df = spark.createDataFrame(
-        [(m, None if api_row[m] is None else float(api_row[m]), CROSS_CHECK_TOLERANCE[m], i + 1)
-         for i, m in enumerate(CROSS_CHECK_SQL)],
-        "metric string, api_value double, tolerance double, ord int")
-    diff = F.abs(F.col("api_value") - F.col("sql_value"))
-    return api_df.join(sql_df, "metric").select(
-        "ord", "metric", "api_value", "sql_value", diff.alias("abs_diff"), "tolerance",
-        F.when(diff <= F.col("tolerance") + 1e-9, "PASS").otherwise("FAIL").alias("status"))
+def mart_value_checks(experience: DataFrame, cohort: DataFrame, sample: DataFrame, metrics: DataFrame,
+                      targets: DataFrame) -> DataFrame:
+    """Are published rates, cohort cells, the delivery sample and campaign ids as they should be?
+
+    Each table is read once; (check_name, observed, expected, pass).
+    """
+    def counts(df: DataFrame, **checks) -> DataFrame:
+        """Per check the rows for which its first condition holds, and its second."""
+        return df.agg(F.array(*[
+            F.struct(F.lit(name).alias("check_name"), F.count_if(holds).alias("observed"), F.count_if(of).alias("expected"))
+            for name, (holds, of) in checks.items()]).alias("checks")).select(F.inline("checks"))
+
+    def share(column: str):
+        return F.col(column).between(0, 1), F.col(column).isNotNull()
+
+    every = F.lit(True)
+    cells = cohort.groupBy("cohort_month", "month_index").agg(
+        F.count(F.lit(1)).alias("cells"), F.count_if(F.col("retention_rate").between(0, 1)).alias("within"))
+    cell_checks = cells.agg(F.count(F.lit(1)).alias("pairs"), F.coalesce(F.sum("cells"), F.lit(0)).alias("cells"),
+                            F.coalesce(F.sum("within"), F.lit(0)).alias("within")).selectExpr(
+        "stack(2, 'retention_rate_range', within, cells, 'cohort_cells_unique', pairs, cells)")
+    scored = (F.col("order_status") == "delivered") & F.col("is_delayed").isNotNull() & F.col("review_score").isNotNull()
+    sampled = sample.agg(F.count(F.lit(1)).alias("observed")).crossJoin(metrics.agg(F.count_if(scored).alias("expected")))
+    found = (counts(experience, delayed_rate_range=share("delayed_order_rate"), low_score_rate_range=share("low_score_rate"))
+             .union(cell_checks)
+             .union(sampled.select(F.lit("delivery_sample_rows"), "observed", "expected"))
+             .union(counts(targets, campaign_id_format=(F.col("customer_unique_id").rlike(r"\A[0-9a-f]{32}\z"), every))))
+    return found.withColumn("pass", F.col("observed") == F.col("expected"))
+
+
+# Headline figures straight from the raw tables, one row per figure.
+HEADLINES_FROM_RAW_SQL = """
+WITH bought AS (
+  SELECT c.customer_unique_id AS person, o.order_id, DATE(o.order_purchase_timestamp) AS day,
+         o.order_delivered_customer_date > o.order_estimated_delivery_date AS late
+  FROM {orders} o JOIN {customers} c ON o.customer_id = c.customer_id
+  WHERE o.order_status = 'delivered'),
+people AS (
+  SELECT person, COUNT(*) AS times, MAX(day) AS latest, MIN(TRUNC(day, 'MM')) AS joined,
+         COLLECT_SET(TRUNC(day, 'MM')) AS months
+  FROM bought GROUP BY person),
+today AS (SELECT DATE_ADD(MAX(DATE(order_purchase_timestamp)), 1) AS day FROM {orders} WHERE order_status = 'delivered'),
+paid AS (
+  SELECT p.order_id, SUM(p.payment_value) AS amount
+  FROM {payments} p LEFT SEMI JOIN {orders} o ON p.order_id = o.order_id AND o.order_status = 'delivered'
+  GROUP BY p.order_id),
+kept AS (
+  SELECT MIN(STRUCT(review_creation_date, order_id, review_score)) AS review FROM {reviews} GROUP BY review_id),
+scored AS (
+  SELECT o.order_id, MAX(k.review.review_score) AS score,
+         ANY_VALUE(o.order_delivered_customer_date > o.order_estimated_delivery_date) AS late
+  FROM kept k JOIN {orders} o ON k.review.order_id = o.order_id
+  WHERE o.order_status = 'delivered' AND k.review.review_score IS NOT NULL
+    AND o.order_delivered_customer_date IS NOT NULL AND o.order_estimated_delivery_date IS NOT NULL
+  GROUP BY o.order_id)
+SELECT EXPLODE(MAP(
+  'buyers', DOUBLE(COUNT(*)), 'orders_delivered', DOUBLE(SUM(times)),
+  'bought_once_share', AVG(INT(times = 1)), 'came_back_share', AVG(INT(times > 1)),
+  'lapsed_buyers', DOUBLE(COUNT_IF(DATEDIFF(day, latest) > 180)),
+  'next_month_share', TRY_DIVIDE(
+    COUNT_IF(ADD_MONTHS(joined, 2) <= day AND ARRAY_CONTAINS(months, ADD_MONTHS(joined, 1))),
+    COUNT_IF(ADD_MONTHS(joined, 2) <= day)))) AS (metric, from_raw)
+FROM people CROSS JOIN today
+UNION ALL
+SELECT EXPLODE(MAP('money_received', DOUBLE(SUM(amount)), 'money_per_order', TRY_DIVIDE(DOUBLE(SUM(amount)), COUNT(amount))))
+FROM paid
+UNION ALL
+SELECT EXPLODE(MAP('late_share', AVG(INT(late)), 'score_if_punctual', AVG(IF(late, NULL, score)),
+                   'score_if_late', AVG(IF(late, score, NULL))))
+FROM scored"""
+
+
+def headline_reconciliation(order_mart: DataFrame, people: DataFrame, sample: DataFrame, cohort: DataFrame,
+                            orders: DataFrame, customers: DataFrame, payments: DataFrame,
+                            reviews: DataFrame) -> DataFrame:
+    """Eleven headline figures from the marts and, by a statement of its own, from the raw tables.
+
+    ``people`` has each buyer's order count and recency.  Counts must be equal, money may differ by
+    a cent, shares and means by a millionth.  No figure on either side counts as equal.
+    """
+    def figures(df: DataFrame, **aggregates) -> DataFrame:
+        return df.agg(F.array(*[F.struct(F.lit(n).alias("metric"), a.cast("double").alias("from_marts"))
+                                for n, a in aggregates.items()]).alias("all")).select(F.inline("all"))
+
+    times, late, score = F.col("order_count"), F.col("is_delayed"), F.col("review_score")
+    marts = (figures(people, buyers=F.count("customer_unique_id"), orders_delivered=F.sum(times),
+                     bought_once_share=F.avg((times == 1).cast("int")), came_back_share=F.avg((times >= 2).cast("int")),
+                     lapsed_buyers=F.count_if(F.col("recency_days") > 180))
+             .union(figures(order_mart.where("order_status = 'delivered'"), money_received=F.sum("payment_amount"),
+                            money_per_order=F.try_divide(F.sum("payment_amount").cast("double"), F.count("payment_amount"))))
+             .union(figures(sample, late_share=F.avg(late), score_if_punctual=F.avg(F.when(late == 0, score)),
+                            score_if_late=F.avg(F.when(late == 1, score))))
+             .union(figures(cohort.where("month_index = 1"),
+                            next_month_share=F.try_divide(F.sum("retained_customers"), F.sum("cohort_size")))))
+    raw = order_mart.sparkSession.sql(HEADLINES_FROM_RAW_SQL, orders=orders, customers=customers,
+                                      payments=payments, reviews=reviews)
+    allowed = (F.when(F.col("metric").isin("money_received", "money_per_order"), 0.01)
+               .when(F.col("metric").rlike("share|score"), 1e-6).otherwise(0.0))
+    gap = F.abs(F.col("from_marts") - F.col("from_raw"))
+    same = F.col("from_marts").eqNullSafe(F.col("from_raw")) | F.coalesce(gap <= F.col("tolerance"), F.lit(False))
+    return marts.join(raw, "metric", "full").withColumn("tolerance", allowed).select(
+        "metric", "from_marts", "from_raw", gap.alias("difference"), "tolerance",
+        F.when(same, "PASS").otherwise("FAIL").alias("status"))
 
 
 def public_export_guard(spark: SparkSession, outputs: dict[str, DataFrame]) -> DataFrame:
