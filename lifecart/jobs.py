@@ -20,6 +20,8 @@ from lifecart.plans import cohort as coh
 from lifecart.plans import delivery as dlv
 from lifecart.plans import experiment as exp
 from lifecart.plans import incremental as inc
+from lifecart.plans import logistics
+from lifecart.plans import loyalty
 from lifecart.plans import orders as ords
 from lifecart.plans import quality as dq
 from lifecart.plans import reports as rep
@@ -526,10 +528,18 @@ def public_export_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_engine_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures from the marts against the same figures from the raw tables."""
     st = _Study(spark, data_dir)
     s = st.shop
-    return val.cross_engine_reconciliation(spark, s.order_mart, s.base_money, st.delivery_sample,
-                                           s.segments, st.cohort)
+    return val.headline_reconciliation(s.order_mart, s.base_money, st.delivery_sample, st.cohort,
+                                       s.orders, s.customers, s.payments, s.raw_reviews)
+
+
+def mart_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rates within range, unique cohort cells, a complete delivery sample, well-formed ids."""
+    st = _Study(spark, data_dir)
+    return val.mart_value_checks(st.shop.experience, st.cohort, st.delivery_sample,
+                                 st.shop.delivery_metrics, st.targets)
 
 
 # ---------------------------------------------------------------- sellers
@@ -538,6 +548,40 @@ def seller_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame
     return seller_performance(s.orders, s.table("order_items"), s.review_agg, s.table("sellers"))
 
 
+# ---------------------------------------------------------------- logistics
+def delivery_delay_by_seller_state_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Shop(spark, data_dir)
+    return logistics.delay_by_route(s.orders, s.items, s.table("sellers"), s.customers)
+
+
+def delay_by_seller_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Shop(spark, data_dir)
+    return logistics.delay_by_handover(s.orders, s.items, s.review_agg)
+
+
+def customer_distance_to_seller(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Shop(spark, data_dir)
+    return logistics.seller_distances(s.orders, s.items, s.customers, s.table("sellers"),
+                                      s.table("geolocation"), s.review_agg)
+
+
+# ---------------------------------------------------------------- loyalty
+def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    st = _Study(spark, data_dir)
+    return loyalty.cohort_lifetime_value(st.cohort, st.shop.person_orders, st.shop.payment_agg)
+
+
+def lifecycle_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Shop(spark, data_dir)
+    return loyalty.lifecycle_migration(s.person_orders, s.dates)
+
+
+def repeat_rate_by_acquisition_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Shop(spark, data_dir)
+    bought = s.person_orders.where(F.col("purchase_date").isNotNull())
+    return loyalty.repeat_rate_by_month(rpt.first_orders(bought, s.dates))
+
+
 # ---------------------------------------------------------------- catalogue
 def geolocation_zip_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.zip_centroids(Shop(spark, data_dir).table("geolocation"))

@@ -10,6 +10,8 @@ from lifecart.plans import customers
 from lifecart.plans import delivery
 from lifecart.plans import experiment
 from lifecart.plans import incremental
+from lifecart.plans import logistics
+from lifecart.plans import loyalty
 from lifecart.plans import orders
 from lifecart.plans import quality
 from lifecart.plans import repeat
@@ -66,6 +68,12 @@ REFERENCE_SQL = {
     "category_name_translation": catalog.CATEGORY_NAME_TRANSLATION_SQL,
     "order_status_stream_latest": streams.ORDER_STATUS_STREAM_LATEST_SQL,
     "incremental_order_mart_merge": incremental.INCREMENTAL_ORDER_MART_MERGE_SQL,
+    "delivery_delay_by_seller_state_pair": logistics.DELAY_BY_ROUTE_SQL,
+    "delay_by_seller_handover": logistics.DELAY_BY_HANDOVER_SQL,
+    "customer_distance_to_seller": logistics.SELLER_DISTANCES_SQL,
+    "cohort_lifetime_value": loyalty.COHORT_LIFETIME_VALUE_SQL,
+    "lifecycle_migration": loyalty.LIFECYCLE_MIGRATION_SQL,
+    "repeat_rate_by_acquisition_month": loyalty.REPEAT_RATE_BY_MONTH_SQL,
     "review_stream_daily_scores": streams.REVIEW_STREAM_DAILY_SCORES_SQL,
 }
 
