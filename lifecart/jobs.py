@@ -23,6 +23,7 @@ from lifecart.plans import incremental as inc
 from lifecart.plans import logistics
 from lifecart.plans import loyalty
 from lifecart.plans import orders as ords
+from lifecart.plans import pipeline
 from lifecart.plans import quality as dq
 from lifecart.plans import reports as rep
 from lifecart.plans import repeat as rpt
@@ -614,5 +615,9 @@ def enrollment_stream_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- whole refresh
 def lifecycle_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    from lifecart.plans.pipeline import refresh
-    return refresh(spark, data_dir, _state_dir(spark, data_dir, "refresh"))
+    return pipeline.refresh(spark, data_dir, _state_dir(spark, data_dir, "refresh"))
+
+
+def single_stage_run(spark: SparkSession, data_dir: str, stage: str = "cohort") -> DataFrame:
+    """Run one stage of the batch on what earlier stages have stored for the same tables."""
+    return pipeline.run_stage(spark, data_dir, _state_dir(spark, data_dir, "refresh"), stage)

@@ -87,6 +87,14 @@ def cohort_export(cohort: DataFrame) -> DataFrame:
         .alias("retention_pct"))
 
 
+def percent_matrix(export: DataFrame) -> DataFrame:
+    """The long table in percent as one row per cohort, with columns M0, M1, ... as far as months go."""
+    last = export.agg(F.max("month_index")).first()[0]
+    months = list(range(0 if last is None else last + 1))
+    wide = export.groupBy("cohort_month").pivot("month_index", months or [0]).agg(F.first("retention_pct"))
+    return wide.select("cohort_month", *[F.col(str(m)).alias(f"M{m}") for m in months])
+
+
 def m1_trend(cohort: DataFrame, min_size: int = 100) -> DataFrame:
     return cohort.where((F.col("month_index") == 1) & (F.col("cohort_size") >= min_size)).select(
         F.date_format("cohort_month", "yyyy-MM").alias("cohort_month"), "cohort_size",

@@ -1,99 +1,194 @@
-"""Whole batch refresh: raw tables -> quality -> marts -> segments -> cohorts, delivery and
-repeat studies -> campaigns -> exports -> validation.
-
-Every stage's output is written as a parquet table under the run folder and
-read back before the next stage uses it.  That cuts the lineage between
-stages (a lost executor recomputes at most one stage, from written input),
-and the shared marts (order mart, features, segments) are computed once for
-all consumers.
+"""The whole batch in named stages: raw tables, quality, marts, segments, studies, campaigns, exports.
+
+Every table of a stage is written under the run folder and read back before anything else uses it.
+That cuts the lineage between stages (a lost executor recomputes at most one table, from written
+input), shared marts are computed once for all consumers, and a single stage can run alone on what
+earlier stages have stored.
 """
 
 from __future__ import annotations
 
 import os
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lifecart.plans import campaign as camp
 from lifecart.plans import cohort as coh
 from lifecart.plans import delivery as dlv
 from lifecart.plans import quality as dq
-from lifecart.plans import reports as rep
 from lifecart.plans import repeat as rpt
-from lifecart.plans import segments as seg
+from lifecart.plans import reports as rep
 from lifecart.plans import validation as val
 from lifecart.plans.shop import Shop
 from lifecart.sinks import outputs
 from lifecart.sources.schemas import TABLE_NAMES
-from lifecart.sources.tables import load_raw_tables
+from lifecart.sources.tables import load_raw_tables, read_parquet_if_present
+
+
+class Results(Shop):
+    """The marts and every further table of the batch, each defined from the ones before it."""
+
+    @cached_property
+    def data_quality_report(self) -> DataFrame:
+        return dq.quality_report(self.spark, {t: self.table(t) for t in TABLE_NAMES})
+
+    @cached_property
+    def cohort_retention(self) -> DataFrame:
+        return coh.cohort_retention(self.person_orders, self.dates)
+
+    @cached_property
+    def cohort_retention_long(self) -> DataFrame:
+        return coh.cohort_export(self.cohort_retention)
+
+    @cached_property
+    def cohort_retention_matrix(self) -> DataFrame:
+        return coh.percent_matrix(self.cohort_retention_long)
+
+    @cached_property
+    def delivery_sample(self) -> DataFrame:
+        return dlv.delivery_sample(self.orders, self.customers, self.item_agg, self.review_agg,
+                                   self.segments.select("customer_unique_id", "value_segment"))
+
+    @cached_property
+    def delivery_statistics_summary(self) -> DataFrame:
+        return dlv.statistics_summary(self.spark, self.delivery_sample)
+
+    @cached_property
+    def first_order_features(self) -> DataFrame:
+        return rpt.repeat_features(rpt.first_order_frame(self.person_orders, self.dates, self.order_mart))
+
+    @cached_property
+    def repeat_segment_rates(self) -> DataFrame:
+        return rpt.segment_rates(self.first_order_features)
+
+    @cached_property
+    def repeat_driver_summary(self) -> DataFrame:
+        return rpt.driver_summary(self.spark, rpt.driver_models(self.first_order_features))
+
+    @cached_property
+    def campaign_targets(self) -> DataFrame:
+        return camp.campaign_targets(self.segments)
+
+    @cached_property
+    def campaign_schedule(self) -> DataFrame:
+        return camp.campaign_schedule(self.campaign_targets, self.dates)
+
+    @cached_property
+    def segment_dashboard(self) -> DataFrame:
+        return rep.segment_dashboard(rep.segment_summary(self.segments), self.features)
+
+    @cached_property
+    def cohort_export(self) -> DataFrame:
+        return self.cohort_retention_long
+
+    @cached_property
+    def delivery_two_grain(self) -> DataFrame:
+        return dlv.two_grain(self.delivery_sample)
+
+    @cached_property
+    def category_performance(self) -> DataFrame:
+        return dlv.category_performance(self.order_mart)
+
+    @cached_property
+    def campaign_summary(self) -> DataFrame:
+        return camp.campaign_summary(self.campaign_targets)
+
+    @cached_property
+    def customer_overview_metrics(self) -> DataFrame:
+        return rep.overview_metrics(self.features, self.segments, self.orders)
+
+    @cached_property
+    def mart_grain_checks(self) -> DataFrame:
+        return val.mart_grain_checks(self, self.campaign_targets)
+
+    @cached_property
+    def mart_value_checks(self) -> DataFrame:
+        return val.mart_value_checks(self.features, self.cohort_retention, self.delivery_sample,
+                                     self.delivery_metrics, self.campaign_targets)
+
+    @cached_property
+    def headline_reconciliation(self) -> DataFrame:
+        return val.headline_reconciliation(self.order_mart, self.features, self.delivery_sample, self.cohort_retention,
+                                           self.orders, self.customers, self.payments, self.raw_reviews)
+
+
+#: Stages in order, with the attributes of ``Results`` that each one stores.
+STAGES: dict[str, tuple[str, ...]] = {
+    "load_data": TABLE_NAMES,
+    "validate_data": ("data_quality_report",),
+    "build_order_mart": ("reviews", "item_agg", "payment_agg", "review_agg", "order_mart"),
+    "build_customer_mart": ("dates", "person_orders", "features"),
+    "segmentation": ("thresholds", "segments"),
+    "cohort": ("cohort_retention_long", "cohort_retention_matrix"),
+    "delivery": ("delivery_sample", "delivery_statistics_summary"),
+    "repeat_purchase_90d": ("first_order_features", "repeat_segment_rates", "repeat_driver_summary"),
+    "campaign": ("campaign_targets", "campaign_schedule"),
+    "export": tuple(rep.PUBLIC_ORDER),
+    "validate_marts": ("mart_grain_checks", "mart_value_checks", "headline_reconciliation"),
+}
+
+#: Stored tables that are named otherwise than their attribute.
+STORED_AS = {"reviews": "order_reviews_dedup", "item_agg": "order_item_agg", "payment_agg": "order_payment_agg",
+             "review_agg": "order_review_agg", "dates": "analysis_date", "features": "customer_features",
+             "thresholds": "quantile_thresholds", "segments": "customer_segments"}
+
+#: Tables that are also written as one ordered file with a header for the public folder.
+PUBLIC_FILES = rep.PUBLIC_ORDER | {"cohort_retention_long": ["cohort_month", "month_index"],
+                                   "cohort_retention_matrix": ["cohort_month"]}
+
+
+def table_folder(run_dir: str, attribute: str) -> str:
+    return os.path.join(run_dir, STORED_AS.get(attribute, attribute))
+
+
+def stored_results(spark: SparkSession, data_dir: str, run_dir: str, stage: str) -> Results:
+    """What the stages before ``stage`` have stored; whatever they haven't is built when needed."""
+    earlier = list(STAGES)[:list(STAGES).index(stage)]
+    raw = {t: read_parquet_if_present(spark, os.path.join(run_dir, "raw", t)) for t in TABLE_NAMES if earlier}
+    results = Results(spark, data_dir, {t: df for t, df in raw.items() if df is not None})
+    for attribute in (a for s in earlier[1:] for a in STAGES[s]):
+        found = read_parquet_if_present(spark, table_folder(run_dir, attribute))
+        if found is not None:
+            setattr(results, attribute, found)
+    return results
+
+
+def store_stage(results: Results, run_dir: str, stage: str) -> list[tuple[str, int | None, str]]:
+    """Write the tables of one stage; (table, rows, status) for each."""
+    if stage == "load_data":
+        return [tuple(r) for r in load_raw_tables(results.spark, results.data_dir, os.path.join(run_dir, "raw")).collect()]
+    report = []
+    for attribute in STAGES[stage]:
+        stored = outputs.write_table(getattr(results, attribute), table_folder(run_dir, attribute))
+        setattr(results, attribute, stored)
+        if attribute in PUBLIC_FILES:
+            outputs.write_public(stored, attribute, PUBLIC_FILES[attribute])
+        report.append((STORED_AS.get(attribute, attribute), stored.count(), "ok"))
+    if stage == "campaign":
+        outputs.write_private(results.campaign_targets.select(*camp.TARGET_COLUMNS), "campaign_targets")
+    return report
+
+
+def run_stage(spark: SparkSession, data_dir: str, run_dir: str, stage: str = "cohort") -> DataFrame:
+    """Run one stage alone and count the rows of the tables that it writes.
+
+    Tables of other stages stay as they are, also where this stage has to build what they lack.
+    """
+    if stage not in STAGES:
+        raise ValueError(f"unknown stage {stage!r}; there are {', '.join(STAGES)}")
+    report = store_stage(stored_results(spark, data_dir, run_dir, stage), run_dir, stage)
+    return spark.createDataFrame([row[:2] for row in report], "table_name string, row_count bigint")
 
 
 def refresh(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
-    report: list[tuple[int, str, str, int | None, str]] = []
-
-    def stage(name: str, table: str, df: DataFrame) -> DataFrame:
-        out = outputs.write_table(df, os.path.join(run_dir, table))
-        report.append((len(report) + 1, name, table, int(out.count()), "ok"))
-        return out
-
-    raw_dir = os.path.join(run_dir, "raw")
-    loaded = load_raw_tables(spark, data_dir, raw_dir).collect()
-    for r in loaded:
-        report.append((len(report) + 1, "load_raw_tables", r["table_name"], r["row_count"], r["status"]))
-    ok = {r["table_name"] for r in loaded if r["status"] == "ok"}
-    missing = [t for t in TABLE_NAMES if t not in ok]
-    if missing:
-        return _report(spark, report)
-
-    shop = Shop(spark, tables={t: spark.read.parquet(os.path.join(raw_dir, t)) for t in TABLE_NAMES})
-    stage("quality", "data_quality_report",
-          dq.quality_report(spark, {t: shop.table(t) for t in TABLE_NAMES}))
-    shop.reviews = stage("order_grain", "order_reviews_dedup", shop.reviews)
-    shop.item_agg = stage("order_grain", "order_item_agg", shop.item_agg)
-    shop.payment_agg = stage("order_grain", "order_payment_agg", shop.payment_agg)
-    shop.review_agg = stage("order_grain", "order_review_agg", shop.review_agg)
-    shop.order_mart = stage("order_mart", "order_mart", shop.order_mart)
-    shop.dates = stage("customers", "analysis_date", shop.dates)
-    shop.person_orders = stage("customers", "person_orders", shop.person_orders)
-    shop.features = stage("customers", "customer_features", shop.features)
-    shop.thresholds = stage("segments", "quantile_thresholds", shop.thresholds)
-    shop.segments = stage("segments", "customer_segments", shop.segments)
-    cohort = stage("cohort", "cohort_retention", coh.cohort_retention(shop.person_orders, shop.dates))
-    stage("cohort", "mature_retention", coh.mature_retention(cohort))
-    tiers = shop.segments.select("customer_unique_id", "value_segment")
-    sample = stage("delivery", "delivery_sample",
-                   dlv.delivery_sample(shop.orders, shop.customers, shop.item_agg, shop.review_agg,
-                                       tiers))
-    stage("delivery", "delivery_statistics_summary", dlv.statistics_summary(spark, sample))
-    frame = stage("repeat", "first_order_frame",
-                  rpt.first_order_frame(shop.person_orders, shop.dates, shop.order_mart))
-    feats = rpt.repeat_features(frame)
-    stage("repeat", "repeat_segment_rates", rpt.segment_rates(feats))
-    stage("repeat", "repeat_driver_summary", rpt.driver_summary(spark, rpt.driver_models(feats)))
-    targets = stage("campaign", "campaign_targets", camp.campaign_targets(shop.segments))
-    stage("campaign", "campaign_schedule", camp.campaign_schedule(targets, shop.dates))
-    outputs.write_private(targets.select(*camp.TARGET_COLUMNS), "campaign_targets")
-    public = {
-        "segment_dashboard": rep.segment_dashboard(rep.segment_summary(shop.segments), shop.features),
-        "cohort_export": coh.cohort_export(cohort),
-        "delivery_two_grain": dlv.two_grain(sample),
-        "category_performance": dlv.category_performance(shop.order_mart),
-        "campaign_summary": camp.campaign_summary(targets),
-        "customer_overview_metrics": rep.overview_metrics(shop.features, shop.segments, shop.orders),
-    }
-    for name, df in public.items():
-        outputs.write_public(df, name, rep.PUBLIC_ORDER[name])
-        report.append((len(report) + 1, "export", name, None, "ok"))
-    stage("validation", "mart_grain_checks", val.mart_grain_checks(shop, targets))
-    stage("validation", "cross_engine_reconciliation",
-          val.headline_reconciliation(shop.order_mart, shop.features, sample, cohort, shop.orders,
-                                      shop.customers, shop.payments, shop.raw_reviews))
-    stage("validation", "mart_value_checks",
-          val.mart_value_checks(shop.features, cohort, sample, shop.delivery_metrics, targets))
-    return _report(spark, report)
-
-
-def _report(spark: SparkSession, rows) -> DataFrame:
-    return spark.createDataFrame(rows, "step int, stage string, table_name string, rows bigint, "
-                                       "status string").orderBy("step")
+    """Run every stage; stops after loading if a raw table is missing or can't be read."""
+    report = [("load_data", *row) for row in store_stage(Results(spark, data_dir), run_dir, "load_data")]
+    if all(status == "ok" for *_, status in report):
+        raw = {t: spark.read.parquet(os.path.join(run_dir, "raw", t)) for t in TABLE_NAMES}
+        results = Results(spark, data_dir, raw)
+        for stage in list(STAGES)[1:]:
+            report += [(stage, *row) for row in store_stage(results, run_dir, stage)]
+    return spark.createDataFrame(
+        [(step, *row) for step, row in enumerate(report, 1)],
+        "step int, stage string, table_name string, rows bigint, status string").orderBy("step")

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from lifecart import jobs
+from lifecart.plans.pipeline import STAGES, run_stage
 from lifecart.sinks import outputs
 
 
@@ -16,10 +17,7 @@ def report(spark, odd_dir):
 def test_refresh_runs_every_step(report):
     assert report, "the run reports its steps"
     assert {r["status"] for r in report} == {"ok"}
-    stages = {r["stage"] for r in report}
-    for stage in ("load_raw_tables", "quality", "order_mart", "customers", "segments", "cohort",
-                  "delivery", "repeat", "campaign", "export", "validation"):
-        assert stage in stages, stage
+    assert {r["stage"] for r in report} == set(STAGES)
     rows = {r["table_name"]: r["rows"] for r in report if r["rows"] is not None}
     assert rows["customer_segments"] == rows["customer_features"]
     assert rows["order_mart"] == rows["shop_orders"]
@@ -32,3 +30,23 @@ def test_refresh_public_files_carry_no_identifiers(spark, report):
     for name in names:
         df = spark.read.option("header", True).option("recursiveFileLookup", True).csv(os.path.join(public, name))
         assert not outputs.id_columns(df), name
+
+
+def test_one_stage_runs_alone(spark, sf001, tmp_path):
+    cells = jobs.cohort_retention(spark, sf001)
+    months = cells.where("month_index = 0").count()
+    for _ in range(2):
+        written = run_stage(spark, sf001, str(tmp_path / "run"))
+        assert [tuple(r) for r in written.collect()] == [
+            ("cohort_retention_long", cells.count()), ("cohort_retention_matrix", months)]
+    assert sorted(os.listdir(tmp_path / "run")) == ["cohort_retention_long", "cohort_retention_matrix"]
+    matrix = spark.read.parquet(str(tmp_path / "run" / "cohort_retention_matrix"))
+    last = cells.agg({"month_index": "max"}).first()[0]
+    assert matrix.columns == ["cohort_month", *(f"M{i}" for i in range(last + 1))]
+    assert matrix.where("M0 = 100").count() == months
+
+
+def test_unknown_stage_writes_nothing(spark, sf001, tmp_path):
+    with pytest.raises(ValueError):
+        run_stage(spark, sf001, str(tmp_path / "run"), "cohorts")
+    assert not (tmp_path / "run").exists()
