@@ -391,7 +391,7 @@ def repeat_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_segment_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rpt.segment_rates(rpt.repeat_features(_Study(spark, data_dir).first_frame()))
+    return rpt.segment_rates(rpt.rate_groups(_Study(spark, data_dir).first_frame()))
 
 
 def segment_rate_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

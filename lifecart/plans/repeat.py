@@ -81,54 +81,54 @@ def sample_checks(frame: DataFrame) -> DataFrame:
                      F.count_if(F.col("days_to_second_purchase") < 0).alias("negative_gaps"))
 
 
-def repeat_features(frame: DataFrame, min_category_persons: int = 500) -> DataFrame:
-    """Model-ready first-order features and the grouping labels of the rate table."""
-    pay = F.greatest(F.coalesce(F.col("payment_amount").cast("double"), F.lit(0.0)), F.lit(0.0))
+def rate_groups(frame: DataFrame, min_category_persons: int = 500) -> DataFrame:
+    """First orders with the group that each belongs to in every dimension of the rate table."""
+    def if_several(count: str, several: str, one: str):
+        return F.when(F.col(count) > 1, several).otherwise(one)
+
+    paid = F.greatest(F.coalesce("payment_amount", F.lit(0)), F.lit(0)).cast("decimal(20,2)")
+    edges = interpolated_percentiles(frame.select(paid.alias("paid")), "paid", (0.25, 0.5, 0.75), 2)
+    quartile = F.lit("Q4_high")
+    for name, edge in reversed(list(zip(("Q1_low", "Q2", "Q3"), edges))):
+        quartile = F.when(paid.cast("double") <= F.lit(edge).cast("double"), name).otherwise(quartile)
+    score = F.col("review_score")
+    grouped = frame.withColumns({
+        "delivery_status": F.when(F.col("is_delayed") == 1, "delayed").when(F.col("is_delayed") == 0, "on_time")
+        .otherwise("unknown"),
+        "review_group": F.when(score <= 2, "low_1_2").when(score == 3, "neutral_3").when(score >= 4, "high_4_5")
+        .otherwise("missing"),
+        "payment_type": F.coalesce("main_payment_type", F.lit("unknown")),
+        "installment_flag": if_several("max_installments", "installment", "single_payment"),
+        "item_count_group": if_several("item_count", "multi_item", "single_item"),
+        "seller_count_group": if_several("seller_count", "multi_seller", "single_seller"),
+        "order_value_quartile": quartile,
+        "category_group": F.coalesce("main_category", F.lit("unknown"))})
+    return fold_rare(grouped, "category_group", min_category_persons, "other")
+
+
+def repeat_features(frame: DataFrame) -> DataFrame:
+    """The rate table's groups, and what the models use: numbers, and the controls' levels.
+
+    A first order without a known freight share gets the median one and is marked.
+    """
     share = F.try_divide(F.col("freight_amount").cast("double"), F.col("item_amount").cast("double"))
-    base = frame.select(
-        "*", pay.alias("payment_filled"),
-        F.log2(pay + 1).alias("log2_payment_amount"),
-        share.alias("_freight_share"))
-    # payment quartiles (over cents) and the freight-share median (a ratio of doubles) by
-    # exact histogram selection, so no task gathers all values
-    paid = frame.select(F.greatest(F.coalesce(F.col("payment_amount"), F.lit(0)), F.lit(0))
-                        .cast("decimal(20,2)").alias("paid"))
-    quartiles = interpolated_percentiles(paid, "paid", (0.25, 0.5, 0.75), 2)
-    (median_share,) = double_percentiles(base.select("_freight_share"), "_freight_share", (0.5,))
-    b = base.withColumn("_median_share", F.lit(median_share).cast("double")).withColumn(
-        "_q", F.array(*[F.lit(x).cast("double") for x in quartiles]))
-    pay_c = F.col("payment_filled")
-    q = F.col("_q")
-    review = F.col("review_score")
-    b = b.select(
-        "*",
-        F.when(F.col("_freight_share").isNull(), 1).otherwise(0).alias("freight_share_missing"),
-        (F.coalesce(F.col("_freight_share"), F.col("_median_share")) / 0.10).alias("freight_share_10pp"),
-        F.when(F.coalesce("item_count", F.lit(0)) >= 2, 1).otherwise(0).alias("multi_item"),
-        F.when(F.coalesce("seller_count", F.lit(0)) >= 2, 1).otherwise(0).alias("multi_seller"),
-        F.when(F.coalesce("max_installments", F.lit(0)) > 1, 1).otherwise(0).alias("installment_user"),
-        F.when(F.col("is_delayed").isNull(), 1).otherwise(0).alias("delivery_status_missing"),
-        F.coalesce("is_delayed", F.lit(0)).alias("is_delayed_filled"),
-        F.when(review.isNull(), 1).otherwise(0).alias("review_missing"),
-        F.when(F.coalesce(review, F.lit(5)) <= 2, 1).otherwise(0).alias("low_score"),
-        F.coalesce("customer_state", F.lit("unknown")).alias("customer_state_group"),
-        F.coalesce("main_category", F.lit("unknown")).alias("category_filled"),
-        F.date_format("first_purchase_datetime", "yyyy-MM").alias("cohort_month"),
-        F.when(F.col("is_delayed").isNull(), "unknown").when(F.col("is_delayed") == 1, "delayed")
-        .otherwise("on_time").alias("delivery_status"),
-        F.when(review.isNull(), "missing").when(review.between(1, 2), "low_1_2")
-        .when(review == 3, "neutral_3").otherwise("high_4_5").alias("review_group"),
-        F.coalesce("main_payment_type", F.lit("unknown")).alias("payment_type"),
-        F.when(F.coalesce("max_installments", F.lit(0)) > 1, "installment")
-        .otherwise("single_payment").alias("installment_flag"),
-        F.when(F.coalesce("item_count", F.lit(0)) >= 2, "multi_item").otherwise("single_item")
-        .alias("item_count_group"),
-        F.when(F.coalesce("seller_count", F.lit(0)) >= 2, "multi_seller").otherwise("single_seller")
-        .alias("seller_count_group"),
-        F.when(pay_c <= q[0], "Q1_low").when(pay_c <= q[1], "Q2").when(pay_c <= q[2], "Q3")
-        .otherwise("Q4_high").alias("order_value_quartile"))
-    b = fold_rare(b, "category_filled", min_category_persons, "other", out="category_group")
-    return b.drop("_freight_share", "_median_share", "_q", "payment_filled")
+    shares = frame.select(share.alias("share"))
+    (usual,) = double_percentiles(shares, "share", (0.5,))
+
+    def flag(column: str, value: str):
+        return (F.col(column) == value).cast("int")
+
+    return rate_groups(frame).withColumns({
+        "spend_doublings": F.log2(1 + F.greatest(F.coalesce(F.col("payment_amount").cast("double"), F.lit(0.0)), F.lit(0.0))),
+        "freight_tenths": 10 * F.coalesce(share, F.lit(usual).cast("double")),
+        "freight_unknown": share.isNull().cast("int"),
+        "several_items": flag("item_count_group", "multi_item"),
+        "several_sellers": flag("seller_count_group", "multi_seller"),
+        "paid_in_parts": flag("installment_flag", "installment"),
+        "arrived_late": flag("delivery_status", "delayed"),
+        "rated_low": flag("review_group", "low_1_2"),
+        "home_state": F.coalesce("customer_state", F.lit("unknown")),
+        "first_month": F.date_format("first_purchase_datetime", "yyyy-MM")})
 
 
 RATE_DIMENSIONS = ("delivery_status", "review_group", "payment_type", "installment_flag",
@@ -161,19 +161,19 @@ def segment_rate_reconciliation(rates: DataFrame) -> DataFrame:
                       & (F.col("repeat_sum") == F.col("overall_repeat"))).alias("pass"))
 
 
-PURCHASE_TERMS = ("log2_payment_amount", "freight_share_10pp", "freight_share_missing", "multi_item",
-                  "multi_seller", "installment_user")
-EXPERIENCE_TERMS = ("is_delayed", "low_score")
-CONTROLS = ("customer_state_group", "category_group", "cohort_month")
+PURCHASE_TERMS = ("spend_doublings", "freight_tenths", "freight_unknown", "several_items", "several_sellers",
+                  "paid_in_parts")
+EXPERIENCE_TERMS = ("arrived_late", "rated_low")
+CONTROLS = ("home_state", "category_group", "first_month")
 
 DRIVER_LABELS = {
-    "log2_payment_amount": "first-order payment amount doubles",
-    "freight_share_10pp": "freight share +10 percentage points",
-    "multi_item": "several items in the first order",
-    "multi_seller": "several sellers in the first order",
-    "installment_user": "installment payment on the first order",
-    "is_delayed": "first-order delivery delayed",
-    "low_score": "low first-order review score (1-2)",
+    "spend_doublings": "first order paid twice as much",
+    "freight_tenths": "freight share ten points higher",
+    "several_items": "more than one item",
+    "several_sellers": "more than one seller",
+    "paid_in_parts": "paid in installments",
+    "arrived_late": "delivered late",
+    "rated_low": "reviewed with 1 or 2",
 }
 
 
@@ -188,12 +188,10 @@ def driver_models(features: DataFrame, cov_type: str = "HC1"):
     """Fit the purchase-time model on all mature first orders and the experience model on
     those with known delivery and review; constant candidate terms are dropped first."""
     # the feature frame feeds four passes (two term checks, two model inputs): build it once
-    data = features.withColumn("is_delayed", F.col("is_delayed_filled")).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    data = features.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         purchase = _varying(data, list(PURCHASE_TERMS))
-        exp_sample = data.where((F.col("delivery_status_missing") == 0)
-                                & (F.col("review_missing") == 0))
+        exp_sample = data.where("delivery_status != 'unknown' AND review_group != 'missing'")
         experience = _varying(exp_sample, list(EXPERIENCE_TERMS))
         return {
             "purchase_time": (fit_logistic(data, "repeat_90d", purchase, list(CONTROLS), cov_type),
