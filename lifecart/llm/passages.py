@@ -168,10 +168,7 @@ def chains(x: np.ndarray, y: np.ndarray, gap: float = 0.1, reach: int = 48) -> l
 
 
 def chain_pairs(pairs: DataFrame, least: int) -> DataFrame:
-    """(doc, source, runs, start, end, anchors): chains that may cover ``least`` words.
-
-    Of chains over the same words of a document only those with most seeds are kept.
-    """
+    """(doc, source, runs, start, end): chains that may cover ``least`` words."""
     around = 2 * (WINDOW + SEED_WORDS)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,18 +182,15 @@ def chain_pairs(pairs: DataFrame, least: int) -> DataFrame:
                     if end - start + around >= least:
                         rows.append(row)
                         runs.append(chain.ravel())
-                        bounds.append((start, end, int(np.searchsorted(x, end) - np.searchsorted(x, start))))
-            starts, ends, sizes = zip(*bounds) if bounds else ((), (), ())
+                        bounds.append((start, end))
+            starts, ends = zip(*bounds) if bounds else ((), ())
             picked = pa.array(rows, pa.int32())
             yield pa.record_batch([batch.column(0).take(picked), batch.column(1).take(picked), pa.array(runs, pa.list_(pa.int64())),
-                                   pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(sizes, pa.int32())],
-                                  names=["doc", "source", "runs", "start", "end", "anchors"])
+                                   pa.array(starts, pa.int32()), pa.array(ends, pa.int32())],
+                                  names=["doc", "source", "runs", "start", "end"])
 
     kind = pairs.schema["doc"].dataType.simpleString()
-    found = pairs.mapInArrow(link, f"doc {kind}, source {kind}, runs array<bigint>, start int, end int, anchors int")
-    earlier = Window.partitionBy("doc").orderBy("start", F.desc("end"), F.desc("anchors"), "source").rowsBetween(Window.unboundedPreceding, -1)
-    return (found.withColumns({"_end": F.max("end").over(earlier), "_anchors": F.max("anchors").over(earlier)})
-            .where("_end is null or end > _end or anchors > _anchors").drop("_end", "_anchors"))
+    return pairs.mapInArrow(link, f"doc {kind}, source {kind}, runs array<bigint>, start int, end int")
 
 
 def align(a: np.ndarray, b: np.ndarray, runs: np.ndarray, around: int = 64) -> tuple[np.ndarray, np.ndarray]:
@@ -255,7 +249,7 @@ def shared_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8, k
     source_start, similarity (share of its words that the source has in the same order).
     Passages have ``least`` words or more; similar ones count like equal ones.  The document
     with the smallest key that has a passage appears as the source only, so cutting what is
-    listed leaves one copy.  Passages repeated inside one document do not count, nor does one
+    listed leaves one copy.  A passage that lies inside another one listed is left out.  Passages repeated inside one document do not count, nor does one
     phrase said over and over, in which no two places can be told apart; null texts are empty.  Rows that repeat a key are compared with other keys only.
     """
     kind = docs.schema[key].dataType.simpleString()
@@ -298,8 +292,12 @@ def shared_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8, k
 
     parts = found.join(bodies, F.col("doc") == F.col("_key")).mapInArrow(
         cut, f"doc {kind}, source {kind}, runs array<bigint>, first int, part binary")
-    return parts.join(bodies, F.col("source") == F.col("_key")).mapInArrow(
-        compare, f"`{key}` {kind}, start bigint, words bigint, source_id {kind}, source_start bigint, similarity double").distinct()
+    verified = parts.join(bodies, F.col("source") == F.col("_key")).mapInArrow(
+        compare, f"`{key}` {kind}, start bigint, words bigint, source_id {kind}, source_start bigint, similarity double")
+    end = F.col("start") + F.col("words")
+    earlier = (Window.partitionBy(key).orderBy("start", F.desc("words"), F.desc("similarity"), "source_id", "source_start")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    return verified.withColumn("_end", F.max(end).over(earlier)).where(F.col("_end").isNull() | (end > F.col("_end"))).drop("_end")
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

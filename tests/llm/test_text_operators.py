@@ -100,6 +100,19 @@ def test_shared_passages_are_found_and_cut(spark):
     assert passages.shared_passages(docs.limit(0)).count() == 0
 
 
+def covered(spark, texts: dict[int, str], key: int) -> set[int]:
+    """The words of one document that are listed as shared."""
+    rows = passages.shared_passages(spark.createDataFrame([*texts.items()], DOCS)).where(f"doc_id = {key}").collect()
+    return {at for r in rows for at in range(r.start, r.start + r.words)}
+
+
+def test_passage_inside_the_gap_of_another(spark):
+    rng = random.Random(2)
+    head, tail, inner = prose(rng, 100), prose(rng, 100), prose(rng, 60)
+    texts = {1: f"{head} {tail}", 2: f"{prose(rng, 30)} {inner} {prose(rng, 30)}", 3: f"{head} {inner} {tail}"}
+    assert covered(spark, texts, 3) == set(range(260))
+
+
 def test_chains_prefer_close_collinear_runs():
     x = np.array([0, 10, 20, 30, 40])
     y = np.array([100, 110, 5000, 130, 140])
