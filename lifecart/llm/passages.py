@@ -9,7 +9,7 @@ along a chain are then aligned, which gives the passage's borders and its simila
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -21,7 +21,8 @@ from pyspark.sql.window import Window
 #: Words in a seed, and seeds in a row of which one at least is kept.
 SEED_WORDS, WINDOW = 5, 12
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
-LOW = (1 << 32) - 1
+#: Marks an anchor that stands for a whole stretch; the position in the source is below it.
+WHOLE = 1 << 31
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -39,76 +40,118 @@ def sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
     return values
 
 
+def runs_of_words(words: np.ndarray, width: int) -> np.ndarray:
+    """One hash for every ``width`` words in a row."""
+    grams = np.zeros(max(0, len(words) - width + 1), np.uint64)
+    for i in range(width):
+        grams = grams * SPREAD + words[i:i + len(grams)]
+    return (grams ^ grams >> np.uint64(31)) * SPREAD
+
+
 def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, word positions) of a text's seeds, each hash once.
 
     A seed is kept if it is the least of some ``WINDOW`` in a row; so equal stretches keep equal
     seeds wherever they stand.
     """
-    words = word_hashes(text)
-    size = len(words) - SEED_WORDS + 1
-    if size < 1:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    grams = np.zeros(size, np.uint64)
-    for i in range(SEED_WORDS):
-        grams = grams * SPREAD + words[i:i + size]
-    grams = (grams ^ grams >> np.uint64(31)) * SPREAD
-    width = min(WINDOW, size)
+    grams = runs_of_words(word_hashes(text), SEED_WORDS)
+    if not len(grams):
+        return grams, np.empty(0, np.int64)
+    width = min(WINDOW, len(grams))
     least = np.pad(sliding(grams, width, np.minimum), width - 1)
     kept = np.flatnonzero(sliding(least, width, np.maximum) == grams)
     hashes, first = np.unique(grams[kept], return_index=True)
     return hashes, kept[first]
 
 
-def seed_table(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(seed, doc, at, more): one row per seed and batch of documents.
+def stretches(text: bytes, crowded: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, word positions) of all stretches of ``least`` words around the ``crowded`` seeds."""
+    grams = runs_of_words(word_hashes(text), least)
+    edges = np.zeros(len(grams) + 1, np.int64)
+    np.add.at(edges, np.clip(crowded + SEED_WORDS - least, 0, len(grams)), 1)
+    np.add.at(edges, np.clip(crowded + 1, 0, len(grams)), -1)
+    at = np.flatnonzero(np.cumsum(edges)[:-1])
+    return grams[at], at
+
 
-    ``doc`` and ``at`` are its first place by key; ``more`` holds the other places in the batch,
-    so a seed that very many documents share reaches the shuffle in few rows.
+def seed_table(docs: DataFrame, find: Callable[..., tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """(seed, doc, at, more, again): one row per seed and batch of documents.
+
+    ``docs`` has the key first; ``find`` gets the other columns and returns hashes and places.
+    ``doc`` and ``at`` are a seed's first place by key; ``more`` holds its first place in each
+    other document of the batch, so a seed that very many documents share reaches the shuffle in
+    few rows.  ``again`` has its later places, with the number of their document in the batch.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             whole = whole.take(pa.compute.sort_indices(whole.column(0)))
             for start in range(0, len(whole), 4000):
                 batch = whole.slice(start, 4000)
-                found = [seeds(body.as_py() or b"") for body in batch.column(1)]
+                found = [find(*values) for values in zip(*batch.columns[1:])]
                 hashes, at = (np.concatenate(x) for x in zip(*found))
                 order = np.argsort(hashes, kind="stable")
-                hashes, at = hashes[order].view(np.int64), pa.array(at[order].astype(np.int32))
-                doc = batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(h) for h, _ in found])[order]))
-                first = np.flatnonzero(np.diff(hashes, prepend=hashes[:1] - 1)) if len(hashes) else np.empty(0, np.int64)
-                rest = np.ones(len(hashes), bool)
-                rest[first] = False
-                places = pa.StructArray.from_arrays([doc, at], ["doc", "at"]).filter(pa.array(rest))
-                ends = np.append(first, len(hashes)) - np.arange(len(first) + 1)
-                more = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), places)
-                rows = pa.array(first)
-                yield pa.record_batch([pa.array(hashes[first]), doc.take(rows), at.take(rows), more], names=["seed", "doc", "at", "more"])
+                hashes, at = hashes[order].view(np.int64), at[order].astype(np.int32)
+                row = np.repeat(np.arange(len(found)), [len(h) for h, _ in found])[order]
+                opens = np.diff(hashes, prepend=hashes[:1] - 1) != 0
+                fresh = opens | (np.diff(row, prepend=-1) != 0)
+                first, number = np.flatnonzero(opens), np.cumsum(fresh)
+                number -= np.repeat(number[first], np.diff(np.append(first, len(hashes))))
+                doc, bounds = batch.column(0).take(pa.array(row)), np.append(first, len(hashes))
 
-    kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, F.col(text).cast("binary")).mapInArrow(
-        scan, f"seed bigint, doc {kind}, at int, more array<struct<doc:{kind},at:int>>")
+                def lists(rows: np.ndarray, **fields: pa.Array) -> pa.Array:
+                    ends = np.append(0, np.cumsum(rows))[bounds]
+                    values = pa.StructArray.from_arrays([*fields.values()], [*fields]).filter(pa.array(rows))
+                    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
+                rows, places = pa.array(first), pa.array(at)
+                yield pa.record_batch([pa.array(hashes[first]), doc.take(rows), places.take(rows), lists(fresh & ~opens, doc=doc, at=places),
+                                       lists(~fresh, i=pa.array(number.astype(np.int32)), at=places)], names=["seed", "doc", "at", "more", "again"])
 
-def shared_seeds(table: DataFrame) -> DataFrame:
-    """(doc, source, anchors): the seeds that a document shares with an earlier one.
+    kind = docs.schema[0].dataType.simpleString()
+    return docs.mapInArrow(scan, f"seed bigint, doc {kind}, at int, more array<struct<doc:{kind},at:int>>, again array<struct<i:int,at:int>>")
 
-    Each place of a seed is joined to the seed's first place and to the one before it, not to
-    all others, so the result grows with the places.  An anchor is the word position in the
-    document and, in its lower half, the one in the source.
+
+def shared_places(table: DataFrame) -> DataFrame:
+    """(doc, at, first, before, crowded): every place of the seeds that several documents have.
+
+    ``first`` is the seed's first place of all, ``before`` the first one in the document before.
+    A seed is crowded if these two may not be all the places to compare with: more than three
+    documents have it, or one has it several times.
     """
-    by_seed = Window.partitionBy("seed").orderBy("doc", "at")
+    whole = Window.partitionBy("seed")
+    by_seed = whole.orderBy("doc", "at")
     here = F.struct("doc", "at")
     last = F.when(F.size("more") > 0, F.element_at("more", -1)).otherwise(here)
-    linked = (table.select("seed", "doc", "at", "more", F.first(here).over(by_seed).alias("first"), F.lag(last).over(by_seed).alias("before"))
-              .where(F.col("before").isNotNull() | (F.size("more") > 0)))
-    places = linked.select("first", F.concat(F.array("before"), F.array(here), "more").alias("row"))
-    pairs = (places.select("first", "row", F.posexplode(F.slice("row", 2, F.size("row"))).alias("i", "place"))
-             .select("place", F.explode(F.array_distinct(F.array("first", F.get("row", F.col("i"))))).alias("source"))
-             .where("source is not null and source.doc < place.doc"))
-    anchor = F.shiftleft(F.col("place.at").cast("long"), 32) + F.col("source.at")
-    return (pairs.groupBy(F.col("place.doc").alias("doc"), F.col("source.doc").alias("source"))
-            .agg(F.collect_list(anchor).alias("anchors")).where(F.size("anchors") > 1))
+    linked = table.select("more", "again", here.alias("here"), F.first(here).over(by_seed).alias("first"), F.lag(last).over(by_seed).alias("before"),
+                          F.sum(F.size("more") + 1).over(whole).alias("docs"), F.max(F.size("again")).over(whole).alias("repeats"))
+    rows = linked.where("docs > 1").select("first", ((F.col("docs") > 3) | (F.col("repeats") > 0)).alias("crowded"), "again",
+                                           F.concat(F.array("before"), F.array("here"), "more").alias("row"))
+    places = F.concat(F.transform(F.slice("row", 2, F.size("row")), lambda place, i: F.struct(i.alias("i"), place["at"].alias("at"))), "again")
+    found = F.transform(places, lambda place: F.struct(F.get("row", place["i"] + 1)["doc"].alias("doc"), place["at"].alias("at"),
+                                                       F.get("row", place["i"]).alias("before")))
+    return rows.select("first", "crowded", F.explode(found).alias("place")).select("place.*", "first", "crowded")
+
+
+def shared_seeds(docs: DataFrame, least: int) -> DataFrame:
+    """(doc, source, anchors): the seeds that a document shares with an earlier one.
+
+    Each place of a seed is joined to the seed's first place and to the one before it, not to
+    all others, so the result grows with the places.  Where that may miss a document, stretches
+    of ``least`` words are looked up as well: the first place of such a stretch holds all of it,
+    however common its parts are.  An anchor is the word position in the document and, in its
+    lower half, the one in the source; a stretch has ``WHOLE`` added.  ``docs`` has the columns
+    _key and _text.
+    """
+    places = shared_places(seed_table(docs, lambda body: seeds(body.as_py() or b"")))
+    crowded = places.where("crowded").groupBy("doc").agg(F.collect_list("at").alias("crowded"))
+    around = crowded.join(docs, F.col("doc") == F.col("_key")).select("_key", "_text", "crowded")
+    whole = shared_places(seed_table(around, lambda body, at: stretches(body.as_py() or b"", at.values.to_numpy(), least)))
+
+    anchor = F.shiftleft(F.col("at").cast("long"), 32) + F.col("source.at")
+    pairs = (places.select("doc", "at", F.explode(F.array_distinct(F.array("first", "before"))).alias("source")).select("doc", "source", anchor.alias("anchor"))
+             .union(whole.select("doc", "at", F.col("first").alias("source")).select("doc", "source", anchor + F.lit(WHOLE))))
+    return (pairs.where("source.doc < doc").groupBy("doc", F.col("source.doc").alias("source"))
+            .agg(F.collect_list("anchor").alias("anchors")).where(f"size(anchors) > 1 OR anchors[0] & {WHOLE} != 0"))
 
 
 class Fenwick:
@@ -167,6 +210,25 @@ def chains(x: np.ndarray, y: np.ndarray, gap: float = 0.1, reach: int = 48) -> l
     return found
 
 
+def equal_runs(x: np.ndarray, y: np.ndarray, least: int) -> list[np.ndarray]:
+    """Chains of one run each that cover all stretches of ``least`` equal words at (x, y).
+
+    Repeated phrases are equal at many distances; of these the runs that reach furthest are taken.
+    """
+    order = np.lexsort((x, y - x))
+    x, y = x[order], y[order]
+    opens = np.flatnonzero((np.diff(y - x, prepend=-WHOLE) != 0) | (np.diff(x, prepend=-WHOLE) > least))
+    runs = np.stack([x[opens], x[np.append(opens, len(x))[1:] - 1] + least - SEED_WORDS, y[opens]], 1)
+    kept, covered, best = [], -SEED_WORDS, None
+    for run in runs[np.argsort(runs[:, 0], kind="stable")]:
+        if best is not None and run[0] > covered + SEED_WORDS:
+            kept.append(best[None])
+            covered, best = best[1], None
+        if run[1] > covered and (best is None or run[1] > best[1]):
+            best = run
+    return kept + ([best[None]] if best is not None else [])
+
+
 def chain_pairs(pairs: DataFrame, least: int) -> DataFrame:
     """(doc, source, runs, start, end): chains that may cover ``least`` words."""
     around = 2 * (WINDOW + SEED_WORDS)
@@ -176,13 +238,18 @@ def chain_pairs(pairs: DataFrame, least: int) -> DataFrame:
             rows, runs, bounds = [], [], []
             for row, anchors in enumerate(batch.column(2)):
                 both = np.sort(anchors.values.to_numpy())
-                x, y = both >> 32, both & LOW
-                for chain in chains(x, y):
-                    start, end = int(chain[0, 0]), int(chain[-1, 1]) + SEED_WORDS
-                    if end - start + around >= least:
-                        rows.append(row)
-                        runs.append(chain.ravel())
-                        bounds.append((start, end))
+                x, y, whole = both >> 32, both & WHOLE - 1, both & WHOLE != 0
+                found = [chain for chain in (chains(x[~whole], y[~whole]) if not whole.all() else [])
+                         if chain[-1, 1] - chain[0, 0] + SEED_WORDS + around >= least]
+                known = np.concatenate([np.empty((0, 3), np.int64), *found])
+                for run in equal_runs(x[whole], y[whole], least):
+                    same = known[known[:, 2] - known[:, 0] == run[0, 2] - run[0, 0]]
+                    if not ((same[:, 0] <= run[0, 0] + around) & (same[:, 1] >= run[0, 1] - around)).any():
+                        found.append(run)
+                for chain in found:
+                    rows.append(row)
+                    runs.append(chain.ravel())
+                    bounds.append((int(chain[0, 0]), int(chain[-1, 1]) + SEED_WORDS))
             starts, ends = zip(*bounds) if bounds else ((), ())
             picked = pa.array(rows, pa.int32())
             yield pa.record_batch([batch.column(0).take(picked), batch.column(1).take(picked), pa.array(runs, pa.list_(pa.int64())),
@@ -249,12 +316,13 @@ def shared_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8, k
     source_start, similarity (share of its words that the source has in the same order).
     Passages have ``least`` words or more; similar ones count like equal ones.  The document
     with the smallest key that has a passage appears as the source only, so cutting what is
-    listed leaves one copy.  A passage that lies inside another one listed is left out.  Passages repeated inside one document do not count, nor does one
-    phrase said over and over, in which no two places can be told apart; null texts are empty.  Rows that repeat a key are compared with other keys only.
+    listed leaves one copy.  A passage that lies inside another one listed is left out.  Passages
+    repeated inside one document only do not count; null texts are empty.  Rows that repeat a key
+    are compared with other keys only.
     """
     kind = docs.schema[key].dataType.simpleString()
     bodies = docs.select(F.col(key).alias("_key"), F.col(text).cast("binary").alias("_text"))
-    found = chain_pairs(shared_seeds(seed_table(docs, key, text)), least)
+    found = chain_pairs(shared_seeds(bodies, least), least)
     around = 64
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -113,6 +113,14 @@ def test_passage_inside_the_gap_of_another(spark):
     assert covered(spark, texts, 3) == set(range(260))
 
 
+def test_passage_made_of_common_lines(spark):
+    rng = random.Random(3)
+    one, two = prose(rng, 30), prose(rng, 30)
+    texts = {i: f"{prose(rng, 40)} {(one, two)[i % 2]} {prose(rng, 40)}" for i in range(40) if i != 20}
+    texts |= {20: f"{prose(rng, 25)} {one} {two} {prose(rng, 9)}", 50: f"{prose(rng, 70)} {one} {two} {prose(rng, 80)}"}
+    assert covered(spark, texts, 50) == set(range(70, 130))
+
+
 def test_chains_prefer_close_collinear_runs():
     x = np.array([0, 10, 20, 30, 40])
     y = np.array([100, 110, 5000, 130, 140])
