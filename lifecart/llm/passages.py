@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from lifecart.llm.storage import stored
+
 #: Words in a seed, and seeds in a row of which one at least is kept.
 SEED_WORDS, WINDOW = 5, 12
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -49,7 +51,7 @@ def runs_of_words(words: np.ndarray, width: int) -> np.ndarray:
 
 
 def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes, word positions) of a text's seeds, each hash once.
+    """(hashes, word positions) of a text's seeds, at every place where they stand.
 
     A seed is kept if it is the least of some ``WINDOW`` in a row; so equal stretches keep equal
     seeds wherever they stand.
@@ -60,17 +62,30 @@ def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     width = min(WINDOW, len(grams))
     least = np.pad(sliding(grams, width, np.minimum), width - 1)
     kept = np.flatnonzero(sliding(least, width, np.maximum) == grams)
-    hashes, first = np.unique(grams[kept], return_index=True)
-    return hashes, kept[first]
+    return grams[kept], kept
+
 
+def stretches(text: bytes, shared: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, word positions) of the stretches of ``least`` words to look up as a whole.
 
-def stretches(text: bytes, crowded: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes, word positions) of all stretches of ``least`` words around the ``crowded`` seeds."""
-    grams = runs_of_words(word_hashes(text), least)
+    ``shared`` has the places of all seeds that other documents have too, those of crowded seeds
+    as -1 - place.  A stretch is looked up if it has a crowded seed, unless it also has a seed of
+    its own: then no other document holds it.
+    """
+    words = word_hashes(text)
+    grams, crowded = runs_of_words(words, least), -1 - shared[shared < 0]
+    if not len(grams):
+        return grams, np.empty(0, np.int64)
     edges = np.zeros(len(grams) + 1, np.int64)
     np.add.at(edges, np.clip(crowded + SEED_WORDS - least, 0, len(grams)), 1)
     np.add.at(edges, np.clip(crowded + 1, 0, len(grams)), -1)
-    at = np.flatnonzero(np.cumsum(edges)[:-1])
+    wanted, small = np.cumsum(edges)[:-1] > 0, runs_of_words(words, SEED_WORDS)
+    inside = least - SEED_WORDS - WINDOW + 2
+    if inside > 0:
+        own = ~np.isin(sliding(small, WINDOW, np.minimum), small[np.where(shared < 0, -1 - shared, shared)])
+        own = np.append(0, np.cumsum(own))
+        wanted &= own[inside:] == own[:-inside]
+    at = np.flatnonzero(wanted)
     return grams[at], at
 
 
@@ -142,9 +157,10 @@ def shared_seeds(docs: DataFrame, least: int) -> DataFrame:
     lower half, the one in the source; a stretch has ``WHOLE`` added.  ``docs`` has the columns
     _key and _text.
     """
-    places = shared_places(seed_table(docs, lambda body: seeds(body.as_py() or b"")))
-    crowded = places.where("crowded").groupBy("doc").agg(F.collect_list("at").alias("crowded"))
-    around = crowded.join(docs, F.col("doc") == F.col("_key")).select("_key", "_text", "crowded")
+    places = stored(shared_places(seed_table(docs, lambda body: seeds(body.as_py() or b""))), "seeds")
+    shared = (places.groupBy("doc").agg(F.collect_list(F.expr("IF(crowded, -1 - at, at)")).alias("shared"))
+              .where(F.exists("shared", lambda at: at < 0)))
+    around = shared.join(docs, F.col("doc") == F.col("_key")).select("_key", "_text", "shared")
     whole = shared_places(seed_table(around, lambda body, at: stretches(body.as_py() or b"", at.values.to_numpy(), least)))
 
     anchor = F.shiftleft(F.col("at").cast("long"), 32) + F.col("source.at")

@@ -121,6 +121,15 @@ def test_passage_made_of_common_lines(spark):
     assert covered(spark, texts, 50) == set(range(70, 130))
 
 
+def test_passage_held_twice_and_repeated_lines(spark):
+    rng = random.Random(4)
+    shared, line = prose(rng, 60), prose(rng, 7)
+    texts = {1: f"{prose(rng, 20)} {shared} {prose(rng, 20)}", 2: f"{shared} {prose(rng, 80)} {shared}",
+             3: f"{prose(rng, 30)} {' '.join([line] * 9)}", 4: f"{prose(rng, 40)} {' '.join([line] * 25)} {prose(rng, 40)}"}
+    assert covered(spark, texts, 2) == {*range(60), *range(140, 200)}
+    assert covered(spark, texts, 4) == set(range(40, 215))
+
+
 def test_chains_prefer_close_collinear_runs():
     x = np.array([0, 10, 20, 30, 40])
     y = np.array([100, 110, 5000, 130, 140])
