@@ -1,107 +1,91 @@
 """Cross-entropy difference: how much more a text resembles a target corpus than the background.
 
-Two bigram models share one vocabulary, the cells of a hash table, and differ only in what they
-have counted: the target documents, or all of them.  Each word's loss under both is compared.
+Two bigram models share one vocabulary and differ only in what they have counted: the target
+documents, or all of them.  Each word's loss under both is compared.  Words and word pairs are
+counted exactly, in tables that grow with the corpus and stay distributed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-#: Odd multiplier that spreads a word pair over the table.
-SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
+def pair_table(docs: DataFrame) -> DataFrame:
+    """(before, word, target_count, all_count, places): one row per word pair and batch of documents.
 
-def cells(texts: list[bytes], bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Cells of the words, of the words before them and of both together; the words of each text.
-
-    The word before a text's first is the start mark, in cell 0.
+    ``docs`` has the key, the text as bytes and whether it is a target.  ``places`` has the
+    documents with the pair and how often each has it.  The word before a text's first is empty.
+    """
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, len(whole), 4000):
+                batch = whole.slice(start, 4000)
+                texts = [(text.as_py() or b"").lower().split() for text in batch.column(1)]
+                sizes = np.array([len(words) for words in texts], np.int64)
+                coded = pa.array([b"", *(word for words in texts for word in words)], pa.binary()).dictionary_encode()
+                names, word = coded.dictionary, coded.indices.to_numpy()[1:].astype(np.int64)
+                before = np.roll(word, 1)
+                before[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0
+                row = np.repeat(np.arange(len(sizes)), sizes)
+                found, times = np.unique((before * len(names) + word) * len(sizes) + row, return_counts=True)
+                pair, row = np.divmod(found, len(sizes))
+                first = np.flatnonzero(np.diff(pair, prepend=-1))
+                wanted = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
+                sums = [np.add.reduceat(x, first) if len(first) else x for x in (times * wanted[row], times)]
+                places = pa.StructArray.from_arrays([batch.column(0).take(pa.array(row)), pa.array(times.astype(np.int32))], ["doc", "times"])
+                ends = pa.array(np.append(first, len(pair)), pa.int32())
+                yield pa.record_batch([*(names.take(pa.array(x)) for x in np.divmod(pair[first], len(names))), *map(pa.array, sums),
+                                       pa.ListArray.from_arrays(ends, places)], names=["before", "word", "target_count", "all_count", "places"])
+
+    kind = docs.schema[0].dataType.simpleString()
+    return docs.mapInArrow(scan, "before binary, word binary, target_count bigint, all_count bigint, "
+                                 f"places array<struct<doc:{kind},times:int>>")
+
+
+def word_table(pairs: DataFrame) -> DataFrame:
+    """(name, target_seen, all_seen, target_share, all_share): each word's counts and shares.
+
+    The empty word counts the texts that have words.  Shares count each word half a time more.
     """
-    words = [text.lower().split() for text in texts]
-    sizes = np.array([len(w) for w in words], np.int64)
-    hashes = np.fromiter((h for w in words for h in map(crc32, w)), np.uint64, int(sizes.sum()))
-    before = np.roll(hashes, 1)
-    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0
-    shift = np.uint64(64 - bits)
-    found = hashes * SPREAD, before * SPREAD, (before * SPREAD ^ hashes) * SPREAD
-    return *((cell >> shift).astype(np.int64) for cell in found), sizes
+    names = F.when(F.length("before") == 0, F.array("word", "before")).otherwise(F.array("word"))
+    words = (pairs.select(F.explode(names).alias("name"), "target_count", "all_count")
+             .groupBy("name").agg(F.sum("target_count").alias("target_seen"), F.sum("all_count").alias("all_seen")))
+    sums = words.agg(F.sum("target_seen").alias("_target"), F.sum("all_seen").alias("_all"), F.count("name").alias("_words"))
+    shares = {f"{model}_share": (F.col(f"{model}_seen") + 0.5) / (F.col(f"_{model}") + 0.5 * F.col("_words")) for model in ("target", "all")}
+    return words.crossJoin(F.broadcast(sums)).withColumns(shares).drop("_target", "_all", "_words")
 
 
-def count_cells(docs: DataFrame, text: str, target: str, bits: int) -> DataFrame:
-    """(cell, target_count, all_count) over all documents; pair cells follow the word cells.
+def loss(model: str, prior: float = 8.0) -> Column:
+    """Minus log2 of a word's probability after the word before it.
 
-    Each task sends one row per cell at most, however often a word occurs.
+    The word's own share of the corpus is the prior that the pair's count is added to.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, 2 << bits), np.int64)
-        for whole in batches:
-            for at in range(0, len(whole), 1000):
-                batch = whole.slice(at, 1000)
-                word, _, pair, sizes = cells([t.as_py() or b"" for t in batch.column(0)], bits)
-                wanted = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-                for row, docs_in in enumerate((wanted, np.ones_like(wanted))):
-                    words_in = np.repeat(docs_in, sizes)
-                    sums[row] += np.bincount(np.concatenate([word[words_in], pair[words_in] + (1 << bits)]), minlength=2 << bits)
-                    sums[row, 0] += (sizes[docs_in] > 0).sum()
-        seen = np.flatnonzero(sums[1])
-        for part in np.array_split(seen, max(1, len(seen) // 100_000)):
-            yield pa.record_batch([pa.array(part.astype(np.int32)), *map(pa.array, sums[:, part])], names=["cell", "target_count", "all_count"])
-
-    return (docs.select(F.col(text).cast("binary"), target).mapInArrow(count, "cell int, target_count bigint, all_count bigint")
-            .groupBy("cell").agg(F.sum("target_count").alias("target_count"), F.sum("all_count").alias("all_count")))
-
-
-def log_models(counts: pa.Table, bits: int) -> np.ndarray:
-    """Counts as a dense array: [target, all] by [words, pairs] by cell."""
-    table = np.zeros((2, 2 << bits), np.float32)
-    table[:, counts.column("cell").to_numpy()] = [counts.column("target_count").to_numpy(), counts.column("all_count").to_numpy()]
-    return table.reshape(2, 2, 1 << bits)
-
-
-def losses(model: np.ndarray, word: np.ndarray, before: np.ndarray, pair: np.ndarray, prior: float = 8.0) -> np.ndarray:
-    """Minus log2 of each word's probability after the word before it.
-
-    A word's own share of the corpus, each cell counted half a time more, is the prior that the
-    pair's count is added to.
-    """
-    words, pairs = model
-    share = (words[word] + 0.5) / (words.sum(dtype=np.float64) + 0.5 * len(words))
-    return -np.log2((pairs[pair] + prior * share) / (words[before] + prior))
+    return -F.log2((F.col(f"{model}_pairs") + prior * F.col(f"{model}_share")) / (F.col(f"{model}_before") + prior))
 
 
-def score_domain(docs: DataFrame, target: DataFrame, key: str = "doc_id", text: str = "text", bits: int = 19) -> DataFrame:
+def score_domain(docs: DataFrame, target: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_words, target_loss, background_loss, score): losses in bits per word.
 
     ``target`` names the keys of the target documents; the background is all documents.
     ``score`` is the target's loss less the background's: the lower, the closer to the target.
-    ``bits`` fixes the table's size, which every task receives; all words of all documents are
-    counted in it.  A text without words has 0 in every column; a null text is such a text.
+    A text without words has 0 in every column; a null text is such a text.  Keys are unique.
     """
     wanted = target.select(key).distinct().withColumn("_target", F.lit(True))
-    marked = docs.select(key, text).join(wanted, key, "left").withColumn("_target", F.coalesce("_target", F.lit(False)))
-    shared = docs.sparkSession.sparkContext.broadcast(log_models(count_cells(marked, text, "_target", bits).toArrow(), bits))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, len(whole), 1000):
-                batch = whole.slice(at, 1000)
-                *found, sizes = cells([t.as_py() or b"" for t in batch.column(1)], bits)
-                means = []
-                for model in shared.value:
-                    total = np.zeros(len(sizes))
-                    if sizes.any():
-                        total[sizes > 0] = np.add.reduceat(losses(model, *found), (np.cumsum(sizes) - sizes)[sizes > 0])
-                    means.append(total / np.maximum(sizes, 1))
-                yield pa.record_batch([batch.column(0), pa.array(sizes), *map(pa.array, means), pa.array(means[0] - means[1])],
-                                      names=[key, "n_words", "target_loss", "background_loss", "score"])
-
-    kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, F.col(text).cast("binary")).mapInArrow(
-        score, f"`{key}` {kind}, n_words bigint, target_loss double, background_loss double, score double")
+    marked = docs.select(key, F.col(text).cast("binary").alias("_text")).join(wanted, key, "left")
+    pairs = pair_table(marked.select(key, "_text", F.coalesce("_target", F.lit(False)).alias("_target")))
+    words, same = word_table(pairs), Window.partitionBy("before", "word")
+    after = words.select(F.col("name").alias("word"), "target_share", "all_share")
+    before = words.select(F.col("name").alias("before"), F.col("target_seen").alias("target_before"), F.col("all_seen").alias("all_before"))
+    counted = pairs.select("before", "word", "places", F.sum("target_count").over(same).alias("target_pairs"), F.sum("all_count").over(same).alias("all_pairs"))
+    losses = counted.join(after, "word").join(before, "before").select("places", loss("target").alias("target_loss"), loss("all").alias("all_loss"))
+    sums = (losses.select("target_loss", "all_loss", F.inline("places")).groupBy(F.col("doc").alias(key))
+            .agg(F.sum("times").alias("n_words"), *(F.sum(F.col(name) * F.col("times")).alias(name) for name in ("target_loss", "all_loss"))))
+    means = [F.coalesce(F.col(name) / F.col("n_words"), F.lit(0.0)) for name in ("target_loss", "all_loss")]
+    return docs.select(key).join(sums, key, "left").select(
+        key, F.coalesce("n_words", F.lit(0)).alias("n_words"), means[0].alias("target_loss"), means[1].alias("background_loss"), (means[0] - means[1]).alias("score"))

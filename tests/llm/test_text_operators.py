@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -195,12 +196,31 @@ def test_domain_scores_tell_domains_apart(spark, odd):
     rng = random.Random(5)
     rows = [(i, " ".join(rng.choices(["sea", "ship", "sail", "wind"] if i % 2 else ["bank", "loan", "rate", "bond"], k=50))) for i in range(200)]
     docs = spark.createDataFrame(rows, DOCS)
-    found = domain_scoring.score_domain(docs.union(odd.selectExpr("doc_id + 1000", "text")), docs.where("doc_id % 2 = 1 AND doc_id < 100"), bits=12).toPandas()
+    found = domain_scoring.score_domain(docs.union(odd.selectExpr("doc_id + 1000", "text")), docs.where("doc_id % 2 = 1 AND doc_id < 100")).toPandas()
     known = found[found.doc_id < 200]
     assert known.score[known.doc_id % 2 == 1].max() < known.score[known.doc_id % 2 == 0].min()
     assert (found.set_index("doc_id").loc[[1000, 1001, 1002]].to_numpy() == 0).all()
 
 
+def test_domain_losses_match_exact_counts(spark):
+    rng = random.Random(6)
+    texts = {i: prose(rng, 40).replace("w1", "the w1") for i in range(60)}
+    seen, pairs = [Counter(), Counter()], [Counter(), Counter()]
+    for key, text in texts.items():
+        words = ["", *text.split()]
+        for model in (0, 1) if key < 20 else (1,):
+            seen[model].update(words)
+            pairs[model].update(zip(words, words[1:]))
+    found = domain_scoring.score_domain(spark.createDataFrame([*texts.items()], DOCS), spark.range(20).toDF("doc_id")).collect()
+    for row in found:
+        words = ["", *texts[row.doc_id].split()]
+        for model, mean in enumerate((row.target_loss, row.background_loss)):
+            total = sum(seen[model].values()) + 0.5 * len(seen[1])
+            chances = [(pairs[model][a, b] + 8 * (seen[model][b] + 0.5) / total) / (seen[model][a] + 8) for a, b in zip(words, words[1:])]
+            assert mean == pytest.approx(-np.log2(chances).mean(), rel=1e-9)
+    assert len(found) == 60
+
+
 def test_page_articles(spark, tables):
     pages = tables["pages"]
     found = {r.page_id: r for r in page_text.extract_text(pages).collect()}
