@@ -187,10 +187,10 @@ class Wrapper:
             parts.append(f"({''.join(inner)})+" if len(group) > 1 else inner[0])
         return "".join(parts)
 
-    def article(self, steady: int = 5) -> tuple[list[Path], list[Path]]:
-        """(roots of the article, slots inside that hold the same text on every page).
+    def article(self) -> list[Path]:
+        """The roots of the article.
 
-        The roots are the article elements outside the frame, else the main region, else the
+        They are the article elements outside the frame, else the main region, else the
         element whose own blocks hold most text outside links, with the elements around it as
         long as they add little.
         """
@@ -208,9 +208,7 @@ class Wrapper:
             while len(root) > 3 and under(root) >= 0.8 * under(root[:-1]):
                 root = root[:-1]
             roots = [root]
-        held = {path: slot for path, slot in inside.items() if any(path[:len(root)] == root for root in roots)}
-        differs = any(slot[1] is None for slot in held.values())
-        return roots, [path for path, slot in held.items() if differs and slot[1] is not None and slot[0] >= steady]
+        return roots
 
     def dump(self) -> str:
         return json.dumps([[[*x] for x in part.items()] for part in (self.order, self.seen, self.slots)])
@@ -223,10 +221,10 @@ class Wrapper:
         return found
 
 
-def main_text(page: Page, roots: list[Path], steady: set[Path]) -> str:
-    """The page's blocks under the roots, without its frame and steady slots, one to a line."""
-    return "\n".join(text for path, text, _ in page.blocks if path not in steady
-                     and any(path[:len(root)] == root and not any(map(is_frame, path[len(root):])) for root in roots))
+def main_text(page: Page, roots: list[Path]) -> str:
+    """The page's blocks under the roots, without its frame, one to a line."""
+    return "\n".join(text for path, text, _ in page.blocks
+                     if any(path[:len(root)] == root and not any(map(is_frame, path[len(root):])) for root in roots))
 
 
 def host_of(url: str) -> Column:
@@ -283,20 +281,19 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html:
     rules = stored(infer_wrappers(pages, url, html).select("host", "rules"), "wrappers")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, tuple[list[Path], set[Path]]] = {}
+        known: dict[str, list[Path]] = {}
         for whole in batches:
             for at in range(0, len(whole), 1000):
                 batch, texts = whole.slice(at, 1000), []
                 for body, rule in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                     if rule not in known:
-                        roots, steady = json.loads(rule)
-                        known[rule] = [tuple(r) for r in roots], {tuple(s) for s in steady}
+                        known[rule] = [tuple(root) for root in json.loads(rule)]
                     page = Page(body or "")
-                    text = main_text(page, *known[rule])
+                    text = main_text(page, known[rule])
                     if not text and page.blocks:
                         alone = Wrapper()
                         alone.add_page(page)
-                        text = main_text(page, alone.article()[0], set())
+                        text = main_text(page, alone.article())
                     texts.append(text)
                 yield pa.record_batch([*batch.columns[:2], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                                       names=[key, url, "text", "n_chars"])

@@ -241,6 +241,14 @@ def test_page_text_without_an_article_element(spark):
     assert found[3] == "Title 3\nFirst 3 link text & more.\none 3\ntwo" and found[10] == found[11] == ""
 
 
+def test_article_parts_that_are_equal_on_all_pages_stay(spark):
+    # Invented pages: one article with a list under five addresses, beside articles without one.
+    page = "<html><body><article><h2>Summary</h2><p>Text {0}</p>{1}</article></body></html>"
+    rows = [(i, f"https://site.example/{i}", page.format(max(i, 4), "<ul><li>item</li></ul>" if i < 5 else "")) for i in range(9)]
+    found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[0] == "Summary\nText 4\nitem" and found[8] == "Summary\nText 8"
+
+
 def test_fingerprints(spark, tables, odd):
     docs = odd.union(tables["documents"].selectExpr("doc_id + 1000", "text"))
     rows = [(r.doc_id, r.text or "") for r in docs.orderBy("doc_id").collect()]
