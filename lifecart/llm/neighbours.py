@@ -2,7 +2,8 @@
 
 The tree is fitted on a bounded sample and splits all vectors into leaves.  A query walks the
 tree best bin first: a priority queue holds the branches seen so far, and the nearest is opened
-next.  How many leaves a query visits is calibrated against exact neighbours in the sample.
+next.  How many leaves a query visits is calibrated against exact neighbours in the sample; it
+goes on where they hold too few rows.
 """
 
 from __future__ import annotations
@@ -127,10 +128,24 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = 10
             block = np.arange(len(leaf)) % np.array(blocks)[leaf]
             yield pa.record_batch([pa.array(leaf), pa.array(block), *batch.columns], names=["leaf", "block", "id", "v"])
 
+    right = F.size("v") == size
+    shape = f"leaf bigint, block bigint, id {kind}, v {vectors.schema[vector].dataType.simpleString()}"
+    placed = kept.where(right).mapInArrow(place, shape)
+    held = {row["leaf"]: row["count"] for row in placed.groupBy("leaf").count().collect()}
+
+    def leaves_for(point: np.ndarray) -> Iterator[int]:
+        """The calibrated number of leaves, and more until they hold enough rows."""
+        rows = 0
+        for number, leaf in enumerate(tree.leaves_near(point)):
+            if number >= visits and rows > nearest:
+                return
+            rows += held.get(leaf, 0)
+            yield leaf
+
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             stops = [(row, leaf, block) for row, point in enumerate(matrix(batch.column("v")))
-                     for leaf, _ in zip(tree.leaves_near(point), range(visits)) for block in range(blocks[leaf])]
+                     for leaf in leaves_for(point) for block in range(blocks[leaf])]
             row, leaf, block = (pa.array(x, pa.int64()) for x in zip(*stops)) if stops else [pa.array([], pa.int64())] * 3
             yield pa.record_batch([leaf, block, *batch.take(row).columns], names=["leaf", "block", "id", "v"])
 
@@ -144,12 +159,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = 10
             found.append(pa.table({"query": pa.array([query] * len(best), ids.type), "id": ids.take(pa.array(best)), "score": far[best]}))
         return pa.concat_tables(found) if found else pa.table({"query": ids[:0], "id": ids[:0], "score": pa.array([], pa.float64())})
 
-    right = F.size("v") == size
     asked = usable(queries.select(F.col(key).alias("query_id"), F.col(vector).alias("v")), "v").where(right)
     distinct = asked.groupBy("v").agg(F.min("query_id").alias("id"))
-    shape = f"leaf bigint, block bigint, id {kind}, v {vectors.schema[vector].dataType.simpleString()}"
     stops = distinct.select("id", "v").mapInArrow(visit, shape).groupBy("leaf", "block")
-    there = kept.where(right).mapInArrow(place, shape).groupBy("leaf", "block")
+    there = placed.groupBy("leaf", "block")
     found = stops.cogroup(there).applyInArrow(search, f"query {kind}, id {kind}, score double")
     best = Window.partitionBy("query").orderBy("score", "id")
     found = found.withColumn("_at", F.row_number().over(best)).where(F.col("_at") <= nearest + 1)

@@ -192,6 +192,15 @@ def test_neighbours_reach_recall(spark):
     assert hits >= 0.9 * len(found)
 
 
+def test_neighbours_of_outliers_are_complete(spark):
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(8, 8))[np.arange(2000) % 8] * 50 + rng.normal(size=(2000, 8))
+    points[:3] += 5000
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id < 5"), recall=0.5).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(5), 10)
+
+
 def test_domain_scores_tell_domains_apart(spark, odd):
     rng = random.Random(5)
     rows = [(i, " ".join(rng.choices(["sea", "ship", "sail", "wind"] if i % 2 else ["bank", "loan", "rate", "bond"], k=50))) for i in range(200)]
