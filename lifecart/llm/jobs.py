@@ -11,8 +11,9 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lifecart.llm import byte_bpe, domain_scoring, fingerprints, neighbours, packing, page_text, passages, quality, sharding, simhash
+from lifecart.llm import byte_bpe, domain_scoring, fingerprints, neighbours, packing, page_text, passages, quality, repeated_strings, sharding, simhash
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,3 +80,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merkle fingerprints of every document and of an edited copy, with their likeness."""
     return fingerprints.compare_neighbours(table(spark, data_dir, "documents"))
+
+
+def repeated_strings_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the strings of 400 bytes that stand elsewhere too, as checksums."""
+    found = repeated_strings.cut_repeats(table(spark, data_dir, "documents"), 400)
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+    return found.select("doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+                        F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
