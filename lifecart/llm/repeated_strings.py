@@ -201,16 +201,18 @@ def cut_out(texts: DataFrame, places: DataFrame, length: int) -> DataFrame:
 def repeated_windows(texts: DataFrame, pieces: DataFrame, length: int, parts: list[int]) -> DataFrame:
     """(row, start, windows): all strings of ``length`` bytes in ``pieces`` that stand there more than once.
 
-    ``pieces`` (row, at, text) are parts of ``texts`` (row, text) or all of them.
+    ``pieces`` (row, at, text) are parts of ``texts`` (row, text) or all of them.  Groups are
+    counted into tables of their own, as Spark splits a hot group in a join of two plain tables.
     """
     found = find_regions(pieces, length, parts[0])
     shared = found.groupBy("least").agg(F.count(F.lit(1)).alias("n"), (F.min("whole") == F.max("whole")).alias("same")).where("n > 1").drop("n")
-    places = stored(found.join(shared, "least"), "repeated-places")
+    places = stored(found.join(stored(shared, "repeated-parts"), "least"), "repeated-places")
     unlike = places.where("NOT same")
-    wholes = unlike.groupBy("least", "whole").agg(F.count(F.lit(1)).alias("n"), F.first(F.struct("row", "start", "windows")).alias("place"))
+    wholes = stored(unlike.groupBy("least", "whole").agg(F.count(F.lit(1)).alias("n"), F.first(F.struct("row", "start", "windows")).alias("place")),
+                    "repeated-texts")
     copies = unlike.join(wholes.where("n > 1").select("least", "whole"), ["least", "whole"], "left_semi")
     groups = wholes.groupBy("least").agg(F.count(F.lit(1)).alias("texts"), F.min("n").alias("fewest")).where("fewest = 1")
-    single = stored(wholes.join(groups, "least").select("least", "place.*", "texts"), "repeated-groups")
+    single = stored(wholes.join(stored(groups, "repeated-counts"), "least").select("least", "place.*", "texts"), "repeated-groups")
     marks = [places.where("same"), copies, sort_groups(cut_out(texts, single.where(F.col("texts") <= CROWD), length), length)]
     crowded = single.where(F.col("texts") > CROWD)
     if not crowded.isEmpty():

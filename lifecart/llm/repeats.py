@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from lifecart.llm.storage import stored
+
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 #: A run repeats its period so often, and has so many words, at least.
 TIMES, LEAST = 4, 6
@@ -141,7 +143,7 @@ def collapse_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     """
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
     texts = docs.select(F.col(key).alias("key"), F.unhex(F.md5(body)).alias("name"), body.alias("text"))
-    runs = stitched(tile_fragments(texts.select("name", "text")))
+    runs = stored(stitched(tile_fragments(texts.select("name", "text"))), "runs")
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
