@@ -141,4 +141,4 @@ def money(c: Column) -> Column:
 def has_text(c: ColumnLike) -> Column:
     """Not null and contains a character other than space."""
     v = col(c)
-    return v.isNotNull() & (F.length(F.regexp_replace(v, " ", "")) > 0)
+    return v.isNotNull() & (F.length(F.trim(v)) > 0)

@@ -156,8 +156,9 @@ def order_review_agg(spark: SparkSession, data_dir: str) -> DataFrame:
     return Shop(spark, data_dir).review_agg
 
 
-def order_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Shop(spark, data_dir).order_mart
+def order_mart(spark: SparkSession, data_dir: str, collation: str | None = None) -> DataFrame:
+    """One row per order; ``collation`` (e.g. UNICODE_CI_AI) makes spellings equal in joins and groups."""
+    return Shop(spark, data_dir, collation=collation).order_mart
 
 
 def order_delivery_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,8 +202,9 @@ def customer_experience_profile(spark: SparkSession, data_dir: str) -> DataFrame
     return Shop(spark, data_dir).experience
 
 
-def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Shop(spark, data_dir).features.select(*FEATURE_COLUMNS)
+def customer_features(spark: SparkSession, data_dir: str, collation: str | None = None) -> DataFrame:
+    """One row per person; ``collation`` as for :func:`order_mart`."""
+    return Shop(spark, data_dir, collation=collation).features.select(*FEATURE_COLUMNS)
 
 
 def quantile_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,23 +15,30 @@ from pyspark.sql import DataFrame, SparkSession
 from lifecart.plans import customers as cust
 from lifecart.plans import orders as ords
 from lifecart.plans import segments as seg
-from lifecart.sources.tables import read_table
+from lifecart.sources.tables import collated, read_table
 
 
 class Shop:
-    """Raw tables (read from ``data_dir`` or given as DataFrames) and derived marts."""
+    """Raw tables (read from ``data_dir`` or given as DataFrames) and derived marts.
+
+    Text compares exactly unless a ``collation`` says otherwise; it then holds for all marts.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None,
-                 tables: dict[str, DataFrame] | None = None):
+                 tables: dict[str, DataFrame] | None = None, collation: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self._tables = dict(tables or {})
+        self.collation = collation
+        self._tables = {name: self._compared(df) for name, df in (tables or {}).items()}
+
+    def _compared(self, df: DataFrame) -> DataFrame:
+        return collated(df, self.collation) if self.collation else df
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
             if self.data_dir is None:
                 raise KeyError(f"table {name!r} was not given and no data folder is set")
-            self._tables[name] = read_table(self.spark, self.data_dir, name)
+            self._tables[name] = self._compared(read_table(self.spark, self.data_dir, name))
         return self._tables[name]
 
     # raw tables -------------------------------------------------------

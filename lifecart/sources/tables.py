@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from lifecart.sources.schemas import SCHEMAS, TABLE_NAMES
 
@@ -31,6 +31,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def collated(df: DataFrame, collation: str) -> DataFrame:
+    """The table with its text compared under a collation, e.g. UNICODE_CI_AI for neither case nor accents.
+
+    Joins, groups, distinct counts, filters and ties on these columns then follow the collation;
+    the values stay as they are, and a group shows one of its spellings.
+    """
+    text = StringType(collation)
+    return df.select(*[F.col(f.name).cast(text).alias(f.name) if isinstance(f.dataType, StringType) else f.name
+                       for f in df.schema.fields])
+
+
 def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """Read a parquet path, or None when nothing is stored there (works for any store
     Spark can read; only the footers are touched until an action runs)."""
