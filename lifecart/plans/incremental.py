@@ -1,25 +1,36 @@
 """Incremental upsert of order-grain delivery facts.
 
-The target is a parquet table stored as numbered versions
-(``<target>/v000001``, ...) with a commit log (``<target>/_commits``) that
-records each finished version.  A merge computes the facts of the current
-source, keeps target rows whose order_id is absent from the source (no
-deletes), replaces changed rows and inserts new ones, and writes the result
-as the next version.  Re-running on unchanged input finds no changed row and
-writes nothing, so the job is idempotent; a half-written version is never
-read because a version becomes current only once its commit row exists.
+The target is a table split into parts by a hash of its key.  A commit log (``<target>/_commits``)
+has one row per finished version, which names the folder that holds each part.  A merge compares
+the updates with the parts that their keys fall into, and writes only the parts with new or changed
+rows; all others stay where they are.  Keys that the updates lack are kept.  Re-running on
+unchanged input finds no changed row and writes nothing.  Every write has a folder of its own and
+counts only once its commit row exists, so a run that stops half-way changes nothing, and readers
+of an earlier version aren't disturbed.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import time
+import uuid
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StructType
+
 from lifecart.functions.columns import day_diff, delayed_flag
 from lifecart.sources.tables import read_parquet_if_present
 
+#: Parts of a new target; large tables want more, so that a part is a few files.
+PARTS = 64
+PART = "_part"
+
 FACT_COLUMNS = ("order_id", "customer_unique_id", "order_status", "purchase_date", "delivery_days",
                 "delay_days", "is_delayed")
 
@@ -35,45 +46,81 @@ def order_facts(orders: DataFrame, customers: DataFrame) -> DataFrame:
         .alias("is_delayed"))
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """One version of a split table: where each part lies, relative to the table's folder."""
+
+    version: int
+    parts: int
+    schema: str
+    folders: dict[int, str]
+
+    def read(self, spark: SparkSession, target: str, parts: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the given parts, or of all."""
+        wanted = self.folders if parts is None else self.folders.keys() & set(parts)
+        schema = StructType.fromJson(json.loads(self.schema))
+        if not wanted:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(*(os.path.join(target, self.folders[p]) for p in sorted(wanted)))
+
+
 def _commit_log(target: str) -> str:
     return os.path.join(target, "_commits")
 
 
 def versions(spark: SparkSession, target: str) -> list[int]:
-    """Committed version numbers of a versioned table, oldest first."""
+    """Committed version numbers of a split table, oldest first."""
     log = read_parquet_if_present(spark, _commit_log(target))
     if log is None:
         return []
     return [r["version"] for r in log.select("version").distinct().orderBy("version").collect()]
 
 
-def _version_path(target: str, version: int) -> str:
-    return os.path.join(target, f"v{version:06d}")
+def current_snapshot(spark: SparkSession, target: str) -> Snapshot | None:
+    """The highest version; of one that was committed again, the last commit."""
+    log = read_parquet_if_present(spark, _commit_log(target))
+    row = log and log.orderBy(F.desc("version"), F.desc("committed")).first()
+    return Snapshot(row["version"], row["parts"], row["schema"], row["folders"]) if row else None
 
 
-def current_version(spark: SparkSession, target: str) -> str | None:
-    v = versions(spark, target)
-    return _version_path(target, v[-1]) if v else None
+def read_current(spark: SparkSession, target: str) -> DataFrame | None:
+    now = current_snapshot(spark, target)
+    return now.read(spark, target) if now else None
 
 
-def read_current(spark: SparkSession, target: str) -> DataFrame | None:
-    path = current_version(spark, target)
-    return spark.read.parquet(path) if path else None
+def part_of(key: str | None, parts: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int") if key else F.lit(0)
 
 
-def commit_version(spark: SparkSession, df: DataFrame, target: str, version: int | None) -> str:
-    """Write ``df`` as a new version, then record it in the commit log.
+def write_parts(df: DataFrame, target: str, version: int, part: Column) -> dict[int, str]:
+    """Write the rows split by ``part`` into a new folder; the folder of each part that has rows.
 
-    A version is visible only once its commit row exists, so a write that
-    fails half-way is never read; re-writing the same version number (a
-    replayed stream batch) overwrites its folder and commits it again.
+    Rows are dealt by part, and Spark splits or joins the pieces to files of a good size.
     """
-    v = versions(spark, target)
-    n = version if version is not None else (v[-1] + 1 if v else 1)
-    out = _version_path(target, n)
-    df.write.mode("overwrite").parquet(out)
-    spark.createDataFrame([(n,)], "version int").write.mode("append").parquet(_commit_log(target))
-    return out
+    folder = f"v{version:06d}-{uuid.uuid4().hex[:12]}"
+    path = os.path.join(target, folder)
+    df.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).parquet(path)
+    written = read_parquet_if_present(df.sparkSession, path)
+    found = written.select(PART).distinct().collect() if written else []
+    return {r[PART]: os.path.join(folder, f"{PART}={r[PART]}") for r in found}
+
+
+def commit(spark: SparkSession, target: str, snapshot: Snapshot) -> None:
+    """Make the snapshot the current version: one row in the log."""
+    row = (snapshot.version, time.time_ns(), snapshot.parts, snapshot.schema, snapshot.folders)
+    (spark.createDataFrame([row], "version int, committed bigint, parts int, schema string, folders map<int,string>")
+     .coalesce(1).write.mode("append").parquet(_commit_log(target)))
+
+
+def commit_version(spark: SparkSession, df: DataFrame, target: str, version: int | None,
+                   key: str | None = None, parts: int = PARTS) -> list[int]:
+    """Write ``df`` as a whole new version, split by ``key`` if there is one; the parts written."""
+    now = current_snapshot(spark, target)
+    number = version if version is not None else (now.version + 1 if now else 1)
+    split = parts if key else 1
+    folders = write_parts(df, target, number, part_of(key, split))
+    commit(spark, target, Snapshot(number, split, df.schema.json(), folders))
+    return sorted(folders)
 
 
 def changed_rows(source: DataFrame, target: DataFrame, key: str = "order_id") -> DataFrame:
@@ -88,19 +135,29 @@ def changed_rows(source: DataFrame, target: DataFrame, key: str = "order_id") ->
 
 
 def merge_into(spark: SparkSession, updates: DataFrame, target: str, key: str = "order_id",
-               version: int | None = None) -> str | None:
-    """Upsert ``updates`` (one row per key) into the versioned ``target``.
+               version: int | None = None, parts: int = PARTS) -> list[int] | None:
+    """Upsert ``updates`` (one row per key) into the split ``target``.
 
-    Returns the path of the version written, or None when nothing changed.
+    Returns the parts that were written anew, or None when nothing changed.  ``parts`` counts
+    for a new target only.
     """
-    current = read_current(spark, target)
-    if current is None:
-        return commit_version(spark, updates, target, version)
-    delta = changed_rows(updates, current, key)
-    if delta.limit(1).count() == 0:
-        return None
-    kept = current.join(delta.select(key), key, "left_anti")
-    return commit_version(spark, kept.unionByName(delta), target, version)
+    now = current_snapshot(spark, target)
+    if now is None:
+        return commit_version(spark, updates, target, version, key, parts)
+    part = part_of(key, now.parts)
+    touched = [r[PART] for r in updates.select(part.alias(PART)).distinct().collect()]
+    delta = changed_rows(updates, now.read(spark, target, touched), key).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        changed = [r[PART] for r in delta.select(part.alias(PART)).distinct().collect()]
+        if not changed:
+            return None
+        number = version if version is not None else now.version + 1
+        kept = now.read(spark, target, changed).join(delta.select(key), key, "left_anti")
+        folders = write_parts(kept.unionByName(delta), target, number, part)
+    finally:
+        delta.unpersist()
+    commit(spark, target, replace(now, version=number, folders=now.folders | folders))
+    return sorted(changed)
 
 
 def incremental_merge(spark: SparkSession, orders: DataFrame, customers: DataFrame,

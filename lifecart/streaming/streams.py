@@ -4,8 +4,9 @@ enrolment.
 Each job reads its table as a file stream, keeps its progress (offsets and
 aggregation state) in a checkpoint folder, and writes through
 ``foreachBatch`` into a versioned parquet table whose version number is the
-batch id.  A batch replayed after a failure rewrites the same version, so a
-stop and restart neither loses nor duplicates rows.
+batch id.  A batch replayed after a failure takes the place of the same version, so a
+stop and restart neither loses nor duplicates rows.  An upsert rewrites only the parts
+of the table that its keys fall into.
 """
 
 from __future__ import annotations
@@ -24,9 +25,10 @@ def _source(spark: SparkSession, path: str, table: str, max_files: int | None) -
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if path.endswith(".parquet") and os.path.isfile(path):
+    name = os.path.basename(path)
+    if name in map(os.path.basename, spark.read.schema(SCHEMAS[table]).parquet(path).inputFiles()):
         # a table stored as one file: watch its folder, restricted to that file name
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+        return reader.option("pathGlobFilter", name).parquet(os.path.dirname(path))
     return reader.parquet(path)
 
 

@@ -58,6 +58,50 @@ def test_incremental_merge_equals_full_rebuild(spark, odd_dir, tmp_path):
     assert result.count() == result.select("order_id").distinct().count()
 
 
+def test_merge_rewrites_only_parts_with_changes(spark, tmp_path):
+    target = str(tmp_path / "facts")
+    rows = spark.range(5000).selectExpr("id AS order_id", "id % 7 AS days")
+    assert inc.merge_into(spark, rows, target, parts=32) == list(range(32))
+    before = inc.current_snapshot(spark, target)
+    change = spark.createDataFrame([(11, 99), (4999, 4999 % 7), (7000, 1)], "order_id bigint, days bigint")
+    changed = {r[0] for r in change.where("order_id != 4999").select(inc.part_of("order_id", 32)).collect()}
+    assert inc.merge_into(spark, change, target) == sorted(changed)
+    after = inc.current_snapshot(spark, target)
+    assert {part for part in after.folders if after.folders[part] != before.folders[part]} == changed
+    expected = {r.order_id: r.days for r in rows.collect()} | {11: 99, 7000: 1}
+    assert {r.order_id: r.days for r in inc.read_current(spark, target).collect()} == expected
+    # readers of the earlier version still find it
+    assert before.read(spark, target).count() == 5000
+
+
+def test_merge_restarts_after_a_failure(spark, tmp_path, monkeypatch):
+    target = str(tmp_path / "facts")
+    rows = spark.range(300).selectExpr("id AS order_id", "0L AS days")
+    inc.merge_into(spark, rows, target)
+    later = rows.withColumn("days", F.col("order_id") % 2)
+
+    def stop(*_):
+        raise RuntimeError("stopped before the commit")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(inc, "commit", stop)
+        with pytest.raises(RuntimeError):
+            inc.merge_into(spark, later, target)
+    assert _rows(inc.read_current(spark, target)) == _rows(rows)
+    assert inc.merge_into(spark, later, target)
+    assert _rows(inc.read_current(spark, target)) == _rows(later)
+    assert inc.merge_into(spark, later, target) is None
+
+
+def test_empty_targets_take_rows_later(spark, tmp_path):
+    target = str(tmp_path / "facts")
+    rows = spark.range(3).selectExpr("id AS order_id")
+    assert inc.merge_into(spark, rows.limit(0), target) == []
+    assert inc.read_current(spark, target).count() == 0
+    inc.merge_into(spark, rows, target)
+    assert inc.read_current(spark, target).count() == 3
+
+
 def _write_parts(df, folder, parts):
     """Write the frame as numbered parquet files, one per call, in order."""
     for i, part in enumerate(parts):
