@@ -3,7 +3,8 @@
 Every table of a stage is written under the run folder and read back before anything else uses it.
 That cuts the lineage between stages (a lost executor recomputes at most one table, from written
 input), shared marts are computed once for all consumers, and a single stage can run alone on what
-earlier stages have stored.
+earlier stages have stored.  Beside each table lies a note of the raw files that it was made from. A
+table counts as stored only if these are still the same; one whose writing was broken off has no note.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from lifecart.plans import validation as val
 from lifecart.plans.shop import Shop
 from lifecart.sinks import outputs
 from lifecart.sources.schemas import TABLE_NAMES
-from lifecart.sources.tables import load_raw_tables, read_parquet_if_present
+from lifecart.sources.tables import input_manifest, load_raw_tables, read_parquet_if_present
 
 
 class Results(Shop):
@@ -133,6 +134,9 @@ STORED_AS = {"reviews": "order_reviews_dedup", "item_agg": "order_item_agg", "pa
              "review_agg": "order_review_agg", "dates": "analysis_date", "features": "customer_features",
              "thresholds": "quantile_thresholds", "segments": "customer_segments"}
 
+#: Where a stored table's folder says what it was made from.
+INPUT_NOTE = "_input"
+
 #: Tables that are also written as one ordered file with a header for the public folder.
 PUBLIC_FILES = rep.PUBLIC_ORDER | {"cohort_retention_long": ["cohort_month", "month_index"],
                                    "cohort_retention_matrix": ["cohort_month"]}
@@ -142,25 +146,47 @@ def table_folder(run_dir: str, attribute: str) -> str:
     return os.path.join(run_dir, STORED_AS.get(attribute, attribute))
 
 
-def stored_results(spark: SparkSession, data_dir: str, run_dir: str, stage: str) -> Results:
-    """What the stages before ``stage`` have stored; whatever they haven't is built when needed."""
+def input_state(spark: SparkSession, data_dir: str) -> str:
+    """All raw tables' files as one text; it changes when any of them is replaced."""
+    return " ".join(f"{r.table_name}:{r.files}:{r.bytes}:{r.checksum}" for r in input_manifest(spark, data_dir).orderBy("table_name").collect())
+
+
+def note_input(spark: SparkSession, folder: str, state: str) -> None:
+    """Write beside the table in ``folder`` what it was made from; replacing the table drops the note."""
+    (spark.createDataFrame([(folder, state)], "folder string, input string").coalesce(1)
+     .write.mode("overwrite").parquet(os.path.join(folder, INPUT_NOTE)))
+
+
+def valid_folders(spark: SparkSession, run_dir: str, state: str) -> set[str]:
+    """Folders of the stored tables that were made from the input as it is now."""
+    found = [read_parquet_if_present(spark, os.path.join(run_dir, *tables, INPUT_NOTE)) for tables in (("*",), ("raw", "*"))]
+    return {r.folder for notes in found if notes is not None for r in notes.where(notes["input"] == state).collect()}
+
+
+def stored_results(spark: SparkSession, data_dir: str, run_dir: str, stage: str, state: str) -> Results:
+    """What the stages before ``stage`` have stored for this input; the rest is built when needed."""
     earlier = list(STAGES)[:list(STAGES).index(stage)]
-    raw = {t: read_parquet_if_present(spark, os.path.join(run_dir, "raw", t)) for t in TABLE_NAMES if earlier}
-    results = Results(spark, data_dir, {t: df for t, df in raw.items() if df is not None})
+    valid = valid_folders(spark, run_dir, state)
+    raw = {t: os.path.join(run_dir, "raw", t) for t in TABLE_NAMES if earlier}
+    results = Results(spark, data_dir, {t: spark.read.parquet(path) for t, path in raw.items() if path in valid})
     for attribute in (a for s in earlier[1:] for a in STAGES[s]):
-        found = read_parquet_if_present(spark, table_folder(run_dir, attribute))
-        if found is not None:
-            setattr(results, attribute, found)
+        if table_folder(run_dir, attribute) in valid:
+            setattr(results, attribute, spark.read.parquet(table_folder(run_dir, attribute)))
     return results
 
 
-def store_stage(results: Results, run_dir: str, stage: str) -> list[tuple[str, int | None, str]]:
-    """Write the tables of one stage; (table, rows, status) for each."""
+def store_stage(results: Results, run_dir: str, stage: str, state: str) -> list[tuple[str, int | None, str]]:
+    """Write the tables of one stage, made from the input ``state``; (table, rows, status) for each."""
     if stage == "load_data":
-        return [tuple(r) for r in load_raw_tables(results.spark, results.data_dir, os.path.join(run_dir, "raw")).collect()]
+        report = [tuple(r) for r in load_raw_tables(results.spark, results.data_dir, os.path.join(run_dir, "raw")).collect()]
+        for name, _, status in report:
+            if status == "ok":
+                note_input(results.spark, os.path.join(run_dir, "raw", name), state)
+        return report
     report = []
     for attribute in STAGES[stage]:
         stored = outputs.write_table(getattr(results, attribute), table_folder(run_dir, attribute))
+        note_input(results.spark, table_folder(run_dir, attribute), state)
         setattr(results, attribute, stored)
         if attribute in PUBLIC_FILES:
             outputs.write_public(stored, attribute, PUBLIC_FILES[attribute])
@@ -177,18 +203,20 @@ def run_stage(spark: SparkSession, data_dir: str, run_dir: str, stage: str = "co
     """
     if stage not in STAGES:
         raise ValueError(f"unknown stage {stage!r}; there are {', '.join(STAGES)}")
-    report = store_stage(stored_results(spark, data_dir, run_dir, stage), run_dir, stage)
+    state = input_state(spark, data_dir)
+    report = store_stage(stored_results(spark, data_dir, run_dir, stage, state), run_dir, stage, state)
     return spark.createDataFrame([row[:2] for row in report], "table_name string, row_count bigint")
 
 
 def refresh(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
     """Run every stage; stops after loading if a raw table is missing or can't be read."""
-    report = [("load_data", *row) for row in store_stage(Results(spark, data_dir), run_dir, "load_data")]
+    state = input_state(spark, data_dir)
+    report = [("load_data", *row) for row in store_stage(Results(spark, data_dir), run_dir, "load_data", state)]
     if all(status == "ok" for *_, status in report):
         raw = {t: spark.read.parquet(os.path.join(run_dir, "raw", t)) for t in TABLE_NAMES}
         results = Results(spark, data_dir, raw)
         for stage in list(STAGES)[1:]:
-            report += [(stage, *row) for row in store_stage(results, run_dir, stage)]
+            report += [(stage, *row) for row in store_stage(results, run_dir, stage, state)]
     return spark.createDataFrame(
         [(step, *row) for step, row in enumerate(report, 1)],
         "step int, stage string, table_name string, rows bigint, status string").orderBy("step")

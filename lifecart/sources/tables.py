@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,29 @@ def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def input_manifest(spark: SparkSession, data_dir: str, tables: Iterable[str] = TABLE_NAMES) -> DataFrame:
+    """One row per table that is there: its files, their bytes, and a checksum of names, sizes and times.
+
+    Only the file listing is read, on any storage that Spark reads.  A table that was written anew
+    has another checksum.
+    """
+    def listed(name: str) -> DataFrame | None:
+        try:
+            return (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(data_dir, name))
+                    .select(F.lit(name).alias("table_name"), "path", "length", "modificationTime"))
+        except AnalysisException as e:
+            if e.getCondition() in NOTHING_THERE:
+                return None
+            raise
+
+    found = [files for files in map(listed, tables) if files is not None]
+    files = reduce(DataFrame.union, found) if found else spark.createDataFrame(
+        [], "table_name string, path string, length bigint, modificationTime timestamp")
+    return files.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"),
+        F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("checksum"))
+
+
 def _stored_schema(spark: SparkSession, path: str) -> StructType:
     """Schema recorded in the parquet footers (metadata only, no data scan)."""
     return spark.read.parquet(path).schema

@@ -5,8 +5,11 @@ import os
 import pytest
 
 from lifecart import jobs
-from lifecart.plans.pipeline import STAGES, run_stage
+from lifecart.plans.pipeline import STAGES, input_state, note_input, run_stage, table_folder, valid_folders
+from lifecart.plans.shop import Shop
 from lifecart.sinks import outputs
+from lifecart.sources.schemas import TABLE_NAMES
+from lifecart.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +53,30 @@ def test_unknown_stage_writes_nothing(spark, sf001, tmp_path):
     with pytest.raises(ValueError):
         run_stage(spark, sf001, str(tmp_path / "run"), "cohorts")
     assert not (tmp_path / "run").exists()
+
+
+def test_changed_tables_lead_to_rebuilt_marts(spark, odd_dir, tmp_path):
+    """Between two runs the orders are replaced under the same path, by fewer of them."""
+    data, run = tmp_path / "data", str(tmp_path / "run")
+    for name in TABLE_NAMES:
+        read_table(spark, odd_dir, name).write.parquet(str(data / f"{name}.parquet"))
+
+    def rows(stage):
+        return {r.table_name: r.row_count for r in run_stage(spark, str(data), run, stage).collect()}
+
+    everyone = rows("build_customer_mart")["customer_features"]
+    note = input_state(spark, str(data))
+    assert valid_folders(spark, run, note) == {table_folder(run, a) for a in STAGES["build_customer_mart"]}
+    # stored marts are read as they are: a mart made up here shows up in the next stage
+    mart = spark.read.parquet(table_folder(run, "features")).limit(everyone // 2).collect()
+    schema = spark.read.parquet(table_folder(run, "features")).schema
+    spark.createDataFrame(mart, schema).write.mode("overwrite").parquet(table_folder(run, "features"))
+    assert rows("segmentation")["customer_segments"] == everyone, "a table without a note isn't used"
+    note_input(spark, table_folder(run, "features"), note)
+    assert rows("segmentation")["customer_segments"] == everyone // 2
+
+    orders = read_table(spark, odd_dir, "shop_orders")
+    orders.where("order_id < '8'").write.mode("overwrite").parquet(str(data / "shop_orders.parquet"))
+    assert valid_folders(spark, run, input_state(spark, str(data))) == set()
+    segments = rows("segmentation")["customer_segments"]
+    assert segments == Shop(spark, str(data)).features.count() != everyone // 2
