@@ -24,6 +24,17 @@ def chi2_1dof_sf(x: float) -> float:
     return math.erfc(math.sqrt(x / 2.0))
 
 
+def chi2_sf(x: float, dof: int) -> float:
+    """Upper tail of the chi-square distribution, built up from one or two degrees of freedom."""
+    if x <= 0:
+        return 1.0
+    half, odd = x / 2.0, dof % 2
+    tail = math.erfc(math.sqrt(half)) if odd else math.exp(-half)
+    for k in range(4 - odd, dof + 1, 2):
+        tail += math.exp((k / 2 - 1) * math.log(half) - half - math.lgamma(k / 2))
+    return tail
+
+
 def normal_ppf(p: float) -> float:
     """Inverse standard normal CDF (Acklam's rational approximation refined by Newton steps)."""
     if not 0.0 < p < 1.0:

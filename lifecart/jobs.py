@@ -22,6 +22,7 @@ from lifecart.plans import experiment as exp
 from lifecart.plans import incremental as inc
 from lifecart.plans import logistics
 from lifecart.plans import loyalty
+from lifecart.plans import loyalty_drivers as drivers
 from lifecart.plans import orders as ords
 from lifecart.plans import pipeline
 from lifecart.plans import quality as dq
@@ -389,7 +390,7 @@ def first_order_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rpt.repeat_features(_Study(spark, data_dir).first_frame())
+    return drivers.repeat_features(_Study(spark, data_dir).first_frame())
 
 
 def repeat_segment_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -401,12 +402,12 @@ def segment_rate_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def repeat_driver_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = rpt.repeat_features(_Study(spark, data_dir).first_frame())
-    return rpt.driver_summary(spark, rpt.driver_models(feats))
+    """What brings first-time buyers back: odds ratios without and with knowledge of the service."""
+    return drivers.driver_table(spark, drivers.compare_models(repeat_features(spark, data_dir)))
 
 
 def odds_ratio_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rpt.odds_ratio_table(repeat_driver_models(spark, data_dir))
+    return drivers.odds_ratio_plot(repeat_driver_models(spark, data_dir))
 
 
 def repeat_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,11 @@
 standard errors.
 
 Each Newton step is one Spark job: every partition turns its rows into a
-dense design block with NumPy (``mapInPandas``), emits its partial
-X'WX, X'(y-mu), log-likelihood and the sandwich "meat" sum (y-mu)^2 x x' as
-(index, value) rows, and a grouped sum with map-side combine reduces them.
-Only 2*k*k + k numbers (k = model terms) reach the driver, never the rows.
+dense design block with NumPy (``mapInPandas``) and emits one row, an array
+with its partial X'WX, X'(y-mu), log-likelihood and the sandwich "meat" sum
+(y-mu)^2 x x'.  The arrays are added in a tree: p partitions are merged in
+about sqrt(p) groups of about sqrt(p) arrays, and the driver adds the rest.
+An array has k*(k+1) + k + 3 numbers (k = model terms), whatever the rows.
 The pass at the final estimate yields the Hessian and meat for the standard
 errors and the label mean for the null model, so no extra pass is needed.
 
@@ -23,7 +24,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,6 +71,12 @@ def _exp(x: float) -> float:
     return math.exp(x) if x < 709.0 else float("inf")
 
 
+def _varying(df: DataFrame, numeric: Sequence[str]) -> list[str]:
+    """The columns that have more than one value; the effect of others can't be told from the intercept."""
+    spans = df.agg(*[(F.min(c) < F.max(c)).alias(c) for c in numeric]).first()
+    return [c for c in numeric if spans[c]]
+
+
 def _levels(df: DataFrame, categorical: Sequence[str]) -> dict[str, list[str]]:
     if not categorical:
         return {}
@@ -101,6 +108,7 @@ def _accumulate(df: DataFrame, label: str, numeric, coded, beta: np.ndarray):
     """One pass at ``beta``: sum per-partition X'WX, X'(y-mu), log-likelihood, the robust
     meat sum (y-mu)^2 x x', row count and label sum."""
     k = 1 + len(numeric) + sum(len(v) for v in coded.values())
+    upper = np.triu_indices(k)
 
     def partial(batches):
         h = np.zeros((k, k))
@@ -123,19 +131,27 @@ def _accumulate(df: DataFrame, label: str, numeric, coded, beta: np.ndarray):
             ll += float(np.sum(y * eta - np.logaddexp(0.0, eta)))
             n += len(pdf)
             y_sum += float(y.sum())
-        vals = np.concatenate([h.ravel(), meat.ravel(), g, [ll, float(n), y_sum]])
-        yield pd.DataFrame({"i": np.arange(len(vals), dtype="int32"), "v": vals})
-
-    sums = (df.mapInPandas(partial, "i int, v double").groupBy("i").agg(F.sum("v").alias("v"))
-            .collect())
-    flat = np.zeros(2 * k * k + k + 3)
-    for r in sums:
-        flat[r["i"]] = r["v"]
-    kk = k * k
-    return _Pass(flat[:kk].reshape(k, k), flat[kk:2 * kk].reshape(k, k), flat[2 * kk:2 * kk + k],
+        # partitions g*g to (g+1)*(g+1) - 1 meet in group g
+        group = math.isqrt(TaskContext.get().partitionId())
+        yield pd.DataFrame({"group": [group], "sums": [np.concatenate([h[upper], meat[upper], g, [ll, float(n), y_sum]])]})
+
+    def add(arrays: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"sums": [np.sum(np.stack(arrays["sums"]), axis=0)]})
+
+    merged = df.mapInPandas(partial, "group int, sums array<double>").groupBy("group").applyInPandas(add, "sums array<double>")
+    flat = np.sum([r["sums"] for r in merged.collect()], axis=0)
+    half = len(upper[0])
+    return _Pass(_symmetric(flat[:half], k), _symmetric(flat[half:2 * half], k), flat[2 * half:2 * half + k],
                  float(flat[-3]), int(round(flat[-2])), float(flat[-1]))
 
 
+def _symmetric(values: np.ndarray, k: int) -> np.ndarray:
+    """The symmetric matrix whose upper triangle holds ``values``."""
+    full = np.zeros((k, k))
+    full[np.triu_indices(k)] = values
+    return full + np.triu(full, 1).T
+
+
 @dataclass
 class _Pass:
     hessian: np.ndarray
@@ -148,14 +164,16 @@ class _Pass:
 
 def fit_logistic(df: DataFrame, label: str, numeric: Sequence[str] = (),
                  categorical: Sequence[str] = (), cov_type: str = "nonrobust",
-                 max_iter: int = 50, tol: float = 1e-9) -> LogitFit:
+                 max_iter: int = 50, tol: float = 1e-9, skip_constant: bool = False) -> LogitFit:
     """Maximum-likelihood logit of a 0/1 ``label`` on an intercept, ``numeric`` columns and
-    indicator-coded ``categorical`` columns.  ``cov_type``: 'nonrobust', 'HC0' or 'HC1'."""
+    indicator-coded ``categorical`` columns.  ``cov_type``: 'nonrobust', 'HC0' or 'HC1'.
+    ``skip_constant`` leaves numeric columns with a single value out of the terms."""
     data = df.select(F.col(label).cast("double").alias(label),
                      *[F.col(c).cast("double").alias(c) for c in numeric],
                      *[F.col(c).cast("string").alias(c) for c in categorical])
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        numeric = _varying(data, numeric) if skip_constant and numeric else numeric
         levels = _levels(data, categorical)
         coded = {c: levels[c][1:] for c in categorical}
         terms = (["Intercept"] + list(numeric)

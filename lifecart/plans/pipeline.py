@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lifecart.plans import campaign as camp
 from lifecart.plans import cohort as coh
 from lifecart.plans import delivery as dlv
+from lifecart.plans import loyalty_drivers as drivers
 from lifecart.plans import quality as dq
 from lifecart.plans import repeat as rpt
 from lifecart.plans import reports as rep
@@ -57,7 +58,7 @@ class Results(Shop):
 
     @cached_property
     def first_order_features(self) -> DataFrame:
-        return rpt.repeat_features(rpt.first_order_frame(self.person_orders, self.dates, self.order_mart))
+        return drivers.repeat_features(rpt.first_order_frame(self.person_orders, self.dates, self.order_mart))
 
     @cached_property
     def repeat_segment_rates(self) -> DataFrame:
@@ -65,7 +66,7 @@ class Results(Shop):
 
     @cached_property
     def repeat_driver_summary(self) -> DataFrame:
-        return rpt.driver_summary(self.spark, rpt.driver_models(self.first_order_features))
+        return drivers.driver_table(self.spark, drivers.compare_models(self.first_order_features))
 
     @cached_property
     def campaign_targets(self) -> DataFrame:

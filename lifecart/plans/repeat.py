@@ -2,21 +2,18 @@
 
 The first order and the second purchase date are per-person aggregates (no
 per-person window, so a person with very many orders is pre-reduced on every
-partition).  Feature engineering is column arithmetic; quartile edges and the
-median gap come from exact histogram selection, and the global figures are
-broadcast back as one row.  The driver
-models use the distributed IRLS operator.
+partition).  Groups are column arithmetic; quartile edges and the median gap
+come from exact histogram selection, and the global figures are broadcast
+back as one row.  What makes people come back is modelled in ``loyalty_drivers``.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lifecart.functions.columns import exact_ratio, pct
-from lifecart.operators.glm import fit_logistic
-from lifecart.operators.quantiles import double_percentiles, interpolated_percentiles
+from lifecart.operators.quantiles import interpolated_percentiles
 from lifecart.operators.grouping import fold_rare, unpivot_dimensions, winner_per_group
 from lifecart.plans.shop_sql import with_shop_views
 
@@ -106,31 +103,6 @@ def rate_groups(frame: DataFrame, min_category_persons: int = 500) -> DataFrame:
     return fold_rare(grouped, "category_group", min_category_persons, "other")
 
 
-def repeat_features(frame: DataFrame) -> DataFrame:
-    """The rate table's groups, and what the models use: numbers, and the controls' levels.
-
-    A first order without a known freight share gets the median one and is marked.
-    """
-    share = F.try_divide(F.col("freight_amount").cast("double"), F.col("item_amount").cast("double"))
-    shares = frame.select(share.alias("share"))
-    (usual,) = double_percentiles(shares, "share", (0.5,))
-
-    def flag(column: str, value: str):
-        return (F.col(column) == value).cast("int")
-
-    return rate_groups(frame).withColumns({
-        "spend_doublings": F.log2(1 + F.greatest(F.coalesce(F.col("payment_amount").cast("double"), F.lit(0.0)), F.lit(0.0))),
-        "freight_tenths": 10 * F.coalesce(share, F.lit(usual).cast("double")),
-        "freight_unknown": share.isNull().cast("int"),
-        "several_items": flag("item_count_group", "multi_item"),
-        "several_sellers": flag("seller_count_group", "multi_seller"),
-        "paid_in_parts": flag("installment_flag", "installment"),
-        "arrived_late": flag("delivery_status", "delayed"),
-        "rated_low": flag("review_group", "low_1_2"),
-        "home_state": F.coalesce("customer_state", F.lit("unknown")),
-        "first_month": F.date_format("first_purchase_datetime", "yyyy-MM")})
-
-
 RATE_DIMENSIONS = ("delivery_status", "review_group", "payment_type", "installment_flag",
                    "order_value_quartile", "item_count_group", "seller_count_group",
                    "category_group")
@@ -161,75 +133,6 @@ def segment_rate_reconciliation(rates: DataFrame) -> DataFrame:
                       & (F.col("repeat_sum") == F.col("overall_repeat"))).alias("pass"))
 
 
-PURCHASE_TERMS = ("spend_doublings", "freight_tenths", "freight_unknown", "several_items", "several_sellers",
-                  "paid_in_parts")
-EXPERIENCE_TERMS = ("arrived_late", "rated_low")
-CONTROLS = ("home_state", "category_group", "first_month")
-
-DRIVER_LABELS = {
-    "spend_doublings": "first order paid twice as much",
-    "freight_tenths": "freight share ten points higher",
-    "several_items": "more than one item",
-    "several_sellers": "more than one seller",
-    "paid_in_parts": "paid in installments",
-    "arrived_late": "delivered late",
-    "rated_low": "reviewed with 1 or 2",
-}
-
-
-def _varying(df: DataFrame, columns) -> list[str]:
-    if not columns:
-        return []
-    row = df.agg(*[F.countDistinct(c).alias(c) for c in columns]).first()
-    return [c for c in columns if (row[c] or 0) > 1]
-
-
-def driver_models(features: DataFrame, cov_type: str = "HC1"):
-    """Fit the purchase-time model on all mature first orders and the experience model on
-    those with known delivery and review; constant candidate terms are dropped first."""
-    # the feature frame feeds four passes (two term checks, two model inputs): build it once
-    data = features.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        purchase = _varying(data, list(PURCHASE_TERMS))
-        exp_sample = data.where("delivery_status != 'unknown' AND review_group != 'missing'")
-        experience = _varying(exp_sample, list(EXPERIENCE_TERMS))
-        return {
-            "purchase_time": (fit_logistic(data, "repeat_90d", purchase, list(CONTROLS), cov_type),
-                              purchase),
-            "first_order_experience": (fit_logistic(exp_sample, "repeat_90d", purchase + experience,
-                                                    list(CONTROLS), cov_type),
-                                       purchase + experience),
-        }
-    finally:
-        data.unpersist()
-
-
-def driver_summary(spark: SparkSession, models) -> DataFrame:
-    rows = []
-    for model_name, (fit, terms) in models.items():
-        by_term = {r["term"]: r for r in fit.rows()}
-        for term in DRIVER_LABELS:
-            if term not in terms:
-                continue
-            r = by_term[term]
-            p = r["p_value"]
-            direction = ("no significant association" if not (p < 0.05)
-                         else "positive" if r["odds_ratio"] > 1 else "negative")
-            rows.append((model_name, term, DRIVER_LABELS[term], round(r["odds_ratio"], 4),
-                         round(r["ci_low"], 4), round(r["ci_high"], 4), float(p), direction,
-                         int(fit.n_obs), round(fit.aic, 2)))
-    return spark.createDataFrame(
-        rows, "model string, driver string, driver_label string, odds_ratio double, "
-              "ci_95_low double, ci_95_high double, p_value double, direction string, "
-              "n_obs bigint, aic double")
-
-
-def odds_ratio_table(summary: DataFrame, model: str = "first_order_experience") -> DataFrame:
-    return summary.where(F.col("model") == model).select(
-        "driver", "driver_label", "odds_ratio", "ci_95_low", "ci_95_high", "p_value",
-        (F.col("p_value") < 0.05).alias("significant"))
-
-
 def repeat_overview(frame: DataFrame, window_days: int = 90) -> DataFrame:
     (median_gap,) = interpolated_percentiles(
         frame.where(F.col("repeat_90d") == 1).select("days_to_second_purchase"),
