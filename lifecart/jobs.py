@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from lifecart.plans import cohort as coh
 from lifecart.plans import delivery as dlv
 from lifecart.plans import experiment as exp
 from lifecart.plans import incremental as inc
-from lifecart.plans import logistics
+from lifecart.plans import insights, logistics
 from lifecart.plans import loyalty
 from lifecart.plans import loyalty_drivers as drivers
 from lifecart.plans import orders as ords
@@ -223,7 +224,7 @@ def value_lifecycle_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def behavior_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Shop(spark, data_dir)
-    return seg.behavior_segment(s.features, s.thresholds)
+    return seg.behavior_segment(s.stored_features, s.thresholds)
 
 
 def experience_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,12 +252,12 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Shop(spark, data_dir)
-    return rep.segment_dashboard(rep.segment_summary(s.segments), s.base_features)
+    return rep.segment_dashboard(rep.segment_summary(s.segments), s.stored_features)
 
 
 def customer_overview_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Shop(spark, data_dir)
-    return rep.overview_metrics(s.base_features, s.segments, s.orders)
+    return rep.overview_metrics(s.stored_features, s.segments, s.orders)
 
 
 def one_time_vs_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -476,6 +477,25 @@ def campaign_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "campaign_schedule")
 
 
+def campaign_delta_export(spark: SparkSession, data_dir: str, cutoff: datetime | None = None) -> DataFrame:
+    """Changes of the campaign list since ``cutoff``, by default 30 days before the analysis date.
+
+    The earlier list is made from the orders delivered and the reviews written until then.  The
+    changes go to the private folder once they are shown to lead from that list to today's.
+    """
+    now = Shop(spark, data_dir)
+    if cutoff is None:
+        cutoff = datetime.combine(now.dates.first()["analysis_date"] - timedelta(days=30), time())
+    then = Shop(spark, data_dir, {
+        "shop_orders": now.orders.where(F.col("order_delivered_customer_date") < F.lit(cutoff).cast("timestamp_ntz")),
+        "order_reviews": now.raw_reviews.where(F.col("review_creation_date") < F.lit(cutoff).cast("timestamp_ntz"))})
+    earlier, current = (outputs.write_private(camp.reasons(shop.segments), "campaign_reasons") for shop in (then, now))
+    changes = outputs.write_private(camp.campaign_changes(earlier, current), "campaign_changes")
+    if not camp.campaign_changes(camp.with_changes(earlier, changes), current).isEmpty():
+        raise ValueError("the earlier campaign list and its changes don't give the current one")
+    return changes
+
+
 def campaign_sample_per_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     return camp.sample_per_rule(_Study(spark, data_dir).targets)
 
@@ -485,6 +505,23 @@ def campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.write_public(out, "campaign_summary", rep.PUBLIC_ORDER["campaign_summary"])
 
 
+# ---------------------------------------------------------------- assortment, complaints and supply
+def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of categories that the same people buy, with their lift."""
+    return insights.category_affinity(Shop(spark, data_dir).category_spend)
+
+
+def low_score_review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of review comments with how often they come with one or two stars."""
+    return insights.low_score_terms(Shop(spark, data_dir).reviews)
+
+
+def local_seller_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, the delivered orders and how many of them a seller of the same city served."""
+    s = Shop(spark, data_dir)
+    return insights.local_supply(s.orders, s.customers, s.items, s.table("sellers"))
+
+
 # ---------------------------------------------------------------- reconciliation
 def mart_grain_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     st = _Study(spark, data_dir)

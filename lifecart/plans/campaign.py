@@ -74,6 +74,26 @@ def campaign_schedule(targets: DataFrame, dates: DataFrame) -> DataFrame:
         F.lit("SIMULATED").alias("status"))
 
 
+def reasons(segments: DataFrame) -> DataFrame:
+    """(customer_unique_id, reason_code) of everyone whom a rule hits."""
+    return campaign_targets(segments).select("customer_unique_id", "reason_code")
+
+
+def campaign_changes(earlier: DataFrame, current: DataFrame) -> DataFrame:
+    """Who is on one list only, or on both for different reasons."""
+    old, new = F.col("old_reason"), F.col("new_reason")
+    change = F.when(old.isNull(), "new").when(new.isNull(), "gone").otherwise("changed")
+    both = earlier.withColumnRenamed("reason_code", "old_reason").join(
+        current.withColumnRenamed("reason_code", "new_reason"), "customer_unique_id", "full")
+    return both.where(~old.eqNullSafe(new)).select("customer_unique_id", change.alias("change"), "old_reason", "new_reason")
+
+
+def with_changes(earlier: DataFrame, changes: DataFrame) -> DataFrame:
+    """The list that a contact system holds after it has taken in the changes."""
+    kept = earlier.join(changes, "customer_unique_id", "left_anti")
+    return kept.union(changes.where("change != 'gone'").select("customer_unique_id", "new_reason"))
+
+
 def sample_per_rule(targets: DataFrame) -> DataFrame:
     """The target with the smallest customer id per reason, in rule order."""
     first = winner_per_group(targets, ["reason_code"], [F.col("customer_unique_id").asc()])

@@ -31,6 +31,11 @@ from lifecart.sources.tables import input_manifest, load_raw_tables, read_parque
 class Results(Shop):
     """The marts and every further table of the batch, each defined from the ones before it."""
 
+    @property
+    def stored_features(self) -> DataFrame:
+        """The batch stores every mart anyway."""
+        return self.features
+
     @cached_property
     def data_quality_report(self) -> DataFrame:
         return dq.quality_report(self.spark, {t: self.table(t) for t in TABLE_NAMES})

@@ -193,7 +193,10 @@ CHECK_INFO = {
 
 
 def quality_report(spark: SparkSession, t: dict[str, DataFrame]) -> DataFrame:
-    """One report of all 34 checks: counts, percentage, detail, severity and handling."""
+    """One report of all 34 checks: counts, percentage, detail, severity and handling.
+
+    Checks for nulls may look at several columns; their ``total_rows`` counts each row once per column.
+    """
     orders, customers, items = t["shop_orders"], t["customers"], t["order_items"]
     payments, reviews, products = t["order_payments"], t["order_reviews"], t["products"]
     parts = [
@@ -201,7 +204,7 @@ def quality_report(spark: SparkSession, t: dict[str, DataFrame]) -> DataFrame:
             "check_id", "total_rows", F.col("anomaly_count").alias("anomaly_or_null_count"),
             F.concat_ws(".", "table_name", "column_name").alias("issue_detail")),
         null_profile(t).groupBy("table_name").agg(
-            F.max("total_rows").alias("total_rows"), F.sum("null_count").alias("anomaly_or_null_count"),
+            F.sum("total_rows").alias("total_rows"), F.sum("null_count").alias("anomaly_or_null_count"),
             F.concat_ws("; ", F.sort_array(F.collect_list(F.concat_ws("=", "column_name",
                                                                       F.col("null_count").cast("string")))))
             .alias("issue_detail")).select(

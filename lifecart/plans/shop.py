@@ -3,7 +3,8 @@
 Each derived frame is defined once and memoised on the instance, so a report
 that needs, say, the order mart and the customer features shares one logical
 plan for both; Spark then reuses identical exchanges inside a query.  Nothing
-is computed until an action runs.
+is computed until an action runs, but for percentiles and segments, which
+store the customer features first.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lifecart.plans import customers as cust
 from lifecart.plans import orders as ords
 from lifecart.plans import segments as seg
+from lifecart.sinks.outputs import write_private
 from lifecart.sources.tables import collated, read_table
 
 
@@ -132,9 +134,14 @@ class Shop:
         return cust.customer_features(self.base_features, self.favorite_category,
                                       self.favorite_payment, self.experience)
 
+    @cached_property
+    def stored_features(self) -> DataFrame:
+        """The feature mart, written once: the percentiles take several passes over it, then come the labels."""
+        return write_private(self.features, "customer_features_build")
+
     @cached_property
     def thresholds(self) -> DataFrame:
-        return seg.quantile_thresholds(self.base_features)
+        return seg.quantile_thresholds(self.stored_features)
 
     @cached_property
     def money_thresholds(self) -> DataFrame:
@@ -143,7 +150,7 @@ class Shop:
 
     @cached_property
     def segments(self) -> DataFrame:
-        return seg.customer_segments(self.features, self.thresholds)
+        return seg.customer_segments(self.stored_features, self.thresholds)
 
 
 def _no_items(spark: SparkSession) -> DataFrame:

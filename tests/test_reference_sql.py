@@ -10,6 +10,7 @@ from lifecart.plans import customers
 from lifecart.plans import delivery
 from lifecart.plans import experiment
 from lifecart.plans import incremental
+from lifecart.plans import insights
 from lifecart.plans import logistics
 from lifecart.plans import loyalty
 from lifecart.plans import orders
@@ -74,6 +75,9 @@ REFERENCE_SQL = {
     "cohort_lifetime_value": loyalty.COHORT_LIFETIME_VALUE_SQL,
     "lifecycle_migration": loyalty.LIFECYCLE_MIGRATION_SQL,
     "repeat_rate_by_acquisition_month": loyalty.REPEAT_RATE_BY_MONTH_SQL,
+    "category_affinity": insights.CATEGORY_AFFINITY_SQL,
+    "low_score_review_terms": insights.LOW_SCORE_REVIEW_TERMS_SQL,
+    "local_seller_supply": insights.LOCAL_SELLER_SUPPLY_SQL,
     "review_stream_daily_scores": streams.REVIEW_STREAM_DAILY_SCORES_SQL,
 }
 
