@@ -3,13 +3,16 @@
 The tree is fitted on a bounded sample and splits all vectors into leaves.  A query walks the
 tree best bin first: a priority queue holds the branches seen so far, and the nearest is opened
 next.  How many leaves a query visits is calibrated against exact neighbours in the sample; it
-goes on where they hold too few rows.
+goes on where they hold too few rows.  Leaves are visited in waves, each a few times wider than the
+last.  A wave takes along how far a query's worst answer is by then: leaves that lie beyond it are
+passed over, and only nearer rows come back.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,9 @@ from pyspark.sql.window import Window
 
 from lifecart.llm.storage import stored
 
+#: Each wave reaches so many times as many leaves as the ones before it.
+WIDER = 4
+
 
 def squared(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared distances of all points to all centres."""
@@ -126,12 +132,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = 10
         for batch in batches:
             leaf = tree.leaf_of(matrix(batch.column("v")))
             block = np.arange(len(leaf)) % np.array(blocks)[leaf]
-            yield pa.record_batch([pa.array(leaf), pa.array(block), *batch.columns], names=["leaf", "block", "id", "v"])
+            far = np.sqrt(((matrix(batch.column("v")) - tree.table[leaf]) ** 2).sum(1))
+            yield pa.record_batch([pa.array(leaf), pa.array(block), *batch.columns, pa.array(far)], names=["leaf", "block", "id", "v", "far"])
 
     right = F.size("v") == size
     shape = f"leaf bigint, block bigint, id {kind}, v {vectors.schema[vector].dataType.simpleString()}"
-    placed = kept.where(right).mapInArrow(place, shape)
-    held = {row["leaf"]: row["count"] for row in placed.groupBy("leaf").count().collect()}
+    placed = stored(kept.where(right).mapInArrow(place, f"{shape}, far double"), "leaves")
+    held, radius = {}, {}
+    for leaf, rows, far in placed.groupBy("leaf").agg(F.count("id"), F.max("far")).collect():
+        held[leaf], radius[leaf] = rows, far * (1 + 1e-9)
 
     def leaves_for(point: np.ndarray) -> Iterator[int]:
         """The calibrated number of leaves, and more until they hold enough rows."""
@@ -142,30 +151,41 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = 10
             rows += held.get(leaf, 0)
             yield leaf
 
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            stops = [(row, leaf, block) for row, point in enumerate(matrix(batch.column("v")))
-                     for leaf in leaves_for(point) for block in range(blocks[leaf])]
-            row, leaf, block = (pa.array(x, pa.int64()) for x in zip(*stops)) if stops else [pa.array([], pa.int64())] * 3
-            yield pa.record_batch([leaf, block, *batch.take(row).columns], names=["leaf", "block", "id", "v"])
+    def visit(first: int, last: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """Send each query to its leaves number ``first`` to ``last`` that may hold something near enough."""
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                stops = [(row, leaf, block) for row, (point, bound) in enumerate(zip(matrix(batch.column("v")), batch.column("bound").to_numpy()))
+                         for leaf in islice(leaves_for(point), first, last)
+                         if leaf in held and np.sqrt(((point - tree.table[leaf]) ** 2).sum()) - radius[leaf] <= bound
+                         for block in range(blocks[leaf])]
+                row, leaf, block = (pa.array(x, pa.int64()) for x in zip(*stops)) if stops else [pa.array([], pa.int64())] * 3
+                yield pa.record_batch([leaf, block, *batch.take(row).columns], names=["leaf", "block", "id", "v", "bound"])
+        return send
 
     def search(asked: pa.Table, there: pa.Table) -> pa.Table:
         ids, points = there.column("id").combine_chunks(), matrix(there.column("v").combine_chunks())
         order = np.argsort(ids.to_numpy(zero_copy_only=False), kind="stable")
         found = []
-        for query, point in zip(asked.column("id").to_pylist(), matrix(asked.column("v").combine_chunks())):
+        for query, point, bound in zip(asked.column("id").to_pylist(), matrix(asked.column("v").combine_chunks()), asked.column("bound").to_pylist()):
             far = np.sqrt(((points - point) ** 2).sum(1))
-            best = order[np.argsort(far[order], kind="stable")[:nearest + 1]]
+            near = order[far[order] <= bound]
+            best = near[np.argsort(far[near], kind="stable")[:nearest + 1]]
             found.append(pa.table({"query": pa.array([query] * len(best), ids.type), "id": ids.take(pa.array(best)), "score": far[best]}))
         return pa.concat_tables(found) if found else pa.table({"query": ids[:0], "id": ids[:0], "score": pa.array([], pa.float64())})
 
     asked = usable(queries.select(F.col(key).alias("query_id"), F.col(vector).alias("v")), "v").where(right)
-    distinct = asked.groupBy("v").agg(F.min("query_id").alias("id"))
-    stops = distinct.select("id", "v").mapInArrow(visit, shape).groupBy("leaf", "block")
-    there = placed.groupBy("leaf", "block")
-    found = stops.cogroup(there).applyInArrow(search, f"query {kind}, id {kind}, score double")
-    best = Window.partitionBy("query").orderBy("score", "id")
-    found = found.withColumn("_at", F.row_number().over(best)).where(F.col("_at") <= nearest + 1)
+    distinct = stored(asked.groupBy("v").agg(F.min("query_id").alias("id")), "queries")
+    there, best = placed.drop("far").groupBy("leaf", "block"), Window.partitionBy("query").orderBy("score", "id")
+    bounded, found, first, last = distinct.withColumn("bound", F.lit(float("inf"))), None, 0, 1
+    while first < max(visits, 1):
+        stops = bounded.select("id", "v", "bound").mapInArrow(visit(first, last if last < visits else None), f"{shape}, bound double")
+        wave = stops.groupBy("leaf", "block").cogroup(there).applyInArrow(search, f"query {kind}, id {kind}, score double")
+        wave = wave.union(found) if found else wave
+        found = stored(wave.withColumn("at", F.row_number().over(best)).where(F.col("at") <= nearest + 1).drop("at"), "answers")
+        worst = found.groupBy(F.col("query").alias("id")).agg(F.when(F.count("id") > nearest, F.max("score")).alias("worst"))
+        bounded = distinct.join(worst, "id", "left").withColumn("bound", F.coalesce("worst", F.lit(float("inf"))))
+        first, last = last, last * WIDER
     answers = (asked.join(distinct, "v").select("query_id", F.col("id").alias("query"))
                .join(found, "query").where(F.col("id") != F.col("query_id")))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
