@@ -100,7 +100,7 @@ def compare_neighbours(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """Each document's fingerprint beside those of an edited copy and of the next document.
 
     Columns: key, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next.
-    The next document is the next by key (equal keys by text), after the last the first; its
+    The next document is the next by key (equal keys by a hash of the text), after the last the first; its
     start replaces the document's last quarter in the edited copy.  Documents are sorted across
     ``parts`` partitions (default: Spark's shuffle partitions), so each meets its successor
     where it lies; only the first and last of each partition are paired afterwards.  A null text
@@ -109,7 +109,7 @@ def compare_neighbours(docs: DataFrame, key: str = "doc_id", text: str = "text",
     kind = docs.schema[key].dataType.simpleString()
     parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (docs.select(key, F.coalesce(text, F.lit("")).alias("_text"))
-               .repartitionByRange(parts, key, "_text").sortWithinPartitions(key, "_text"))
+               .repartitionByRange(parts, F.col(key), F.xxhash64("_text")).sortWithinPartitions(F.col(key), F.xxhash64("_text"), F.col("_text")))
 
     def inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
