@@ -13,6 +13,7 @@ import json
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
 from html import unescape
 from zlib import crc32
 
@@ -38,18 +39,46 @@ FRAME_WORDS = frozenset(
     "cookies disclaimer discussion footer form header login masthead menu modal nav navbar navigation newsletter notice notices "
     "pagination popup promo promotion related replies responses share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar widget".split())
+#: Words after a frame word that leave its meaning as it is, as in comment-list or related-posts.
+PARTS = frozenset(
+    "area articles bar block body bottom box button buttons center col column consent container content desktop group holder icon "
+    "icons inner item items left link links list main media mobile now outer panel posts primary right row secondary section site "
+    "slot stories text this title top unit us wrap wrapper".split())
+#: First words of names that tell a state, as in has-sidebar.
+STATES = frozenset("has is no with without".split())
+#: Elements that never hold an article, however much text they have.
+ALWAYS_FRAME = FRAME - {"form", "header"}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLE, REGION = frozenset(("article",)), frozenset(("main",))
 
 Path = tuple[str, ...]
 
 
+@cache
 def words_of(label: str) -> list[str]:
     return re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", label).lower())
 
 
+@cache
 def is_frame(label: str) -> bool:
+    """Whether an element's tag or one of its names says that it belongs to the frame.
+
+    The last word of a name tells what it names: a notice-period is no notice.
+    """
     tag, _, names = label.partition(".")
-    return tag in FRAME or not FRAME_WORDS.isdisjoint(words_of(names))
+    if tag in FRAME:
+        return True
+    for name in names.split():
+        words = [word for word in words_of(name) if len(word) > 1]
+        while len(words) > 1 and words[-1] in PARTS:
+            words.pop()
+        if words and words[0] not in STATES and words[-1] in FRAME_WORDS:
+            return True
+    return False
+
+
+def tag_of(label: str) -> str:
+    return label.partition(".")[0]
 
 
 class Page:
@@ -187,6 +216,26 @@ class Wrapper:
             parts.append(f"({''.join(inner)})+" if len(group) > 1 else inner[0])
         return "".join(parts)
 
+    def spared(self) -> set[Path]:
+        """Elements that are named like the frame, but that the article lies in or begins with.
+
+        An element holds the article if more than half of the text that differs between pages is
+        in it, and if it has an article or main element, or hardly anything lies outside of all
+        such elements.  A header within an article is its own if it has a heading.
+        """
+        varies, mass, total, outside = any(slot[1] is None for slot in self.slots.values()), defaultdict(int), 0, 0
+        for path, (_, text, size, linked) in self.slots.items():
+            if text is None or not varies:
+                own = max(size - 2 * linked, 0)
+                total, outside = total + own, outside + own * (not any(map(is_frame, path)))
+                for i in range(len(path)):
+                    mass[path[:i + 1]] += own
+        holders = {path[:i] for path in self.seen if path and tag_of(path[-1]) in ARTICLE | REGION for i in range(1, len(path))}
+        found = {path for path, own in mass.items() if 2 * own > total and is_frame(path[-1]) and tag_of(path[-1]) not in ALWAYS_FRAME | {"header"}
+                 and (path in holders or 10 * outside < total)}
+        return found | {path[:-1] for path in self.seen if len(path) > 1 and tag_of(path[-1]) in HEADINGS and tag_of(path[-2]) == "header"
+                        and any(tag_of(label) in ARTICLE | REGION for label in path[:-2])}
+
     def article(self) -> list[Path]:
         """The roots of the article.
 
@@ -194,7 +243,8 @@ class Wrapper:
         element whose own blocks hold most text outside links, with the elements around it as
         long as they add little.
         """
-        inside = {path: slot for path, slot in self.slots.items() if not any(map(is_frame, path))}
+        spared = self.spared()
+        inside = {path: slot for path, slot in self.slots.items() if not in_frame(path, 0, spared)}
         roots: list[Path] = []
         for wanted in (ARTICLE, REGION):
             roots = roots or sorted({path[:i + 1] for path in inside for i, label in enumerate(path)
@@ -221,10 +271,15 @@ class Wrapper:
         return found
 
 
-def main_text(page: Page, roots: list[Path]) -> str:
+def in_frame(path: Path, depth: int, spared: set[Path]) -> bool:
+    """Whether an element of the path below ``depth`` belongs to the frame."""
+    return any(is_frame(label) and path[:i] not in spared for i, label in enumerate(path[depth:], depth + 1))
+
+
+def main_text(page: Page, roots: list[Path], spared: set[Path]) -> str:
     """The page's blocks under the roots, without its frame, one to a line."""
     return "\n".join(text for path, text, _ in page.blocks
-                     if any(path[:len(root)] == root and not any(map(is_frame, path[len(root):])) for root in roots))
+                     if any(path[:len(root)] == root and not in_frame(path, len(root), spared) for root in roots))
 
 
 def host_of(url: str) -> Column:
@@ -263,7 +318,7 @@ def infer_wrappers(pages: DataFrame, url: str = "url", html: str = "html", sprea
 
     def finish(part: pa.Table) -> pa.Table:
         host, whole = merge(part)
-        return pa.table({"host": [host], "pages": [whole.seen[()][0]], "expression": [whole.expression()], "rules": [json.dumps(whole.article())]})
+        return pa.table({"host": [host], "pages": [whole.seen[()][0]], "expression": [whole.expression()], "rules": [json.dumps([whole.article(), sorted(whole.spared())])]})
 
     shape = "host string, wrapper string"
     return (pages.select(host_of(url).alias("host"), html).mapInArrow(align, shape)
@@ -281,19 +336,20 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html:
     rules = stored(infer_wrappers(pages, url, html).select("host", "rules"), "wrappers")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, list[Path]] = {}
+        known: dict[str, tuple[list[Path], set[Path]]] = {}
         for whole in batches:
             for at in range(0, len(whole), 1000):
                 batch, texts = whole.slice(at, 1000), []
                 for body, rule in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                     if rule not in known:
-                        known[rule] = [tuple(root) for root in json.loads(rule)]
+                        roots, spared = (map(tuple, paths) for paths in json.loads(rule))
+                        known[rule] = [*roots], {*spared}
                     page = Page(body or "")
-                    text = main_text(page, known[rule])
+                    text = main_text(page, *known[rule])
                     if not text and page.blocks:
                         alone = Wrapper()
                         alone.add_page(page)
-                        text = main_text(page, alone.article())
+                        text = main_text(page, alone.article(), alone.spared())
                     texts.append(text)
                 yield pa.record_batch([*batch.columns[:2], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                                       names=[key, url, "text", "n_chars"])

@@ -250,6 +250,21 @@ def test_page_text_without_an_article_element(spark):
     assert found[3] == "Title 3\nFirst 3 link text & more.\none 3\ntwo" and found[10] == found[11] == ""
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="home has-sidebar"><article>{}</article><div class="sidebar"><p>Aside {n}</p></div></body>',
+    '<body><form id="aspnetForm"><div class="nav-links">Menu</div><article>{}</article></form></body>',
+    '<body><form id="aspnetForm"><div class="text">{}</div><div class="site-footer">Imprint {n}</div></form></body>',
+    '<body><article class="post comment-open">{}</article><div class="comment-list"><article class="comment">Reader {n}</article></div></body>',
+    '<body><header><h1>Site</h1></header><main>{}</main></body>'])
+def test_articles_in_elements_named_like_a_frame(spark, page):
+    # Invented pages: the article, or a part of it, lies in what looks like a page's frame.
+    body = '<header><h1>Title {n}</h1></header>' if "<article" in page or "<main" in page else "<h1>Title {n}</h1>"
+    body += '<div class="notice-period"><p>A longer part {n} about the end of contracts, which varies.</p></div><div class="notice">Read our terms.</div>'
+    rows = [(n, f"https://site.example/{n}", page.replace("{}", body).replace("{n}", f"no {n}")) for n in range(7)]
+    found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {n: f"Title no {n}\nA longer part no {n} about the end of contracts, which varies." for n in range(7)}
+
+
 def test_article_parts_that_are_equal_on_all_pages_stay(spark):
     # Invented pages: one article with a list under five addresses, beside articles without one.
     page = "<html><body><article><h2>Summary</h2><p>Text {0}</p>{1}</article></body></html>"
