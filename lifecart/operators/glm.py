@@ -4,8 +4,9 @@ standard errors.
 Each Newton step is one Spark job: every partition turns its rows into a
 dense design block with NumPy (``mapInPandas``) and emits one row, an array
 with its partial X'WX, X'(y-mu), log-likelihood and the sandwich "meat" sum
-(y-mu)^2 x x'.  The arrays are added in a tree: p partitions are merged in
-about sqrt(p) groups of about sqrt(p) arrays, and the driver adds the rest.
+(y-mu)^2 x x'.  The driver adds up to ``FEW`` arrays itself.  More are added
+in a tree: p partitions are merged in about sqrt(p) groups of about sqrt(p)
+arrays, and the driver adds the rest.
 An array has k*(k+1) + k + 3 numbers (k = model terms), whatever the rows.
 The pass at the final estimate yields the Hessian and meat for the standard
 errors and the label mean for the null model, so no extra pass is needed.
@@ -31,6 +32,8 @@ from pyspark.sql import functions as F
 from lifecart.functions.stats import normal_two_sided_p
 
 Z_95 = 1.959963984540054
+#: Partial sums that the driver adds without a step in between.
+FEW = 64
 
 
 @dataclass
@@ -104,7 +107,7 @@ def _design_block(pdf: pd.DataFrame, numeric: Sequence[str], coded: dict[str, li
     return x
 
 
-def _accumulate(df: DataFrame, label: str, numeric, coded, beta: np.ndarray):
+def _accumulate(df: DataFrame, label: str, numeric, coded, beta: np.ndarray, partitions: int):
     """One pass at ``beta``: sum per-partition X'WX, X'(y-mu), log-likelihood, the robust
     meat sum (y-mu)^2 x x', row count and label sum."""
     k = 1 + len(numeric) + sum(len(v) for v in coded.values())
@@ -131,6 +134,8 @@ def _accumulate(df: DataFrame, label: str, numeric, coded, beta: np.ndarray):
             ll += float(np.sum(y * eta - np.logaddexp(0.0, eta)))
             n += len(pdf)
             y_sum += float(y.sum())
+        if not n:
+            return
         # partitions g*g to (g+1)*(g+1) - 1 meet in group g
         group = math.isqrt(TaskContext.get().partitionId())
         yield pd.DataFrame({"group": [group], "sums": [np.concatenate([h[upper], meat[upper], g, [ll, float(n), y_sum]])]})
@@ -138,9 +143,11 @@ def _accumulate(df: DataFrame, label: str, numeric, coded, beta: np.ndarray):
     def add(arrays: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"sums": [np.sum(np.stack(arrays["sums"]), axis=0)]})
 
-    merged = df.mapInPandas(partial, "group int, sums array<double>").groupBy("group").applyInPandas(add, "sums array<double>")
-    flat = np.sum([r["sums"] for r in merged.collect()], axis=0)
     half = len(upper[0])
+    sums = df.mapInPandas(partial, "group int, sums array<double>")
+    if partitions > FEW:
+        sums = sums.groupBy("group").applyInPandas(add, "sums array<double>")
+    flat = np.sum([np.zeros(2 * half + k + 3), *(r["sums"] for r in sums.select("sums").collect())], axis=0)
     return _Pass(_symmetric(flat[:half], k), _symmetric(flat[half:2 * half], k), flat[2 * half:2 * half + k],
                  float(flat[-3]), int(round(flat[-2])), float(flat[-1]))
 
@@ -180,11 +187,12 @@ def fit_logistic(df: DataFrame, label: str, numeric: Sequence[str] = (),
                  + [f"{c}[T.{lv}]" for c in categorical for lv in coded[c]])
         k = len(terms)
         beta = np.zeros(k)
+        partitions = data.select(F.spark_partition_id()).distinct().count()
         converged = False
         it = 0
         ll_old = None
         for it in range(1, max_iter + 1):
-            cur = _accumulate(data, label, numeric, coded, beta)
+            cur = _accumulate(data, label, numeric, coded, beta, partitions)
             beta = beta + np.linalg.lstsq(cur.hessian, cur.gradient, rcond=None)[0]
             if ll_old is not None and abs(cur.loglik - ll_old) < tol * (abs(cur.loglik) + 1.0):
                 converged = True
@@ -193,7 +201,7 @@ def fit_logistic(df: DataFrame, label: str, numeric: Sequence[str] = (),
         if not converged:
             raise ArithmeticError(f"the fit of {label} did not converge in {max_iter} steps")
         # final pass at the estimate: Hessian, meat and log-likelihood together
-        fin = _accumulate(data, label, numeric, coded, beta)
+        fin = _accumulate(data, label, numeric, coded, beta, partitions)
         n = fin.n
         bread = np.linalg.pinv(fin.hessian)
         if cov_type in ("HC0", "HC1"):

@@ -6,6 +6,7 @@ import pytest
 
 from lifecart import jobs
 from lifecart.functions.stats import chi2_1dof_sf, chi2_sf
+from lifecart.operators import glm
 from lifecart.plans import loyalty_drivers as drivers
 
 
@@ -39,7 +40,10 @@ def features(spark):
     return frame.repartition(7), data[100:]
 
 
-def test_models_match_numpy(spark, features):
+@pytest.mark.parametrize("few", [64, 2])
+def test_models_match_numpy(spark, features, monkeypatch, few):
+    """With few sums for the driver, the partitions' sums are added in a tree."""
+    monkeypatch.setattr(glm, "FEW", few)
     frame, data = features
     fits = drivers.compare_models(frame)
     rows = {row.effect: row for row in drivers.driver_table(spark, fits).collect()}
