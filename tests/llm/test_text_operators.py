@@ -211,23 +211,27 @@ def test_domain_scores_tell_domains_apart(spark, odd):
     assert (found.set_index("doc_id").loc[[1000, 1001, 1002]].to_numpy() == 0).all()
 
 
-def test_domain_losses_match_exact_counts(spark):
+def test_domain_losses_match_exact_counts_of_other_documents(spark, monkeypatch):
+    monkeypatch.setattr(domain_scoring, "SLICE_GRAMS", 300)
     rng = random.Random(6)
-    texts = {i: prose(rng, 40).replace("w1", "the w1") for i in range(60)}
-    seen, pairs = [Counter(), Counter()], [Counter(), Counter()]
-    for key, text in texts.items():
-        words = ["", *text.split()]
-        for model in (0, 1) if key < 20 else (1,):
-            seen[model].update(words)
-            pairs[model].update(zip(words, words[1:]))
-    found = domain_scoring.score_domain(spark.createDataFrame([*texts.items()], DOCS), spark.range(20).toDF("doc_id")).collect()
-    for row in found:
-        words = ["", *texts[row.doc_id].split()]
-        for model, mean in enumerate((row.target_loss, row.background_loss)):
-            total = sum(seen[model].values()) + 0.5 * len(seen[1])
-            chances = [(pairs[model][a, b] + 8 * (seen[model][b] + 0.5) / total) / (seen[model][a] + 8) for a, b in zip(words, words[1:])]
-            assert mean == pytest.approx(-np.log2(chances).mean(), rel=1e-9)
-    assert len(found) == 60
+    texts = [(i % 57, prose(rng, 40).replace("w1", "the w1 the")) for i in range(60)]
+    docs = spark.createDataFrame(texts, DOCS).selectExpr("*", "1 AS _key", "2 AS _target", "3 AS block")
+    found = domain_scoring.score_domain(docs, spark.range(20).toDF("doc_id")).collect()
+    wanted = []
+    for at, (key, text) in enumerate(texts):
+        words, losses, names = ["", *text.split()], [], {""}.union(*(other.split() for _, other in texts))
+        for last in (20, 60):
+            seen, pairs = Counter(), Counter()
+            for i, (other, body) in enumerate(texts):
+                if i != at and other < last:
+                    body = ["", *body.split()]
+                    seen.update(body)
+                    pairs.update(zip(body, body[1:]))
+            total = sum(seen.values()) + 0.5 * len(names)
+            losses.append(-np.log2([(pairs[a, b] + 8 * (seen[b] + 0.5) / total) / (seen[a] + 8) for a, b in zip(words, words[1:])]).mean())
+        wanted.append((key, len(words) - 1, *losses, losses[0] - losses[1]))
+    assert np.array(sorted(map(tuple, found))) == pytest.approx(np.array(sorted(wanted)), rel=1e-9)
+    assert domain_scoring.score_domain(docs.limit(0), spark.range(3).toDF("doc_id")).count() == 0
 
 
 def test_page_articles(spark, tables):
