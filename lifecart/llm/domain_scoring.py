@@ -169,7 +169,7 @@ def score_domain(docs: DataFrame, target: DataFrame, key: str = "doc_id", text:
     background's: the lower, the closer to the target.  A text without words has 0 in every
     column; a null text is such a text.  Rows that repeat a key are scored each by itself.
     """
-    wanted = target.select(F.col(key).alias("_wanted")).distinct()
+    wanted = stored(target.select(F.col(key).alias("_wanted")).distinct(), "target-keys")
     marked = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(wanted, F.col("_key") == F.col("_wanted"), "left")
     blocks = stored(text_blocks(marked.select("_key", "_text", F.col("_wanted").isNotNull().alias("_target"))), "word-blocks")
     size = blocks.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in ("grams", "target_words", "all_words"))).first()

@@ -329,7 +329,8 @@ def shared_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8, k
     """Passages that a document shares with one of smaller key.
 
     Columns: key, start, words (its place in the document, counted in words), source_id,
-    source_start, similarity (share of its words that the source has in the same order).
+    source_start, similarity (share of its words that the source has in the same order),
+    text_hash (which text the place is in, where rows repeat a key).
     Passages have ``least`` words or more; similar ones count like equal ones.  The document
     with the smallest key that has a passage appears as the source only, so cutting what is
     listed leaves one copy.  A passage that lies inside another one listed is left out.  Passages
@@ -350,8 +351,8 @@ def shared_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8, k
                 for start, end, body in zip(*(batch.column(c).to_pylist() for c in ("start", "end", "_text"))):
                     firsts.append(max(0, start - around))
                     parts.append(b" ".join((body or b"").split()[firsts[-1]:end + around]))
-                yield pa.record_batch([*(batch.column(c) for c in ("doc", "source", "runs")), pa.array(firsts, pa.int32()), pa.array(parts, pa.binary())],
-                                      names=["doc", "source", "runs", "first", "part"])
+                yield pa.record_batch([*(batch.column(c) for c in ("doc", "source", "runs", "text_hash")), pa.array(firsts, pa.int32()), pa.array(parts, pa.binary())],
+                                      names=["doc", "source", "runs", "text_hash", "first", "part"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -371,32 +372,37 @@ def shared_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8, k
                 columns = zip(*spans) if spans else [()] * 4
                 picked = pa.array(rows, pa.int32())
                 starts, sizes, places, shares = (pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.float64())))
-                yield pa.record_batch([batch.column("doc").take(picked), starts, sizes, batch.column("source").take(picked), places, shares],
-                                      names=[key, "start", "words", "source_id", "source_start", "similarity"])
+                yield pa.record_batch([batch.column("doc").take(picked), starts, sizes, batch.column("source").take(picked), places, shares,
+                                       batch.column("text_hash").take(picked)], names=[key, "start", "words", "source_id", "source_start", "similarity", "text_hash"])
 
-    parts = found.join(bodies, F.col("doc") == F.col("_key")).mapInArrow(
-        cut, f"doc {kind}, source {kind}, runs array<bigint>, first int, part binary")
+    parts = found.join(bodies, F.col("doc") == F.col("_key")).withColumn("text_hash", F.xxhash64("_text")).mapInArrow(
+        cut, f"doc {kind}, source {kind}, runs array<bigint>, text_hash bigint, first int, part binary")
     verified = parts.join(bodies, F.col("source") == F.col("_key")).mapInArrow(
-        compare, f"`{key}` {kind}, start bigint, words bigint, source_id {kind}, source_start bigint, similarity double")
+        compare, f"`{key}` {kind}, start bigint, words bigint, source_id {kind}, source_start bigint, similarity double, text_hash bigint")
     end = F.col("start") + F.col("words")
-    earlier = (Window.partitionBy(key).orderBy("start", F.desc("words"), F.desc("similarity"), "source_id", "source_start")
+    earlier = (Window.partitionBy(key, "text_hash").orderBy("start", F.desc("words"), F.desc("similarity"), "source_id", "source_start")
                .rowsBetween(Window.unboundedPreceding, -1))
     return verified.withColumn("_end", F.max(end).over(earlier)).where(F.col("_end").isNull() | (end > F.col("_end"))).drop("_end")
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without the listed passages; their other columns stay as they are."""
-    spans = passages.groupBy(F.col(key).alias("_key")).agg(F.collect_set(F.struct("start", (F.col("start") + F.col("words")).alias("end"))).alias("_spans"))
+    """The documents without the listed passages; their other columns, of any name, stay as they are.
 
+    Where rows repeat a key, each loses the passages found in its own text.
+    """
     names = docs.columns
+    free = "_" * (1 + max(map(len, names)))
+    spans = (passages.groupBy(F.col(key).alias(f"{free}key"), F.col("text_hash").alias(f"{free}text"))
+             .agg(F.collect_set(F.struct("start", (F.col("start") + F.col("words")).alias("end"))).alias(free)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [body if not spans else without(body or "", [(s["start"], s["end"]) for s in spans])
-                     for body, spans in zip(batch.column(text).to_pylist(), batch.column("_spans").to_pylist())]
+                     for body, spans in zip(batch.column(text).to_pylist(), batch.column(free).to_pylist())]
             yield pa.record_batch([pa.array(texts, pa.string()) if name == text else batch.column(name) for name in names], names=names)
 
-    return docs.join(spans, F.col(key) == F.col("_key"), "left").select(*names, "_spans").mapInArrow(cut, docs.schema)
+    same = (F.col(key) == F.col(f"{free}key")) & (F.xxhash64(F.col(text).cast("binary")) == F.col(f"{free}text"))
+    return docs.join(spans, same, "left").select(*names, free).mapInArrow(cut, docs.schema)
 
 
 def without(text: str, spans: list[tuple[int, int]]) -> str:

@@ -101,6 +101,16 @@ def test_shared_passages_are_found_and_cut(spark):
     assert passages.shared_passages(docs.limit(0)).count() == 0
 
 
+def test_rows_that_repeat_a_key_lose_their_own_passages_only(spark):
+    rng = random.Random(11)
+    shared, before, after, other = (prose(rng, words) for words in (60, 40, 30, 120))
+    rows = [(1, f"{shared} {prose(rng, 50)}"), (2, f"{before} {shared} {after}"), (2, other), (3, None)]
+    docs = spark.createDataFrame(rows, DOCS).selectExpr("*", "doc_id + 5 AS _key", "'kept' AS _spans", "7 AS text_hash", "8 AS doc")
+    left = passages.cut_passages(docs, passages.shared_passages(docs)).collect()
+    assert sorted((r.doc_id, r.text or "") for r in left) == sorted([rows[0], (2, f"{before} {after}"), (2, other), (3, "")])
+    assert all((r._key, r._spans, r.text_hash, r.doc) == (r.doc_id + 5, "kept", 7, 8) for r in left)
+
+
 def covered(spark, texts: dict[int, str], key: int) -> set[int]:
     """The words of one document that are listed as shared."""
     rows = passages.shared_passages(spark.createDataFrame([*texts.items()], DOCS)).where(f"doc_id = {key}").collect()
