@@ -1,10 +1,9 @@
 """First-purchase cohort retention.
 
-Persons' first delivered month defines the cohort.  Activity is reduced to
-distinct (person, month) pairs by a grouped aggregate, joined to each
-person's cohort, and counted per (cohort, month index).  The cell grid (cohorts
-x 0..max_index) is tiny - it grows with the number of months, not rows - and
-restores zero cells with a left join.
+Persons' first delivered month defines the cohort.  One aggregate by person gathers the months in
+which they bought; a person has few, however many orders.  The months since the first are then
+counted per cohort, which leaves a tiny table - it grows with the number of months, not rows -
+and each cohort's counts are laid out over all months up to the last full one, zeros included.
 """
 
 from __future__ import annotations
@@ -21,32 +20,27 @@ def _months_between(later, earlier):
 
 
 def cohort_retention(person_orders: DataFrame, dates: DataFrame, max_index: int = 30) -> DataFrame:
-    d = dates.select("last_full_month")
-    active = (person_orders.select("customer_unique_id",
-                                   F.trunc("purchase_date", "month").alias("activity_month"))
-              .where(F.col("activity_month").isNotNull())
-              .distinct())
-    cohorts = active.groupBy("customer_unique_id").agg(F.min("activity_month").alias("cohort_month"))
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    grid = (sizes.crossJoin(F.broadcast(d))
-            .where(F.col("cohort_month") <= F.col("last_full_month"))
-            .withColumn("month_index", F.explode(F.sequence(
-                F.lit(0), F.least(F.lit(max_index),
-                                  _months_between(F.col("last_full_month"), F.col("cohort_month"))))))
-            .drop("last_full_month"))
-    retained = (active.join(cohorts, "customer_unique_id")
-                .select("cohort_month", _months_between(F.col("activity_month"),
-                                                        F.col("cohort_month")).alias("month_index"))
-                .groupBy("cohort_month", "month_index")
-                .agg(F.count(F.lit(1)).alias("retained_customers")))
-    cells = grid.join(retained, ["cohort_month", "month_index"], "left")
+    month = F.trunc("purchase_date", "month")
+    active = (person_orders.where(F.col("purchase_date").isNotNull())
+              .groupBy("customer_unique_id").agg(F.collect_set(month).alias("months"))
+              .select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("activity_month")))
+    retained = (active.groupBy("cohort_month", _months_between(F.col("activity_month"), F.col("cohort_month")).alias("month_index"))
+                .agg(F.count(F.lit(1)).alias("customers")))
+    cohorts = retained.groupBy("cohort_month").agg(
+        F.map_from_entries(F.collect_list(F.struct("month_index", "customers"))).alias("retained"))
+    last_index = F.least(F.lit(max_index), _months_between(F.col("last_full_month"), F.col("cohort_month")))
+    cells = (cohorts.crossJoin(F.broadcast(dates.select("last_full_month")))
+             .where(F.col("cohort_month") <= F.col("last_full_month"))
+             .withColumn("month_index", F.explode(F.sequence(F.lit(0), last_index)))
+             .withColumns({"cohort_size": F.col("retained")[0],
+                           "retained_customers": F.coalesce(F.col("retained")[F.col("month_index")], F.lit(0))}))
     return cells.select(
         "cohort_month",
         F.add_months("cohort_month", F.col("month_index")).alias("activity_month"),
         F.col("month_index").cast("int"),
         F.col("cohort_size").cast("bigint"),
-        F.coalesce("retained_customers", F.lit(0)).cast("bigint").alias("retained_customers"),
-        exact_ratio(F.coalesce("retained_customers", F.lit(0)), "cohort_size", 4)
+        F.col("retained_customers").cast("bigint"),
+        exact_ratio("retained_customers", "cohort_size", 4)
         .alias("retention_rate"))
 
 

@@ -2,14 +2,15 @@
 
 One-to-many child tables (lines, payments, reviews) are aggregated to one row
 per order *before* they meet the order table, so joins never fan out.  All
-three aggregates are keyed by ``order_id``; with adaptive execution the joins
+three aggregates are keyed by ``order_id``; lines and payments are shuffled once, by order, and
+summed up by category or type and then by order in the same place.  With adaptive execution the joins
 into the order mart are co-partitioned sort-merge joins (or broadcasts when a
 side turns out small at run time).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lifecart.functions.columns import day_diff, delayed_flag, has_text, low_score_flag, money
@@ -45,49 +46,53 @@ def dropped_reviews(raw_reviews: DataFrame) -> DataFrame:
             .where(F.col("drop_rank") > 1).select(*REVIEW_COLUMNS, "drop_rank"))
 
 
+def _by_amount(amount: str, name: str) -> Column:
+    """Least for the largest amount; ties go to the smallest name, null first, and null amounts last."""
+    return F.struct(F.col(amount).isNull(), -F.col(amount), name)
+
+
+def _distinct_values(sets: str) -> Column:
+    """How many different values a group's sets hold."""
+    return F.size(F.array_distinct(F.flatten(F.collect_list(sets)))).cast("bigint")
+
+
 def order_item_agg(items: DataFrame, products: DataFrame) -> DataFrame:
     """Per order: line count, distinct products/sellers/categories, goods/freight/item amounts
     and the main category (largest price sum; tie -> smallest name; null categories excluded)."""
     lines = items.select("order_id", "product_id", "seller_id", "price", "freight_value").join(
         products.select("product_id", F.col("product_category_name").alias("category")),
         "product_id", "left")
-    agg = lines.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("item_count"),
-        F.countDistinct("product_id").alias("distinct_product_count"),
-        F.countDistinct("seller_id").alias("seller_count"),
-        F.countDistinct("category").alias("product_category_count"),
+    by_category = lines.repartition("order_id").groupBy("order_id", "category").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("price").alias("price"), F.sum("freight_value").alias("freight"),
+        F.collect_set("product_id").alias("products"), F.collect_set("seller_id").alias("sellers"))
+    named = F.col("category").isNotNull()
+    agg = by_category.groupBy("order_id").agg(
+        F.sum("lines").alias("item_count"),
+        _distinct_values("products").alias("distinct_product_count"),
+        _distinct_values("sellers").alias("seller_count"),
+        F.count("category").alias("product_category_count"),
         money(F.sum("price")).alias("goods_amount"),
-        money(F.sum("freight_value")).alias("freight_amount"))
-    by_cat = (lines.where(F.col("category").isNotNull())
-              .groupBy("order_id", "category").agg(F.sum("price").alias("_spend")))
-    main = winner_per_group(by_cat, ["order_id"],
-                            [F.col("_spend").desc_nulls_last(), F.col("category").asc()]) \
-        .select("order_id", F.col("category").alias("main_category"))
-    return (agg.join(main, "order_id", "left")
-            .select("order_id", "item_count", "distinct_product_count", "seller_count",
-                    "product_category_count", "goods_amount", "freight_amount",
-                    (F.col("goods_amount") + F.col("freight_amount")).cast("decimal(21,2)")
-                    .alias("item_amount"),
-                    "main_category"))
+        money(F.sum("freight")).alias("freight_amount"),
+        F.min(F.when(named, _by_amount("price", "category")))["category"].alias("main_category"))
+    return agg.select("order_id", "item_count", "distinct_product_count", "seller_count",
+                      "product_category_count", "goods_amount", "freight_amount",
+                      (F.col("goods_amount") + F.col("freight_amount")).cast("decimal(21,2)")
+                      .alias("item_amount"),
+                      "main_category")
 
 
 def order_payment_agg(payments: DataFrame) -> DataFrame:
     """Per order: paid amount, record and type counts, main type (largest value; ties -> null
     type first, then smallest type; a null sum ranks lowest) and max installments."""
-    agg = payments.groupBy("order_id").agg(
-        money(F.sum("payment_value")).alias("payment_amount"),
-        F.count(F.lit(1)).alias("payment_record_count"),
-        F.countDistinct("payment_type").alias("payment_type_count"),
-        F.max("payment_installments").alias("max_installments"))
-    by_type = payments.groupBy("order_id", "payment_type").agg(
-        F.sum("payment_value").alias("_value"))
-    main = winner_per_group(by_type, ["order_id"],
-                            [F.col("_value").desc_nulls_last(),
-                             F.col("payment_type").asc_nulls_first()]) \
-        .select("order_id", F.col("payment_type").alias("main_payment_type"))
-    return agg.join(main, "order_id", "left").select(
-        "order_id", "payment_amount", "payment_record_count", "payment_type_count",
-        "main_payment_type", "max_installments")
+    by_type = payments.repartition("order_id").groupBy("order_id", "payment_type").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("payment_value").alias("value"),
+        F.max("payment_installments").alias("installments"))
+    return by_type.groupBy("order_id").agg(
+        money(F.sum("value")).alias("payment_amount"),
+        F.sum("records").alias("payment_record_count"),
+        F.count("payment_type").alias("payment_type_count"),
+        F.min(_by_amount("value", "payment_type"))["payment_type"].alias("main_payment_type"),
+        F.max("installments").alias("max_installments"))
 
 
 def order_review_agg(reviews: DataFrame) -> DataFrame:
