@@ -73,9 +73,10 @@ def grams(codes: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def text_blocks(docs: DataFrame) -> DataFrame:
-    """(block, keys, wanted, sizes, codes, hashes, grams, target_words, all_words).
+    """(block, keys, sizes, codes, hashes, grams, words) of documents with the columns key and text.
 
-    ``docs`` has the key, the text and whether it is a target.  The last three columns are counts.
+    ``sizes`` has the words of each text; ``grams`` and ``words`` are the block's counts, and
+    ``words`` has the empty word before each text too.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
@@ -85,18 +86,35 @@ def text_blocks(docs: DataFrame) -> DataFrame:
             starts = np.flatnonzero(np.diff(piece, prepend=-1))
             for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(batch)]):
                 sizes, codes, hashes = coded_words(texts.slice(start, end - start))
-                keys, wanted = (batch.column(i).slice(start, end - start) for i in (0, 2))
-                seen = sizes + (sizes > 0)
-                yield pa.record_batch(
-                    [pa.array([block]), *(pa.ListArray.from_arrays(pa.array([0, end - start], pa.int32()), x) for x in (keys, wanted, pa.array(sizes.astype(np.int32)))),
-                     pa.array([packed(codes)]), pa.array([packed(hashes)]), pa.array([len(grams(codes, hashes)[0])]),
-                     pa.array([int(seen[wanted.to_numpy(zero_copy_only=False)].sum())]), pa.array([int(seen.sum())])],
-                    names=["block", "keys", "wanted", "sizes", "codes", "hashes", "grams", "target_words", "all_words"])
+                lists = [pa.ListArray.from_arrays(pa.array([0, end - start], pa.int32()), values)
+                         for values in (batch.column(0).slice(start, end - start), pa.array(sizes.astype(np.int32)))]
+                yield pa.record_batch([pa.array([block]), *lists, pa.array([packed(codes)]), pa.array([packed(hashes)]),
+                                       pa.array([len(grams(codes, hashes)[0])]), pa.array([len(codes)])],
+                                      names=["block", "keys", "sizes", "codes", "hashes", "grams", "words"])
                 block += 1
 
     kind = docs.schema[0].dataType.simpleString()
-    return docs.mapInArrow(scan, f"block bigint, keys array<{kind}>, wanted array<boolean>, sizes array<int>, codes binary, hashes binary, "
-                                 "grams bigint, target_words bigint, all_words bigint")
+    return docs.mapInArrow(scan, f"block bigint, keys array<{kind}>, sizes array<int>, codes binary, hashes binary, grams bigint, words bigint")
+
+
+def target_marks(blocks: DataFrame, target: DataFrame) -> DataFrame:
+    """(block, marks, target_words): one bit for each text of a block, set for targets.
+
+    ``target`` has the column key.  Only keys are shuffled for this, and a bit a document is so
+    little that Spark can mostly send all marks to the blocks instead of moving those.
+    """
+    def mark(group: pa.Table) -> pa.Table:
+        bits, words = np.zeros(pc.max(group["at"]).as_py() + 1, bool), group["words"].to_numpy()
+        bits[group["at"].to_numpy()] = True
+        return pa.table({"block": group["block"].slice(0, 1), "marks": [np.packbits(bits).tobytes()], "target_words": [int((words + (words > 0)).sum())]})
+
+    texts = blocks.select("block", F.posexplode(F.arrays_zip("keys", "sizes")).alias("at", "text"))
+    texts = texts.select("block", "at", F.col("text.keys").alias("key"), F.col("text.sizes").cast("bigint").alias("words"))
+    return texts.join(target, "key", "left_semi").groupBy("block").applyInArrow(mark, "block bigint, marks binary, target_words bigint")
+
+
+def marked(marks: bytes | None, texts: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(marks or b"\0", np.uint8), count=texts).astype(bool)
 
 
 def gram_slices(blocks: DataFrame, slices: int) -> DataFrame:
@@ -105,11 +123,11 @@ def gram_slices(blocks: DataFrame, slices: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, wanted, sizes, codes, hashes in zip(*batch.columns):
+            for block, marks, sizes, codes, hashes in zip(*batch.columns):
                 codes, hashes = unpacked(codes.as_py(), np.int32), unpacked(hashes.as_py(), np.uint64)
                 found, order, pair = grams(codes, hashes)
                 sizes = sizes.values.to_numpy()
-                target = np.repeat(wanted.values.to_numpy(zero_copy_only=False), sizes + (sizes > 0))
+                target = np.repeat(marked(marks.as_py(), len(sizes)), sizes + (sizes > 0))
                 counts = []
                 for chosen in (target, np.ones_like(target)):
                     words = np.bincount(codes[chosen], minlength=len(hashes))
@@ -123,7 +141,7 @@ def gram_slices(blocks: DataFrame, slices: int) -> DataFrame:
                      *(pa.array([packed(count[part]) for _, part in parts], pa.binary()) for count in counts)],
                     names=["slice", "block", "hashes", "target", "total"])
 
-    return blocks.select("block", "wanted", "sizes", "codes", "hashes").mapInArrow(
+    return blocks.select("block", "marks", "sizes", "codes", "hashes").mapInArrow(
         cut, "slice int, block bigint, hashes binary, target binary, total binary")
 
 
@@ -169,22 +187,22 @@ def score_domain(docs: DataFrame, target: DataFrame, key: str = "doc_id", text:
     background's: the lower, the closer to the target.  A text without words has 0 in every
     column; a null text is such a text.  Rows that repeat a key are scored each by itself.
     """
-    wanted = stored(target.select(F.col(key).alias("_wanted")).distinct(), "target-keys")
-    marked = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(wanted, F.col("_key") == F.col("_wanted"), "left")
-    blocks = stored(text_blocks(marked.select("_key", "_text", F.col("_wanted").isNotNull().alias("_target"))), "word-blocks")
-    size = blocks.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in ("grams", "target_words", "all_words"))).first()
+    blocks = stored(text_blocks(docs.select(key, text)), "word-blocks")
+    marks = stored(target_marks(blocks, target.select(F.col(key).alias("key"))), "target-marks")
+    blocks = blocks.join(marks, "block", "left")
+    size = blocks.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in ("grams", "target_words", "words"))).first()
     sums = stored(gram_slices(blocks, size[0] // SLICE_GRAMS + 1).groupBy("slice").applyInArrow(
         added_up, "slice int, block bigint, target binary, total binary, words bigint"), "gram-counts")
     words = sums.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for keys, wanted, sizes, codes, hashes, parts in zip(*batch.columns):
+            for keys, marks, sizes, codes, hashes, parts in zip(*batch.columns):
                 codes, sizes = unpacked(codes.as_py(), np.int32), sizes.values.to_numpy()
                 losses = np.zeros((2, len(sizes)))
                 if len(codes):
                     _, order, pair = grams(codes, unpacked(hashes.as_py(), np.uint64))
-                    own = wanted.values.to_numpy(zero_copy_only=False)[sizes > 0]
+                    own = marked(marks.as_py(), len(sizes))[sizes > 0]
                     for model, (name, mine) in enumerate((("target", own), ("total", np.ones_like(own)))):
                         seen = np.empty(len(order), np.int64)
                         seen[order] = np.concatenate([unpacked(part[name].as_py(), np.int64) for part in parts])
@@ -194,5 +212,5 @@ def score_domain(docs: DataFrame, target: DataFrame, key: str = "doc_id", text:
 
     answers = sums.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("slice", "target", "total"))).alias("parts"))
     kind = docs.schema[key].dataType.simpleString()
-    return (blocks.join(answers, "block").select("keys", "wanted", "sizes", "codes", "hashes", "parts")
+    return (blocks.join(answers, "block").select("keys", "marks", "sizes", "codes", "hashes", "parts")
             .mapInArrow(score, f"`{key}` {kind}, n_words bigint, target_loss double, background_loss double, score double"))
