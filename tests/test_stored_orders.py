@@ -23,6 +23,12 @@ def handed_over(spark, monkeypatch):
     return watch
 
 
+def test_public_tables(spark, odd_dir, handed_over):
+    given = handed_over("public_export_guard")
+    jobs.public_export_guard(spark, odd_dir)
+    assert {name: raw_tables(df) for name, df in given[1].items()} == dict.fromkeys(given[1], set())
+
+
 def test_batch(spark, odd_dir):
     results = Results(spark, odd_dir)
     assert raw_tables(results.features) == raw_tables(results.order_mart) == set()
