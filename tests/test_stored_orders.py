@@ -29,6 +29,12 @@ def test_public_tables(spark, odd_dir, handed_over):
     assert {name: raw_tables(df) for name, df in given[1].items()} == dict.fromkeys(given[1], set())
 
 
+def test_value_checks(spark, odd_dir, handed_over):
+    given = handed_over("mart_value_checks")
+    jobs.mart_value_checks(spark, odd_dir)
+    assert [raw_tables(df) for df in given] == [set()] * 5
+
+
 def test_batch(spark, odd_dir):
     results = Results(spark, odd_dir)
     assert raw_tables(results.features) == raw_tables(results.order_mart) == set()
