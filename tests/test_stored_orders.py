@@ -35,6 +35,13 @@ def test_value_checks(spark, odd_dir, handed_over):
     assert [raw_tables(df) for df in given] == [set()] * 5
 
 
+def test_both_campaign_lists_share_lines_and_payments(spark, odd_dir, monkeypatch):
+    summed, item_agg = [], jobs.ords.order_item_agg
+    monkeypatch.setattr(jobs.ords, "order_item_agg", lambda *tables: summed.append(tables) or item_agg(*tables))
+    jobs.campaign_delta_export(spark, odd_dir)
+    assert len(summed) == 1
+
+
 def test_batch(spark, odd_dir):
     results = Results(spark, odd_dir)
     assert raw_tables(results.features) == raw_tables(results.order_mart) == set()
