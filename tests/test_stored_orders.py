@@ -35,6 +35,13 @@ def test_value_checks(spark, odd_dir, handed_over):
     assert [raw_tables(df) for df in given] == [set()] * 5
 
 
+def test_grain_checks(spark, odd_dir, handed_over):
+    given = handed_over("mart_grain_checks")
+    jobs.mart_grain_checks(spark, odd_dir)
+    shop, targets = given
+    assert [raw_tables(df) for df in (shop.order_mart, shop.person_orders, shop.features, targets)] == [set()] * 4
+
+
 def test_both_campaign_lists_share_lines_and_payments(spark, odd_dir, monkeypatch):
     summed, item_agg = [], jobs.ords.order_item_agg
     monkeypatch.setattr(jobs.ords, "order_item_agg", lambda *tables: summed.append(tables) or item_agg(*tables))
