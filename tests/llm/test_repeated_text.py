@@ -60,6 +60,24 @@ def test_repeated_strings_match_counting(spark, monkeypatch, crowd):
         assert all(a.end < b.start for a, b in zip(found[key].spans, found[key].spans[1:]))
 
 
+def test_crowded_groups_are_dealt_again_from_their_pieces(spark, monkeypatch):
+    """The texts themselves are cut once, however often a group is dealt again."""
+    monkeypatch.setattr(repeated_strings, "CROWD", 4)
+    cut_out, sizes = repeated_strings.cut_out, []
+
+    def measured(texts, *others):
+        sizes.append(sum(len(row.text) for row in texts.select("text").collect()))
+        return cut_out(texts, *others)
+
+    monkeypatch.setattr(repeated_strings, "cut_out", measured)
+    rng = random.Random(5)
+    own = ["".join(rng.choices("abcdefgh ", k=600)) for _ in range(40)]
+    texts = [text + "the common part" + text[::-1][:20] for text in own]
+    found = {row.doc_id: bytes(row.kept) for row in repeated_strings.cut_repeats(documents(spark, texts), 20).collect()}
+    assert [found[key] for key in range(40)] == list(cut_by_counting(texts, 20))
+    assert len(sizes) > 1 and all(size < sizes[0] / 4 for size in sizes[1:])
+
+
 def test_repeated_keys_and_empty_tables(spark):
     texts = ["the quick brown fox jumps", "another text that shares nothing", "the quick brown fox jumps"]
     rows = repeated_strings.cut_repeats(documents(spark, texts, [1, 1, 2]), 10).collect()
