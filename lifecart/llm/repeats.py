@@ -24,6 +24,8 @@ from lifecart.llm.storage import stored
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 #: A run repeats its period so often, and has so many words, at least.
 TIMES, LEAST = 4, 6
+#: The first 0 to 8 bytes of a number.
+MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 
 
 def word_numbers(text: bytes) -> np.ndarray:
@@ -49,6 +51,38 @@ def tiles(words: np.ndarray) -> Iterator[tuple[int, int, int]]:
         octave *= 2
 
 
+def says_again(text: bytes) -> bool:
+    """Whether some four words in a row stand in the text three times, as in every run.
+
+    Words are told apart by length and by their first and last eight bytes.  That may find too
+    much, but never misses a run.
+    """
+    padded = b" " + text + b" " * 9
+    data = np.frombuffer(padded, np.uint8)[:len(text) + 2]
+    white = (data == 32) | (data - np.uint8(9) < 5)
+    edges = np.flatnonzero(white[1:] != white[:-1]) + 1
+    starts, ends = edges[::2], edges[1::2]
+    if len(starts) < LEAST:
+        return False
+    eight = np.ndarray(len(text) + 2, "<u8", padded, strides=(1,))
+    sizes = ends - starts
+    within = MASKS[np.minimum(sizes, 8)]
+    words = ((eight[starts] & within) * SPREAD ^ eight[np.maximum(starts, ends - 8)] & within) * SPREAD + sizes.astype(np.uint64)
+    grams = words
+    for width in range(1, 4):
+        grams = (grams[:-1] * SPREAD ^ grams[:-1] >> np.uint64(29)) + words[width:]
+    grams = np.sort(grams)
+    return bool((grams[2:] == grams[:-2]).any())
+
+
+def may_repeat(batches: Iterator[pa.RecordBatch], wanted: bool = True) -> Iterator[pa.RecordBatch]:
+    """The rows whose ``text`` may have runs, or those that have none for sure."""
+    for whole in batches:
+        for at in range(0, len(whole), 100):
+            batch = whole.slice(at, 100)
+            yield batch.filter(pa.array([says_again(text.as_py()) == wanted for text in batch["text"]], pa.bool_()))
+
+
 def common_starts(words: list[int]) -> list[int]:
     """The Z-function: how many words from each place on equal those from the start on."""
     found, low, high = [len(words)] + [0] * (len(words) - 1), 0, 0
@@ -83,18 +117,17 @@ def fragments(words: list[int], boundary: int, octave: int) -> list[tuple[int, i
 def tile_fragments(texts: DataFrame) -> DataFrame:
     """(name, period, start, end) of the fragments in all tiles of the texts (name, text)."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, len(whole), 100):
-                batch, rows, places, parts = whole.slice(at, 100), [], [], []
-                for row, text in enumerate(batch.column(1)):
-                    words = word_numbers(text.as_py())
-                    for octave, start, boundary in tiles(words):
-                        rows.append(row)
-                        places.append((octave, start, boundary))
-                        parts.append(words[start:boundary + TIMES * (octave + 1)])
-                octaves, starts, boundaries = (pa.array(c, pa.int32()) for c in (zip(*places) if places else [()] * 3))
-                yield pa.record_batch([batch.column(0).take(pa.array(rows, pa.int32())), octaves, starts, boundaries, pa.array(parts, pa.list_(pa.int32()))],
-                                      names=["name", "octave", "start", "boundary", "words"])
+        for batch in may_repeat(batches):
+            rows, places, parts = [], [], []
+            for row, text in enumerate(batch.column(1)):
+                words = word_numbers(text.as_py())
+                for octave, start, boundary in tiles(words):
+                    rows.append(row)
+                    places.append((octave, start, boundary))
+                    parts.append(words[start:boundary + TIMES * (octave + 1)])
+            octaves, starts, boundaries = (pa.array(c, pa.int32()) for c in (zip(*places) if places else [()] * 3))
+            yield pa.record_batch([batch.column(0).take(pa.array(rows, pa.int32())), octaves, starts, boundaries, pa.array(parts, pa.list_(pa.int32()))],
+                                  names=["name", "octave", "start", "boundary", "words"])
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,7 +172,8 @@ def collapse_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     least four periods and six words, and no neighbouring word continues it.  Words are what
     ASCII white space separates; ``collapsed`` has them joined by one space, without those that
     some run repeats.  A null text is empty.  Rows are told apart by their text, so repeated keys
-    keep their own results.
+    keep their own results.  Only texts that may have runs are joined with them; the others, most
+    of an ordinary corpus, stay where they are read.
     """
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
     texts = docs.select(F.col(key).alias("key"), F.unhex(F.md5(body)).alias("name"), body.alias("text"))
@@ -152,5 +186,8 @@ def collapse_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 
     kind = docs.schema[key].dataType.simpleString()
     shape = f"key {kind}, runs array<struct<start:bigint,length:bigint,period:bigint>>, collapsed binary"
-    found = texts.join(runs, "name", "left").select("key", "text", "runs").mapInArrow(collapse, shape)
+    joined = texts.mapInArrow(may_repeat, f"key {kind}, name binary, text binary").join(runs, "name", "left")
+    plain = texts.select("key", "text", F.lit(None).cast(runs.schema["runs"].dataType).alias("runs"))
+    found = (joined.select("key", "text", "runs").mapInArrow(collapse, shape)
+             .union(plain.mapInArrow(lambda batches: collapse(may_repeat(batches, False)), shape)))
     return found.select(F.col("key").alias(key), F.coalesce("runs", F.array()).alias("runs"), F.col("collapsed").cast("string").alias("collapsed"))

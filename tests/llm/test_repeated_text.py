@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lifecart.llm import repeated_strings, repeats
@@ -118,6 +119,17 @@ def test_runs_match_comparing_every_period(spark):
         assert rows[key].collapsed == " ".join(word for i, word in enumerate(words) if i not in gone)
 
 
+def test_only_texts_that_may_have_runs_are_joined(spark):
+    rng = random.Random(9)
+    texts = [" ".join(str(rng.randrange(4)) for _ in range(rng.randrange(40))) for _ in range(500)]
+    plain = [" ".join(f"w{i}" for i in rng.sample(range(5000), 300)) for _ in range(100)]
+    rows = pa.RecordBatch.from_pydict({"text": pa.array([text.encode() for text in texts + plain])})
+    joined, others = ([text.decode() for batch in repeats.may_repeat([rows], wanted) for text in batch["text"].to_pylist()] for wanted in (True, False))
+    assert sorted(joined + others) == sorted(texts + plain)
+    assert {text for text in texts if runs_by_comparing(text.split())} <= set(joined)
+    assert not set(joined) & set(plain)
+
+
 def test_long_loops_across_tiles(spark):
     loop = " ".join(f"w{i}" for i in range(777))
     texts = [f"start {' '.join([loop] * 30)} end", ODD_TEXTS[4]]
